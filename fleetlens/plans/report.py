@@ -11,7 +11,7 @@ from fleetlens import config
 from fleetlens.config import ReportParams
 from fleetlens.functions import numeric, text
 from fleetlens.operators import joins, problems
-from fleetlens.plans import gateways, inventory
+from fleetlens.plans import gateways, inventory, occurrences
 from fleetlens.sources.relational import FleetSources
 
 REPORT_COLUMNS = inventory.INVENTORY_COLUMNS + problems.SLOTS + ("link",)
@@ -44,14 +44,24 @@ def asset_health_report(
     params: ReportParams = ReportParams(),
     rules: Sequence[problems.Rule] = (),
     late_rules: Sequence[problems.Rule] = (),
+    with_occurrences: bool = False,
 ) -> DataFrame:
     """The 46-column BI report, one row per active position.
 
     ``rules`` fill the problem stack before gateway attribution; an explained
     dropout then overwrites slot 1 with 'Gateway Offline'; ``late_rules`` push
-    afterwards. Rule conditions may read any inventory column.
+    afterwards. Rule conditions may read any inventory column, and with
+    ``with_occurrences`` also ``aged_occurrences``, the number of aged open
+    street-light occurrences of the position's asset (counted per asset
+    before the join, so the join cannot fan out).
     """
     inv = inventory.inventory_select(positions_with_latest_report(src, params), params)
+    if with_occurrences:
+        aged = occurrences.aged_open_occurrences(src, params)
+        per_asset = aged.groupBy("asset_id").agg(F.count(F.lit(1)).alias("aged_occurrences"))
+        inv = inv.join(per_asset, "asset_id", "left").withColumn(
+            "aged_occurrences", F.coalesce(F.col("aged_occurrences"), F.lit(0).cast("bigint"))
+        )
     inv = inv.withColumn("problem_stack", problems.apply_rules(problems.initial_stack(), rules))
     inv = inv.withColumns({name: numeric.round_half_even(F.col(name), d) for name, d in ROUNDING})
     inv = mark_gateway_outages(inv, src, params)

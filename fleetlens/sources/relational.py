@@ -63,6 +63,15 @@ class FleetSources:
         raise AttributeError(name)
 
 
+def stream_glob(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """A path the file stream source accepts for one dataset, file or folder.
+
+    The stream source needs a folder or a glob; a one-alternative brace glob
+    names exactly the dataset, whether it is a single file or a folder of parts.
+    """
+    return os.path.join(base_dir, "{" + f"{name}.{fmt}" + "}")
+
+
 def read_source(spark: SparkSession, location, schema: T.StructType) -> DataFrame:
     """Read one source with its declared schema; columns come out in schema order."""
     if isinstance(location, str):
