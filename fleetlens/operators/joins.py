@@ -11,8 +11,12 @@ from fleetlens.functions import jsonfields, timefns
 
 
 def lookup(lookups: DataFrame, kind: str, id_col: str, name_col: str | None) -> DataFrame:
-    """One kind of code table as (id_col, name_col); repeated (kind, id) rows collapse."""
-    rows = lookups.where(F.col("kind") == F.lit(kind)).dropDuplicates(["kind", "id"])
+    """One kind of code table as (id_col, name_col).
+
+    Rows repeated for a (kind, id) are copies, so an exact ``distinct`` (a hash
+    aggregate on the three columns) collapses them without a sort.
+    """
+    rows = lookups.where(F.col("kind") == F.lit(kind)).select("kind", "id", "name").distinct()
     cols = [F.col("id").alias(id_col)]
     if name_col is not None:
         cols.append(F.col("name").alias(name_col))
@@ -44,7 +48,11 @@ def hierarchy_join(active: DataFrame, lookups: DataFrame, representatives: DataF
 
 
 def installer_join(df: DataFrame, users: DataFrame, representatives: DataFrame) -> DataFrame:
-    """Adds the user who last updated the board, their profile and representative."""
+    """Adds the user who last updated the board, their profile and representative.
+
+    Joined as two single-table lookups rather than one pre-joined table, so the
+    planner sees each side's real size and can broadcast the small ones.
+    """
     reps = representatives.select(
         F.col("id").alias("user_representative_id"), F.col("name").alias("installer_representative")
     )
@@ -53,8 +61,12 @@ def installer_join(df: DataFrame, users: DataFrame, representatives: DataFrame)
         F.col("name").alias("installer"),
         F.col("profile").alias("installer_profile"),
         F.col("representative_id").alias("user_representative_id"),
-    ).join(reps, "user_representative_id", "left")
-    return df.join(installers, "board_updated_by", "left").drop("user_representative_id")
+    )
+    return (
+        df.join(installers, "board_updated_by", "left")
+        .join(reps, "user_representative_id", "left")
+        .drop("user_representative_id")
+    )
 
 
 def daily_reports(summaries: DataFrame, report_type: str = config.DAILY_REPORT_TYPE) -> DataFrame:
