@@ -45,7 +45,7 @@ def title_case(text: Column) -> Column:
     cased_start = rf"^[{CASED}]"
 
     def fix(run: Column) -> Column:
-        head = F.upper(F.substring(run, 1, 1))
+        head = F.initcap(F.substring(run, 1, 1))
         tail = F.lower(F.substring(run, 2, 1 << 30))
         return F.when(run.rlike(cased_start), F.concat(head, tail)).otherwise(run)
 
