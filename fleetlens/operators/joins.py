@@ -13,8 +13,8 @@ from fleetlens.functions import jsonfields, timefns
 def lookup(lookups: DataFrame, kind: str, id_col: str, name_col: str | None) -> DataFrame:
     """One kind of code table as (id_col, name_col).
 
-    Rows repeated for a (kind, id) are copies, so an exact ``distinct`` (a hash
-    aggregate on the three columns) collapses them without a sort.
+    Repeated rows are collapsed with an exact ``distinct`` (a hash aggregate on
+    the three columns; the table is tiny), so the join can never fan out.
     """
     rows = lookups.where(F.col("kind") == F.lit(kind)).select("kind", "id", "name").distinct()
     cols = [F.col("id").alias(id_col)]
@@ -167,27 +167,21 @@ def outage_band_index(outage_minutes: DataFrame, tolerance_minutes: int) -> Data
         .groupBy("facility_id", "bucket")
         .agg(F.min("m").alias("earliest"), F.max("m").alias("latest"))
     )
-    same = per_bucket.select(
-        "facility_id", "bucket", F.lit(True).alias("has_outage"),
-        F.lit(None).cast("bigint").alias("previous_latest"),
-        F.lit(None).cast("bigint").alias("next_earliest"),
-    )
-    after = per_bucket.select(
-        "facility_id", (F.col("bucket") + 1).alias("bucket"), F.lit(False).alias("has_outage"),
-        F.col("latest").alias("previous_latest"), F.lit(None).cast("bigint").alias("next_earliest"),
-    )
-    before = per_bucket.select(
-        "facility_id", (F.col("bucket") - 1).alias("bucket"), F.lit(False).alias("has_outage"),
-        F.lit(None).cast("bigint").alias("previous_latest"), F.col("earliest").alias("next_earliest"),
+    # Each bucket's values are offered to itself and to its two neighbours in
+    # one pass; the second aggregate folds them per (facility, bucket).
+    null_long = F.lit(None).cast("bigint")
+    offers = F.array(
+        F.struct(F.col("bucket").alias("b"), F.lit(True).alias("h"), null_long.alias("p"), null_long.alias("n")),
+        F.struct((F.col("bucket") + 1).alias("b"), F.lit(False).alias("h"), F.col("latest").alias("p"), null_long.alias("n")),
+        F.struct((F.col("bucket") - 1).alias("b"), F.lit(False).alias("h"), null_long.alias("p"), F.col("earliest").alias("n")),
     )
     return (
-        same.unionByName(after)
-        .unionByName(before)
-        .groupBy("facility_id", "bucket")
+        per_bucket.select("facility_id", F.inline(offers))
+        .groupBy("facility_id", F.col("b").alias("bucket"))
         .agg(
-            F.max("has_outage").alias("has_outage"),
-            F.max("previous_latest").alias("previous_latest"),
-            F.min("next_earliest").alias("next_earliest"),
+            F.max("h").alias("has_outage"),
+            F.max("p").alias("previous_latest"),
+            F.min("n").alias("next_earliest"),
         )
     )
 

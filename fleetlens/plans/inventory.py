@@ -65,23 +65,21 @@ def classified_positions(src: FleetSources, params: ReportParams) -> DataFrame:
     )
     activated = timefns.local_minute(F.col("board_updated_at"), params.offset_hours)
     last_signal = timefns.local_minute(F.col("last_acquisition_at"), params.offset_hours)
-    return (
-        df.withColumn("sensor_type_raw", F.col("sensor_type"))
-        .withColumn("sensor_type", final_type)
-        .withColumn("activated_at", activated)
-        .withColumn("last_signal_at", last_signal)
-        .withColumn(
-            "connected",
-            classify.sensor_connected(
-                F.col("last_signal_at"), params.as_of, params.offset_hours, params.sensor_max_age_hours
-            ),
-        )
-        .withColumn(
-            "service_life_days", timefns.whole_days_between(F.col("activated_at"), F.col("last_signal_at"))
-        )
-        .withColumn("qr_code", text.qr_code(F.col("activator_id")))
-        .withColumn("installed_by", classify.installer_class(F.col("installer_profile"), params.vendor_label))
+    df = df.withColumns(
+        {
+            "sensor_type_raw": F.col("sensor_type"),
+            "sensor_type": final_type,
+            "activated_at": activated,
+            "last_signal_at": last_signal,
+            "qr_code": text.qr_code(F.col("activator_id")),
+            "installed_by": classify.installer_class(F.col("installer_profile"), params.vendor_label),
+        }
     )
+    connected = classify.sensor_connected(
+        F.col("last_signal_at"), params.as_of, params.offset_hours, params.sensor_max_age_hours
+    )
+    life = timefns.whole_days_between(F.col("activated_at"), F.col("last_signal_at"))
+    return df.withColumns({"connected": connected, "service_life_days": life})
 
 
 def summary_columns(params: ReportParams) -> dict[str, Column]:

@@ -54,8 +54,8 @@ class FleetSources:
         return FileSource(os.path.join(self.base_dir, f"{name}.{self.format}"), self.format)
 
     def read(self, name: str) -> DataFrame:
-        schema = schemas.ALL_SOURCES[name]
-        return read_source(self.spark, self.location(name), schema)
+        """A fresh DataFrame over the source (each use gets its own attributes)."""
+        return read_source(self.spark, self.location(name), schemas.ALL_SOURCES[name])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.ALL_SOURCES:
