@@ -216,3 +216,54 @@ def reporting_activators_approx(src: FleetSources, rsd: float = 0.005) -> DataFr
         .groupBy("company_id")
         .agg(F.approx_count_distinct("activator_id", rsd).alias("daily_activators"))
     )
+
+
+def battery_replacement_due(src: FleetSources, params: ReportParams, horizon_days: int = 90) -> DataFrame:
+    """Reported positions whose battery is forecast to run out within the horizon.
+
+    Reads the forecast of each position's latest daily report; positions whose
+    report has no forecast (shown as epoch 0 in the report) are left out rather
+    than listed as overdue. ``days_left`` is negative when the date has passed.
+    """
+    from fleetlens.plans import report as report_plan
+
+    rows = report_plan.positions_with_latest_report(src, params).where(
+        F.col("battery_life_forecast").isNotNull()
+    )
+    forecast = timefns.epoch_ms_to_local_minute(
+        numeric.epoch_millis(F.col("battery_life_forecast")), params.offset_hours
+    )
+    now = timefns.local_now(params.as_of, params.offset_hours)
+    days_left = F.timestamp_diff("MINUTE", now, F.col("battery_forecast_at")) / F.lit(1440.0)
+    return (
+        rows.select("position_id", "company_id", "facility_id", forecast.alias("battery_forecast_at"))
+        .where(F.col("battery_forecast_at").isNotNull())
+        .withColumn("days_left", days_left)
+        .where(F.col("days_left") <= F.lit(float(horizon_days)))
+    )
+
+
+def dropouts_by_reporting_gateway(report: DataFrame, gateways: DataFrame, params: ReportParams) -> DataFrame:
+    """Per gateway that reported positions name in their latest daily summary:
+    how many positions, how many disconnected, and that gateway's own status.
+
+    The report attributes dropouts by facility; this view shows the gateway each
+    sensor reports through. ``gateway_connected`` is 'Sim' when any item with
+    that (cleaned) id is online, 'Não' when all are offline, NULL when the export
+    has no such item.
+    """
+    online = F.max(F.col("connected") == _YES)
+    status = (
+        gw.gateway_items(gateways, params)
+        .groupBy("gateway_id")
+        .agg(F.when(online, F.lit(_YES)).otherwise(F.lit(_NO)).alias("gateway_connected"))
+    )
+    per_gateway = (
+        report.where(F.col("gateway_id").isNotNull())
+        .groupBy("gateway_id")
+        .agg(
+            F.count(F.lit(1)).alias("positions"),
+            _count_if(F.col("connected") == _NO).alias("disconnected"),
+        )
+    )
+    return per_gateway.join(status, "gateway_id", "left")

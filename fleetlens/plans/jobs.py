@@ -625,3 +625,15 @@ def action_rules(spark: SparkSession, base_dir: str, params: ReportParams | None
     for problem, act in reversed(ACTION_RULES):
         action = F.when(F.col("problem_1") == problem, F.lit(act)).otherwise(action)
     return rows.select("position_id", "company_id", "facility_id", "problem_1", "problem_2", action.alias("action"))
+
+
+def battery_replacement_due(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Reported positions whose battery is forecast to run out within 90 days."""
+    src, params = _setup(spark, base_dir, params)
+    return analytics.battery_replacement_due(src, params)
+
+
+def dropouts_by_reporting_gateway(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Positions and dropouts per gateway the sensors report through, with its status."""
+    src, params, rep = _report(spark, base_dir, params)
+    return analytics.dropouts_by_reporting_gateway(rep, src.gateways, params)

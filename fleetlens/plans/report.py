@@ -27,7 +27,8 @@ def positions_with_latest_report(src: FleetSources, params: ReportParams) -> Dat
     the highest report_id, so reports are reduced to one per activator before
     the join; the join then neither fans out nor skews on a busy activator.
     """
-    latest = joins.latest_daily_report(joins.daily_reports(src.summaries))
+    daily = joins.daily_reports(src.summaries).drop("created_at")
+    latest = joins.latest_daily_report(daily)
     return inventory.classified_positions(src, params).join(latest, "activator_id", "left")
 
 
