@@ -1,0 +1,69 @@
+"""Upserting changed rows into a table partitioned by a hash bucket of a key.
+
+Only the buckets that hold changed keys are rewritten, with dynamic partition
+overwrite. The merged rows are first written to a staging folder so a bucket
+is never read and overwritten by the same job. Repeating an upsert with the
+same rows gives the same table, so a replayed micro-batch is harmless.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def with_bucket(df: DataFrame, bucket_cols: Sequence[str], buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.hash(*bucket_cols), F.lit(buckets)))
+
+
+def existing_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def replace_buckets(spark: SparkSession, rows: DataFrame, target_dir: str, staging_dir: str, schema: str) -> None:
+    """Write ``rows`` (with a ``bucket`` column) over exactly their buckets in the target."""
+    rows.write.mode("overwrite").parquet(staging_dir)
+    (
+        spark.read.schema(schema).parquet(staging_dir)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(target_dir)
+    )
+
+
+def upsert(
+    spark: SparkSession,
+    changed: DataFrame,
+    key_cols: Sequence[str],
+    bucket_cols: Sequence[str],
+    target_dir: str,
+    staging_dir: str,
+    schema: str,
+    buckets: int,
+) -> list[int]:
+    """Replace the rows of the changed keys; returns the touched buckets.
+
+    ``bucket_cols`` must be a subset of ``key_cols`` so every key
+    lives in one bucket. The list of touched buckets is at most ``buckets``
+    long, whatever the data size.
+    """
+    keyed = with_bucket(changed, bucket_cols, buckets)
+    touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
+    if not touched:
+        return []
+    merged = keyed
+    existing = existing_table(spark, target_dir, schema)
+    if existing is not None:
+        old = existing.where(F.col("bucket").isin(touched))
+        kept = old.join(keyed.select(*key_cols), list(key_cols), "left_anti")
+        merged = kept.unionByName(keyed)
+    replace_buckets(spark, merged, target_dir, staging_dir, schema)
+    return touched

@@ -3,9 +3,11 @@
 Gateway items arrive as files in any order and batch size. A stateful
 streaming aggregation counts offline items per (facility, heartbeat minute);
 its state and the source offsets live in the checkpoint, so a stopped job
-resumes without losing or repeating items. After each micro-batch the
-per-facility result is rebuilt from the (small) aggregate and published as a
-table, replacing the previous version.
+resumes without losing or repeating items. In update mode each micro-batch
+emits only the (facility, minute) counts it changed. These are upserted into a
+counts table bucketed by facility, and the published per-facility table is
+rebuilt for the touched buckets only, so the work per batch follows the
+change, not the size of the history.
 """
 
 from __future__ import annotations
@@ -18,16 +20,20 @@ from pyspark.sql import functions as F
 from fleetlens.config import ReportParams
 from fleetlens.operators import aggregates
 from fleetlens.plans import gateways
-from fleetlens.plans.sinks import dataset_key, publish
+from fleetlens.plans.sinks import dataset_key
 from fleetlens.session import shared_dir
-from fleetlens.sources.relational import stream_glob
 from fleetlens.sources import schemas
+from fleetlens.sources.relational import stream_glob
+from fleetlens.streaming import buckets as bucket_tables
 
+COUNTS_SCHEMA = "facility_id bigint, heartbeat_at timestamp_ntz, items bigint, bucket int"
+TABLE_SCHEMA = "facility_id bigint, outage_times string, bucket int"
 OUTAGE_SCHEMA = "facility_id bigint, outage_times string"
+DEFAULT_BUCKETS = 64
 
 
 def read_gateway_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Gateway items as a stream of Parquet files under ``path`` (a folder or a file glob)."""
+    """Gateway items as a stream of Parquet files under ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schemas.GATEWAYS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -39,41 +45,66 @@ def outage_counts_stream(items: DataFrame, params: ReportParams) -> DataFrame:
     return aggregates.outage_minute_counts(gateways.outage_heartbeats(items, params))
 
 
+def publish_batch(spark: SparkSession, changed: DataFrame, work_dir: str, buckets: int) -> None:
+    """Fold one batch of changed counts into the counts table and the outage table."""
+    counts_dir, table_dir = os.path.join(work_dir, "counts"), os.path.join(work_dir, "table")
+    touched = bucket_tables.upsert(
+        spark,
+        changed.select("facility_id", "heartbeat_at", "items"),
+        ["facility_id", "heartbeat_at"],
+        ["facility_id"],
+        counts_dir,
+        os.path.join(work_dir, "staging_counts"),
+        COUNTS_SCHEMA,
+        buckets,
+    )
+    if not touched:
+        return
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(counts_dir).where(F.col("bucket").isin(touched))
+    rebuilt = aggregates.outage_times_by_facility(counts).select(
+        F.col("facility_id").cast("bigint"), "outage_times"
+    )
+    bucket_tables.replace_buckets(
+        spark,
+        bucket_tables.with_bucket(rebuilt, ["facility_id"], buckets),
+        table_dir,
+        os.path.join(work_dir, "staging_table"),
+        TABLE_SCHEMA,
+    )
+
+
 def run_gateway_outage_stream(
     spark: SparkSession,
     source_path: str,
-    table_dir: str,
-    checkpoint_dir: str,
+    work_dir: str,
     params: ReportParams | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Process every item available now, publish the per-facility table, stop."""
+    """Process every item available now, update the published table, stop."""
     params = params or ReportParams()
     counts = outage_counts_stream(read_gateway_stream(spark, source_path, max_files_per_trigger), params)
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        result = aggregates.outage_times_by_facility(batch).select(
-            F.col("facility_id").cast("bigint"), "outage_times"
-        )
-        publish(result, table_dir)
-
     query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish_batch)
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+        .foreachBatch(lambda batch, _id: publish_batch(spark, batch, work_dir, buckets))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
+def read_outage_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    table = bucket_tables.existing_table(spark, os.path.join(work_dir, "table"), TABLE_SCHEMA)
+    if table is None:
+        return spark.createDataFrame([], OUTAGE_SCHEMA)
+    return table.drop("bucket")
+
+
 def gateway_outage_stream(
     spark: SparkSession, base_dir: str, work_dir: str | None = None, params: ReportParams | None = None
 ) -> DataFrame:
     """Run the streaming outage report over the gateway export and read its table."""
     work = work_dir or shared_dir(spark, "fleetlens", "gateway_outage_stream", dataset_key(base_dir))
-    table_dir = os.path.join(work, "table")
-    run_gateway_outage_stream(
-        spark, stream_glob(base_dir, "gateways"), table_dir, os.path.join(work, "checkpoint"), params
-    )
-    return spark.read.schema(OUTAGE_SCHEMA).parquet(table_dir)
+    run_gateway_outage_stream(spark, stream_glob(base_dir, "gateways"), work, params)
+    return read_outage_table(spark, work)

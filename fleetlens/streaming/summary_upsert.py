@@ -16,7 +16,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from fleetlens import config
 from fleetlens.functions import jsonfields
@@ -24,6 +23,7 @@ from fleetlens.plans.sinks import dataset_key
 from fleetlens.session import shared_dir
 from fleetlens.sources.relational import stream_glob
 from fleetlens.sources import schemas
+from fleetlens.streaming import buckets as bucket_tables
 
 TARGET_SCHEMA = "activator_id string, report_id bigint, created_at timestamp_ntz, report string, bucket int"
 DEFAULT_BUCKETS = 64
@@ -52,35 +52,19 @@ def latest_per_activator(rows: DataFrame) -> DataFrame:
 
 
 def upsert_batch(spark: SparkSession, changed: DataFrame, target_dir: str, staging_dir: str, buckets: int) -> None:
-    """Replace the changed keys' rows in the target, rewriting only touched buckets."""
-    keyed = changed.withColumn("bucket", F.pmod(F.hash("activator_id"), F.lit(buckets)))
-    touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = keyed
-    existing = _existing_target(spark, target_dir)
-    if existing is not None:
-        old = existing.where(F.col("bucket").isin(touched))
-        kept = old.join(keyed.select("activator_id"), "activator_id", "left_anti")
-        merged = kept.unionByName(keyed)
-    merged.write.mode("overwrite").parquet(staging_dir)
-    (
-        spark.read.schema(TARGET_SCHEMA).parquet(staging_dir)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_dir)
+    """Replace the changed activators' rows, rewriting only their buckets."""
+    bucket_tables.upsert(
+        spark,
+        changed.select("activator_id", "report_id", "created_at", "report"),
+        ["activator_id"],
+        ["activator_id"],
+        target_dir,
+        staging_dir,
+        TARGET_SCHEMA,
+        buckets,
     )
 
 
-def _existing_target(spark: SparkSession, path: str) -> DataFrame | None:
-    """The target table, or None before the first batch has written it."""
-    try:
-        return spark.read.schema(TARGET_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def run_daily_summary_upsert(
     spark: SparkSession,
     source_path: str,

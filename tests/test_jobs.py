@@ -83,15 +83,15 @@ def test_gateway_outage_stream_restart(spark, scratch_dir):
     files = _split_source(spark, base, "gateways", staged, 4)
     incoming = os.path.join(scratch_dir, "incoming")
     os.makedirs(incoming)
-    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
+    work = os.path.join(scratch_dir, "work")
     for f in files[:2]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
-    gateway_outages.run_gateway_outage_stream(spark, incoming, table, ckpt, max_files_per_trigger=1)
+    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1, buckets=4)
     for f in files[2:]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
-    gateway_outages.run_gateway_outage_stream(spark, incoming, table, ckpt, max_files_per_trigger=1)
-    gateway_outages.run_gateway_outage_stream(spark, incoming, table, ckpt, max_files_per_trigger=1)
-    got = rows_of(spark.read.schema(gateway_outages.OUTAGE_SCHEMA).parquet(table))
+    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1, buckets=4)
+    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1, buckets=4)
+    got = rows_of(gateway_outages.read_outage_table(spark, work))
     assert got == rows_of(jobs.gateway_outage_report(spark, base))
 
 
