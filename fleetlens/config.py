@@ -113,3 +113,54 @@ def parse_as_of(value) -> _dt.datetime:
         return _dt.datetime(value.year, value.month, value.day)
     text = str(value).strip().replace("Z", "+00:00")
     return parse_as_of(_dt.datetime.fromisoformat(text))
+
+
+# Column headers of the report as the BI dashboards display them, in report order.
+DISPLAY_HEADERS: tuple[tuple[str, str], ...] = (
+    ("company", "Empresa"),
+    ("facility", "Unidade"),
+    ("asset", "Equipamento"),
+    ("position_name", "Ponto"),
+    ("position_id", "Position"),
+    ("connected", "Conectado"),
+    ("rssi", "RSSI"),
+    ("battery_forecast_at", "Data Bateria"),
+    ("initial_voltage", "Tensão Inicial"),
+    ("voltage", "Tensão Atual"),
+    ("consumption", "Consumo"),
+    ("temperature", "Temperatura"),
+    ("sensor_type", "SensorType"),
+    ("qr_code", "QR Code"),
+    ("activated_at", "Ativado"),
+    ("last_signal_at", "Ultimo Sinal"),
+    ("gateway_id", "GatewayId"),
+    ("firmware", "Firmware"),
+    ("representative", "Representante"),
+    ("company_id", "CompanyId"),
+    ("facility_id", "FacilityId"),
+    ("asset_id", "AssetId"),
+    ("activator_id", "UUID"),
+    ("acquisition_count", "N° Coletas"),
+    ("sector", "Setor"),
+    ("company_note", "Observação Empresa"),
+    ("portfolio", "Carteira"),
+    ("hardware", "Hardware"),
+    ("is_retrofit", "Retrofit"),
+    ("batch", "Lote"),
+    ("acquisition_interval", "Tempo de Coleta"),
+    ("spectral_window", "Janela Spectral"),
+    ("gateway_on_facility", "Gateway na Unidade"),
+    ("service_life_days", "Tempo de Vida (dias)"),
+    ("gateway_connected", "Gateway Online"),
+    ("installer", "User Ativação"),
+    ("installer_representative", "User Representante"),
+    ("installer_profile", "User Profile"),
+    ("asset_type", "Tipo de Equipamento"),
+    ("version", "Versão"),
+    ("installed_by", "Implantação"),
+    ("problem_1", "Problema"),
+    ("problem_2", "Problema Secundário"),
+    ("problem_3", "Problema Terciário"),
+    ("problem_4", "Problema Quaternário"),
+    ("link", "Link"),
+)

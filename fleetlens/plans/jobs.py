@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens import config
 from fleetlens.config import ReportParams
 from fleetlens.functions import classify, jsonfields, numeric, text, timefns
-from fleetlens.operators import aggregates, filters, joins, problems, windows
+from fleetlens.operators import aggregates, filters, joins, problems, projections, windows
 from fleetlens.plans import analytics, gateways, inventory, occurrences, report
 from fleetlens.sources import documents
 from fleetlens.sources import relational as rel
@@ -68,7 +68,7 @@ def _timed_active_positions(src: FleetSources, params: ReportParams) -> DataFram
 
 
 def _disconnected_with_match(src: FleetSources, params: ReportParams) -> DataFrame:
-    positions = _timed_active_positions(src, params).where(F.col("connected") == config.CONNECTED_NO)
+    positions = projections.connectivity_split(_timed_active_positions(src, params), connected=False)
     return joins.gateway_outage_match(
         positions.select("position_id", "facility_id", "last_signal_at"),
         gateways.outage_heartbeats(src.gateways, params),
@@ -220,7 +220,7 @@ def dedupe_keep_last(spark: SparkSession, base_dir: str, params: ReportParams |
 
 
 def _disconnected_facilities_minutes(src: FleetSources, params: ReportParams) -> tuple[DataFrame, DataFrame]:
-    positions = _timed_active_positions(src, params).where(F.col("connected") == config.CONNECTED_NO)
+    positions = projections.connectivity_split(_timed_active_positions(src, params), connected=False)
     return positions, gateways.facility_outage_minutes(src.gateways, params)
 
 

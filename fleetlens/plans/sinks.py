@@ -13,8 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.config import ReportParams, parse_as_of
+from fleetlens.config import DISPLAY_HEADERS, ReportParams, parse_as_of
 from fleetlens.functions import timefns
+from fleetlens.operators import projections
 from fleetlens.plans import report
 from fleetlens.session import shared_dir
 from fleetlens.sources.relational import FleetSources
@@ -45,14 +46,30 @@ def publish_report(
     as_of=None,
     params: ReportParams | None = None,
     fmt: str = "parquet",
+    display_headers: bool = False,
 ) -> DataFrame:
-    """Compute the report at ``as_of`` and publish it to ``output_dir``; a rerun replaces it."""
+    """Compute the report at ``as_of`` and publish it to ``output_dir``; a rerun replaces it.
+
+    With ``display_headers`` the columns carry the dashboard's display headers
+    instead of their snake_case names (CSV output for spreadsheet-style tools).
+    """
     params = params or ReportParams()
     if as_of is not None:
         params = params.with_as_of(as_of)
     rep = report.asset_health_report(FleetSources(spark, base_dir), params)
+    if display_headers:
+        rep = projections.project_rename(rep, DISPLAY_HEADERS)
     publish(rep, output_dir, fmt)
-    return spark.read.schema(rep.schema).format(fmt).load(output_dir)
+    return read_published(spark, output_dir, rep.schema, fmt)
+
+
+def read_published(spark: SparkSession, output_dir: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a published folder back under the schema it was written with."""
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        # Text fields may hold line breaks; quoted records span lines.
+        reader = reader.option("header", "true").option("multiLine", "true")
+    return reader.load(output_dir)
 
 
 def asset_health_export(

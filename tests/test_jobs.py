@@ -252,3 +252,35 @@ def test_report_fields_against_python(spark):
                 assert text == value
             else:
                 assert json.loads(text) == value
+
+
+def test_publish_with_display_headers(spark, scratch_dir):
+    from fleetlens.config import DISPLAY_HEADERS
+
+    base = data_dir(SMALL)
+    out = os.path.join(scratch_dir, "bi")
+    back = sinks.publish_report(spark, base, out, as_of="2024-01-31T00:00:00Z", fmt="csv", display_headers=True)
+    assert back.columns == [h for _, h in DISPLAY_HEADERS]
+    assert back.count() == jobs.asset_health_report(spark, base).count()
+
+
+def test_report_ignores_session_time_zone(spark):
+    base = data_dir("odd")
+    want = rows_of(jobs.asset_health_report(spark, base))
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = rows_of(jobs.asset_health_report(spark, base))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert got == want
+
+
+def test_report_ignores_input_partitioning_and_order(spark, scratch_dir):
+    base = data_dir("odd")
+    shuffled = os.path.join(scratch_dir, "shuffled")
+    for name, schema in schemas.ALL_SOURCES.items():
+        df = spark.read.schema(schema).parquet(os.path.join(base, f"{name}.parquet"))
+        df.orderBy(F.rand(5)).repartition(7).write.parquet(os.path.join(shuffled, f"{name}.parquet"))
+    assert rows_of(jobs.asset_health_report(spark, shuffled)) == rows_of(jobs.asset_health_report(spark, base))
+    assert rows_of(jobs.endpoint_inventory(spark, shuffled)) == rows_of(jobs.endpoint_inventory(spark, base))
