@@ -84,19 +84,27 @@ def daily_reports(summaries: DataFrame, report_type: str = config.DAILY_REPORT_T
     ).select(F.col("r.id").alias("activator_id"), "report_id", "created_at", *fields)
 
 
-def daily_report_join(left: DataFrame, daily: DataFrame) -> DataFrame:
+def daily_report_join(left: DataFrame, daily: DataFrame, boards: DataFrame) -> DataFrame:
     """Every (row, matching daily report) pair; rows without one keep NULL report fields.
 
-    Written as an inner join plus an anti join rather than one left join: a
-    single activator can send a large share of all reports, and adaptive
-    execution can split a skewed partition on either side of an inner join but
-    not on the right side of a left join. The anti join only needs the
-    distinct activator ids, which are pre-aggregated before they shuffle.
+    ``left`` rows carry the non-NULL ``activator_id`` of a board in ``boards``.
+    The right side is the daily reports plus one row with NULL report fields
+    for each board activator that sent none, so a single inner join yields the
+    pairs and the rows without reports at once. An inner join lets adaptive
+    execution split a skewed partition on either side (one activator may send
+    a large share of all reports), which a left join cannot do for its right
+    side; and the wide left side is planned once. The activator sets are
+    aggregated before they shuffle.
     """
-    matched = left.join(daily, "activator_id", "inner")
     reporting = daily.select("activator_id").distinct()
-    unmatched = left.join(reporting, "activator_id", "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    silent = (
+        boards.select("activator_id")
+        .where(F.col("activator_id").isNotNull())
+        .distinct()
+        .join(reporting, "activator_id", "left_anti")
+    )
+    right = daily.unionByName(silent, allowMissingColumns=True)
+    return left.join(right, "activator_id", "inner")
 
 
 def latest_daily_report(daily: DataFrame) -> DataFrame:

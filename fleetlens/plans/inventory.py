@@ -130,4 +130,4 @@ def endpoint_inventory(src: FleetSources, params: ReportParams) -> DataFrame:
     report fields when the position's activator sent no daily report."""
     positions = classified_positions(src, params)
     daily = joins.daily_reports(src.summaries)
-    return inventory_select(joins.daily_report_join(positions, daily), params)
+    return inventory_select(joins.daily_report_join(positions, daily, src.boards), params)

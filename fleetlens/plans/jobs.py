@@ -175,7 +175,7 @@ def daily_report_join(spark: SparkSession, base_dir: str) -> DataFrame:
     src = FleetSources(spark, base_dir)
     active = filters.active_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
     daily = joins.daily_reports(src.summaries).select("activator_id", "report_id")
-    return joins.daily_report_join(active.select("position_id", "activator_id"), daily).select(
+    return joins.daily_report_join(active.select("position_id", "activator_id"), daily, src.boards).select(
         "position_id", "activator_id", "report_id"
     )
 
@@ -197,7 +197,7 @@ def occurrence_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def _enriched_inventory(src: FleetSources, params: ReportParams) -> DataFrame:
     positions = inventory.classified_positions(src, params).select("position_id", "asset_id", "activator_id")
     daily = joins.daily_reports(src.summaries).select("activator_id", "report_id")
-    pairs = joins.daily_report_join(positions, daily)
+    pairs = joins.daily_report_join(positions, daily, src.boards)
     aged = occurrences.aged_open_occurrences(src, params)
     return joins.occurrence_enrich(pairs, aged)
 
@@ -419,7 +419,7 @@ def sensor_version(spark: SparkSession, base_dir: str, params: ReportParams | No
     src, params = _setup(spark, base_dir, params)
     typed = _typed_positions(src, params).select("position_id", "activator_id", "final_type")
     daily = joins.daily_reports(src.summaries).select("activator_id", "report_id", "hardware_version", "firmware")
-    pairs = joins.daily_report_join(typed, daily)
+    pairs = joins.daily_report_join(typed, daily, src.boards)
     version = classify.sensor_version(
         F.col("final_type"), F.col("hardware_version"), text.firmware_normalize(F.col("firmware"))
     )

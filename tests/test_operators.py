@@ -121,7 +121,8 @@ def test_daily_report_join_fanout_and_hot_key(spark):
     left = spark.createDataFrame([(1, "hot"), (2, "hot"), (3, "cold"), (4, "none")], "position_id long, activator_id string")
     daily_rows = [("hot", i) for i in range(500)] + [("cold", 1000), ("cold", 1001)]
     daily = spark.createDataFrame(daily_rows, "activator_id string, report_id long")
-    out = joins.daily_report_join(left, daily)
+    boards = spark.createDataFrame([("hot",), ("cold",), ("none",), ("none",), (None,)], "activator_id string")
+    out = joins.daily_report_join(left, daily, boards)
     counts = {r.position_id: r.n for r in out.groupBy("position_id").agg(F.count("*").alias("n")).collect()}
     assert counts == {1: 500, 2: 500, 3: 2, 4: 1}
     assert out.where("position_id = 4").first().report_id is None
