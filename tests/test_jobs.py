@@ -284,3 +284,20 @@ def test_report_ignores_input_partitioning_and_order(spark, scratch_dir):
         df.orderBy(F.rand(5)).repartition(7).write.parquet(os.path.join(shuffled, f"{name}.parquet"))
     assert rows_of(jobs.asset_health_report(spark, shuffled)) == rows_of(jobs.asset_health_report(spark, base))
     assert rows_of(jobs.endpoint_inventory(spark, shuffled)) == rows_of(jobs.endpoint_inventory(spark, base))
+
+
+def test_gateway_scan_from_json_export(spark, scratch_dir):
+    from fleetlens.sources.documents import flatten_records, gateway_document_scan
+    from fleetlens.sources.relational import FileSource
+
+    base = data_dir("odd")
+    parquet = gateway_document_scan(spark, os.path.join(base, "gateways.parquet"))
+    export = os.path.join(scratch_dir, "gateways_json")
+    parquet.write.json(export)
+    from_json = gateway_document_scan(spark, FileSource(export, "json"))
+    assert from_json.schema == parquet.schema
+
+    def hashable(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    assert hashable(flatten_records(from_json)) == hashable(flatten_records(parquet))
