@@ -18,7 +18,7 @@ from fleetlens.functions import timefns
 
 def _renamed(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     """All columns, with the key and name columns given unambiguous names."""
-    return df.select([F.col(c).alias(renames.get(c, c)) for c in df.columns])
+    return df.withColumnsRenamed(renames)
 
 
 def positions_view(positions: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def read_source(spark: SparkSession, location, schema: T.StructType) -> DataFram
         )
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     reader = spark.read.schema(schema).options(**location.options)
-    return reader.format(location.format).load(location.path).select(schema.fieldNames())
+    return reader.format(location.format).load(location.path)
 
 
 def relational_scan(sources: FleetSources) -> DataFrame:
