@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     folder = resources.files("fleetlens.plans")
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda e: e.name):

@@ -1,22 +1,22 @@
-"""Each job with a DuckDB reference statement returns the same multiset of rows."""
+"""Each job with a DuckDB statement returns the same multiset of rows as that statement."""
 
 import pytest
 
 from fleetlens.plans import jobs
-from fleetlens.plans.reference_sql import oracle_queries
+from fleetlens.plans.sql_statements import duckdb_statements
 
 from .conftest import data_dir
 from .helpers import diff_summary, duck_connection, duck_rows, spark_rows
 
-REFERENCE = oracle_queries()
+STATEMENTS = duckdb_statements()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_reference_sql(spark, name, dataset):
     base = data_dir(dataset)
     df = getattr(jobs, name)(spark, base)
     cols, got = spark_rows(df)
     con = duck_connection(base)
-    want = duck_rows(con, REFERENCE[name], cols)
+    want = duck_rows(con, STATEMENTS[name], cols)
     assert got == want, diff_summary(got, want)
