@@ -301,3 +301,33 @@ def test_gateway_scan_from_json_export(spark, scratch_dir):
         return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
     assert hashable(flatten_records(from_json)) == hashable(flatten_records(parquet))
+
+
+def test_problem_rules_against_python(spark):
+    base = data_dir("odd")
+    got = {r.position_id: tuple(r[c] for c in ("problem_1", "problem_2", "problem_3", "problem_4"))
+           for r in jobs.problem_rules(spark, base).collect()}
+    report = {r.position_id: r for r in jobs.asset_health_report(spark, base).collect()}
+    inventory = {r.position_id: r for r in jobs.endpoint_inventory(spark, base).collect()}
+    aged = Counter(r.asset_id for r in jobs.aged_open_occurrences(spark, base).collect())
+
+    def push(stack, label):
+        if stack[0] in ("Normal", "Desconectado"):
+            return [label] + stack[1:]
+        return ([label] + list(dict.fromkeys(s for s in stack if s)) + [""] * 4)[:4]
+
+    assert set(got) == set(report)
+    for pid, row in report.items():
+        stack = ["Normal", "", "", ""]
+        voltage = inventory[pid].voltage
+        if row.connected == "Não":
+            stack = push(stack, "Desconectado")
+        if voltage is not None and voltage < 3.0:
+            stack = push(stack, "Bateria baixa")
+        if row.last_signal_at is None:
+            stack = push(stack, "Sem sinal")
+        if row.problem_1 == "Gateway Offline":
+            stack = ["Gateway Offline"] + stack[1:]
+        if aged[row.asset_id] > 0:
+            stack = push(stack, "Provável defeito na Luminária")
+        assert got[pid] == tuple(stack), pid
