@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import config
 from fleetlens.functions import jsonfields, timefns
+from fleetlens.sources.relational import spread_small_scan
 
 
 def lookup(lookups: DataFrame, kind: str, id_col: str, name_col: str | None) -> DataFrame:
@@ -75,7 +76,7 @@ def daily_reports(summaries: DataFrame, report_type: str = config.DAILY_REPORT_T
     One JSON parse per row; the sixteen fields come out as text. The report's
     ``id`` text is the join key (``activator_id``).
     """
-    parsed = summaries.select(
+    parsed = spread_small_scan(summaries).select(
         "report_id", "created_at", jsonfields.report_struct(F.col("report")).alias("r")
     )
     fields = [F.col("r").getField(key).alias(name) for key, name in jsonfields.REPORT_FIELDS[2:]]

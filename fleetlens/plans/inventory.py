@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import ReportParams
 from fleetlens.functions import classify, jsonfields, numeric, text, timefns
 from fleetlens.operators import filters, joins
-from fleetlens.sources.relational import FleetSources
+from fleetlens.sources.relational import FleetSources, spread_small_scan
 
 # The inventory's columns, in report order.
 INVENTORY_COLUMNS = (
@@ -37,6 +37,7 @@ def companies_with_notes(companies: DataFrame) -> DataFrame:
 def positions_with_labels(positions: DataFrame) -> DataFrame:
     """Positions with the label of their first measure; the JSON details column
     is parsed here and dropped, so it never travels through a shuffle."""
+    positions = spread_small_scan(positions)
     return positions.withColumn("label", jsonfields.measure_label(F.col("details"))).drop("details")
 
 

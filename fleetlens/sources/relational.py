@@ -108,3 +108,20 @@ def relational_scan(sources: FleetSources) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Deal a small batch input out over all task slots before CPU-heavy row work.
+
+    A Parquet file is split by row groups, so a small single-file source may
+    give only one or two tasks, and parsing its JSON would use one or two
+    cores. When the scan has fewer partitions than the session's default
+    parallelism, the rows are redistributed round-robin; a large source already
+    has many splits and is returned unchanged, as is a streaming one.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
