@@ -14,7 +14,7 @@ from fleetlens.config import ReportParams
 from fleetlens.functions import jsonfields, numeric, timefns
 from fleetlens.operators import filters, joins
 from fleetlens.plans import gateways as gw
-from fleetlens.sources.relational import FleetSources
+from fleetlens.sources.relational import FleetSources, spread_small_scan
 
 _NO = config.CONNECTED_NO
 _YES = config.CONNECTED_YES
@@ -153,7 +153,7 @@ def unmapped_gateways(src: FleetSources, params: ReportParams) -> DataFrame:
 def daily_report_fanout(summaries: DataFrame) -> DataFrame:
     """Activators with two or more daily reports: count, distinct bodies, time span."""
     parsed = jsonfields.report_struct(F.col("report"))
-    daily = summaries.select("report", "created_at", parsed.alias("r")).where(
+    daily = spread_small_scan(summaries).select("report", "created_at", parsed.alias("r")).where(
         (F.col("r.type") == F.lit(config.DAILY_REPORT_TYPE))
         & F.col("r.id").isNotNull()
         & jsonfields.json_field_is_string(F.col("report"), "id")
@@ -186,7 +186,7 @@ def coercion_audit(summaries: DataFrame, params: ReportParams) -> DataFrame:
     One pass over the reports computes all twelve counts; ``stack`` then turns
     the single result row into one row per field.
     """
-    fields = summaries.select(jsonfields.report_struct(F.col("report")).alias("r"))
+    fields = spread_small_scan(summaries).select(jsonfields.report_struct(F.col("report")).alias("r"))
     aggs = []
     for key, _, kind in COERCED_FIELDS:
         raw = F.col("r").getField(key)

@@ -272,7 +272,9 @@ def distinct_occurrences(spark: SparkSession, base_dir: str, params: ReportParam
 
 def _summary_fields(summaries: DataFrame) -> DataFrame:
     """Every summary row with its sixteen report fields as text."""
-    parsed = summaries.select("report_id", jsonfields.report_struct(F.col("report")).alias("r"))
+    parsed = rel.spread_small_scan(summaries).select(
+        "report_id", jsonfields.report_struct(F.col("report")).alias("r")
+    )
     return parsed.select("report_id", *jsonfields.report_field_columns(F.col("r")))
 
 
@@ -352,7 +354,7 @@ def daily_report_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def measure_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label of each position's first measure."""
-    p = FleetSources(spark, base_dir).positions
+    p = rel.spread_small_scan(FleetSources(spark, base_dir).positions)
     return p.select(F.col("id").alias("position_id"), jsonfields.measure_label(F.col("details")).alias("label"))
 
 
