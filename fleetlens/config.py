@@ -7,7 +7,7 @@ filter on; column names are English snake_case.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 # Report clock: a UTC instant, held zone-less.
 DEFAULT_AS_OF = _dt.datetime(2024, 1, 31, 0, 0, 0)
@@ -86,21 +86,10 @@ class ReportParams:
     gateway_max_age_minutes: float = GATEWAY_MAX_AGE_MINUTES
     sensor_max_age_hours: float = SENSOR_MAX_AGE_HOURS
     occurrence_min_age_days: int = OCCURRENCE_MIN_AGE_DAYS
-    extra: dict = field(default_factory=dict)
 
     def with_as_of(self, as_of) -> "ReportParams":
-        return ReportParams(
-            as_of=parse_as_of(as_of),
-            offset_hours=self.offset_hours,
-            url_template=self.url_template,
-            model_label=self.model_label,
-            vendor_label=self.vendor_label,
-            tolerance_hours=self.tolerance_hours,
-            gateway_max_age_minutes=self.gateway_max_age_minutes,
-            sensor_max_age_hours=self.sensor_max_age_hours,
-            occurrence_min_age_days=self.occurrence_min_age_days,
-            extra=dict(self.extra),
-        )
+        """The same parameters at another report clock."""
+        return replace(self, as_of=parse_as_of(as_of))
 
 
 def parse_as_of(value) -> _dt.datetime:

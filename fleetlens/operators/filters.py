@@ -100,18 +100,6 @@ def active_position_filter(
     )
 
 
-EXCLUSION_REASONS = (
-    "deleted",
-    "hidden",
-    "no board",
-    "not activated",
-    "no asset",
-    "no facility",
-    "no company",
-    "metrics skipped",
-)
-
-
 def excluded_positions(
     positions: DataFrame,
     boards: DataFrame,
