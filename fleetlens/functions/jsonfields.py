@@ -79,13 +79,30 @@ def report_field_columns(parsed: Column) -> list[Column]:
     return [parsed.getField(key).alias(name) for key, name in REPORT_FIELDS]
 
 
-def json_field_is_string(report: Column, key: str) -> Column:
-    """True when ``report`` is valid JSON whose top-level ``key`` holds a JSON string.
+_ID_TYPE_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.VariantType(), True),
+        T.StructField("type", T.StringType(), True),
+        T.StructField(CORRUPT, T.StringType(), True),
+    ]
+)
+
+
+def typed_report_key(report: Column, report_type: str) -> Column:
+    """The report's ``id`` text when the report is a valid JSON object of the
+    given ``type`` (exactly) whose ``id`` is a JSON string; NULL otherwise.
 
-    A string field and a number field read alike as text; this tells them apart.
+    ``id`` is parsed as a variant in the same single parse, so a string id and
+    a numeric one, which read alike as text, are told apart.
     """
-    value = F.try_variant_get(F.try_parse_json(report), f"$.{key}", "variant")
-    return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
+    parsed = F.from_json(report, _ID_TYPE_SCHEMA, STRICT_JSON)
+    ident = parsed.getField("id")
+    qualifies = (
+        _valid(parsed)
+        & (parsed.getField("type") == F.lit(report_type))
+        & (F.schema_of_variant(ident) == F.lit("STRING"))
+    )
+    return F.when(qualifies, F.variant_get(ident, "$", "string"))
 
 
 def measure_label(details: Column) -> Column:

@@ -152,15 +152,19 @@ def unmapped_gateways(src: FleetSources, params: ReportParams) -> DataFrame:
 
 
 def daily_report_fanout(summaries: DataFrame) -> DataFrame:
-    """Activators with two or more daily reports: count, distinct bodies, time span."""
-    parsed = jsonfields.report_struct(F.col("report"))
-    daily = spread_small_scan(summaries).select("report", "created_at", parsed.alias("r")).where(
-        (F.col("r.type") == F.lit(config.DAILY_REPORT_TYPE))
-        & F.col("r.id").isNotNull()
-        & jsonfields.json_field_is_string(F.col("report"), "id")
+    """Activators with two or more daily reports: count, distinct bodies, time span.
+
+    The distinct count first reduces (activator, body) pairs map-side, so an
+    activator repeating a few bodies many times costs few shuffled rows.
+    """
+    key = jsonfields.typed_report_key(F.col("report"), config.DAILY_REPORT_TYPE)
+    daily = (
+        spread_small_scan(summaries)
+        .select(key.alias("activator_id"), "report", "created_at")
+        .where(F.col("activator_id").isNotNull())
     )
     return (
-        daily.groupBy(F.col("r.id").alias("activator_id"))
+        daily.groupBy("activator_id")
         .agg(
             F.count(F.lit(1)).alias("daily_reports"),
             F.countDistinct("report").alias("distinct_bodies"),

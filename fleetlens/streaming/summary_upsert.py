@@ -31,15 +31,9 @@ DEFAULT_BUCKETS = 64
 
 def qualifying_daily_rows(summaries: DataFrame) -> DataFrame:
     """Rows whose report is a JSON object of type exactly 'DAILY' with a string id."""
-    parsed = jsonfields.report_struct(F.col("report"))
-    return (
-        summaries.withColumn("r", parsed)
-        .where(
-            (F.col("r.type") == F.lit(config.DAILY_REPORT_TYPE))
-            & F.col("r.id").isNotNull()
-            & jsonfields.json_field_is_string(F.col("report"), "id")
-        )
-        .select(F.col("r.id").alias("activator_id"), "report_id", "created_at", "report")
+    key = jsonfields.typed_report_key(F.col("report"), config.DAILY_REPORT_TYPE)
+    return summaries.select(key.alias("activator_id"), "report_id", "created_at", "report").where(
+        F.col("activator_id").isNotNull()
     )
 
 

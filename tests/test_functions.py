@@ -245,7 +245,17 @@ def test_measure_label(spark):
     assert got == ["Vazão total", None, None, None, None, None, None, None, "  Padded ", None]
 
 
-def test_json_field_is_string(spark):
-    reports = ['{"id": "a"}', '{"id": 5}', '{"id": null}', "{}", '{"id": "a"', None]
-    got = apply(spark, reports, lambda c: jsonfields.json_field_is_string(c, "id"))
-    assert got == [True, False, False, False, False, False]
+def test_typed_report_key(spark):
+    reports = [
+        '{"id": "a", "type": "DAILY"}',
+        '{"id": 5, "type": "DAILY"}',
+        '{"id": null, "type": "DAILY"}',
+        '{"type": "DAILY"}',
+        '{"id": "a", "type": "daily"}',
+        '{"id": "a", "type": "DAILY"',
+        '{"id": "A\\u00e7 ", "type": "DAILY", "x": NaN}',
+        '{"id": "A\\u00e7 ", "type": "DAILY"}',
+        None,
+    ]
+    got = apply(spark, reports, lambda c: jsonfields.typed_report_key(c, "DAILY"))
+    assert got == ["a", None, None, None, None, None, None, "Aç ", None]
