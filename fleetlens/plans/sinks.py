@@ -39,6 +39,11 @@ def publish(df: DataFrame, output_dir: str, fmt: str = "parquet", partition_by:
     writer.save(output_dir)
 
 
+def snapshot_key(as_of) -> str:
+    """Partition value naming one report clock (no ':' so any file system takes it)."""
+    return parse_as_of(as_of).strftime("%Y%m%dT%H%M%S")
+
+
 def publish_report(
     spark: SparkSession,
     base_dir: str,
@@ -48,8 +53,12 @@ def publish_report(
     fmt: str = "parquet",
     display_headers: bool = False,
 ) -> DataFrame:
-    """Compute the report at ``as_of`` and publish it to ``output_dir``; a rerun replaces it.
+    """Compute the report at ``as_of`` and publish it under ``output_dir``.
 
+    Each clock is its own ``snapshot=<yyyymmddThhmmss>`` partition, written with
+    dynamic partition overwrite: a rerun for the same clock replaces only that
+    partition, and only when the new files commit, so a failed run leaves the
+    previous report readable. Returns the published rows of that clock.
     With ``display_headers`` the columns carry the dashboard's display headers
     instead of their snake_case names (CSV output for spreadsheet-style tools).
     """
@@ -59,6 +68,18 @@ def publish_report(
     rep = report.asset_health_report(FleetSources(spark, base_dir), params)
     if display_headers:
         rep = projections.project_rename(rep, DISPLAY_HEADERS)
+    key = snapshot_key(params.as_of)
+    publish(rep.withColumn("snapshot", F.lit(key)), output_dir, fmt, partition_by=("snapshot",))
+    schema = rep.schema.add("snapshot", "string")
+    published = read_published(spark, output_dir, schema, fmt)
+    return published.where(F.col("snapshot") == key).drop("snapshot")
+
+
+def export_report(
+    spark: SparkSession, base_dir: str, output_dir: str, params: ReportParams | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the report as the whole content of ``output_dir`` and read it back."""
+    rep = report.asset_health_report(FleetSources(spark, base_dir), params or ReportParams())
     publish(rep, output_dir, fmt)
     return read_published(spark, output_dir, rep.schema, fmt)
 
@@ -75,9 +96,9 @@ def read_published(spark: SparkSession, output_dir: str, schema, fmt: str = "par
 def asset_health_export(
     spark: SparkSession, base_dir: str, output_dir: str | None = None, params: ReportParams | None = None
 ) -> DataFrame:
-    """Publish the report to a folder and return the rows read back from it."""
+    """Publish the report to a folder, replacing its contents, and read the rows back."""
     out = output_dir or shared_dir(spark, "fleetlens", "asset_health_report", dataset_key(base_dir))
-    return publish_report(spark, base_dir, out, params=params)
+    return export_report(spark, base_dir, out, params=params)
 
 
 SNAPSHOT_COLUMNS = ("position_id", "connected", "problem_1", "last_signal_at")
@@ -99,7 +120,7 @@ def merge_snapshot(spark: SparkSession, src: FleetSources, history_dir: str, as_
     snap = rep.select(
         timefns.ntz_literal(at).alias("as_of"),
         *SNAPSHOT_COLUMNS,
-        F.lit(at.strftime("%Y%m%dT%H%M%S")).alias("snapshot"),
+        F.lit(snapshot_key(at)).alias("snapshot"),
     )
     publish(snap, history_dir, partition_by=("snapshot",))
 

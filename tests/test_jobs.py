@@ -264,6 +264,19 @@ def test_publish_with_display_headers(spark, scratch_dir):
     assert back.count() == jobs.asset_health_report(spark, base).count()
 
 
+def test_publish_report_replaces_only_its_clock(spark, scratch_dir):
+    base = data_dir(SMALL)
+    out = os.path.join(scratch_dir, "bi")
+    day_one = rows_of(sinks.publish_report(spark, base, out, as_of="2024-01-30T00:00:00Z"))
+    day_two = rows_of(sinks.publish_report(spark, base, out, as_of="2024-01-31T00:00:00Z"))
+    again = rows_of(sinks.publish_report(spark, base, out, as_of="2024-01-31T00:00:00Z"))
+    assert again == day_two == rows_of(jobs.asset_health_report(spark, base))
+    assert sorted(f for f in os.listdir(out) if f.startswith("snapshot=")) == [
+        "snapshot=20240130T000000", "snapshot=20240131T000000"
+    ]
+    assert spark.read.parquet(out).count() == sum(day_one.values()) + sum(day_two.values())
+
+
 def test_report_ignores_session_time_zone(spark):
     base = data_dir("odd")
     want = rows_of(jobs.asset_health_report(spark, base))
