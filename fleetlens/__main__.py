@@ -3,9 +3,10 @@
     spark-submit -m fleetlens asset_health_report --source /data/fleet \
         --output /bi/asset_health --as-of 2024-01-31T00:00:00Z
 
-or ``python -m fleetlens ...`` for a local session. The output folder is
-replaced on every run (the same clock gives the same rows). Without
-``--output`` the job's row count is printed instead.
+or ``python -m fleetlens ...`` for a local session. The report is published
+as one ``snapshot=<clock>`` partition per clock, replaced when rerun; other
+jobs replace the whole output folder. Without ``--output`` the job's row
+count is printed instead.
 """
 
 from __future__ import annotations
@@ -49,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    if args.job == "asset_health_report" and args.output:
+        sinks.publish_report(spark, args.source, args.output, as_of=args.as_of, fmt=args.format)
+        return 0
     fn = registry[args.job]
     kwargs = {}
     if args.as_of and "params" in inspect.signature(fn).parameters:
