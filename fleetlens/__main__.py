@@ -1,9 +1,10 @@
 """Command line: run one job over a source folder and publish its result.
 
-    spark-submit -m fleetlens asset_health_report --source /data/fleet \
+    python -m fleetlens asset_health_report --source /data/fleet \
         --output /bi/asset_health --as-of 2024-01-31T00:00:00Z
 
-or ``python -m fleetlens ...`` for a local session. The report is published
+On a cluster, ship the package and submit this file:
+``spark-submit --py-files fleetlens.zip fleetlens/__main__.py asset_health_report ...``. The report is published
 as one ``snapshot=<clock>`` partition per clock, replaced when rerun; other
 jobs replace the whole output folder. Without ``--output`` the job's row
 count is printed instead.
