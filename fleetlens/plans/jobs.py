@@ -195,7 +195,9 @@ def occurrence_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _enriched_inventory(src: FleetSources, params: ReportParams) -> DataFrame:
-    positions = inventory.classified_positions(src, params).select("position_id", "asset_id", "activator_id")
+    """(position, daily report) pairs of the inventory, once per aged occurrence of the asset."""
+    active = filters.active_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
+    positions = active.select("position_id", "asset_id", "activator_id")
     daily = joins.daily_reports(src.summaries).select("activator_id", "report_id")
     pairs = joins.daily_report_join(positions, daily, src.boards)
     aged = occurrences.aged_open_occurrences(src, params)
