@@ -344,3 +344,29 @@ def test_problem_rules_against_python(spark):
         if aged[row.asset_id] > 0:
             stack = push(stack, "Provável defeito na Luminária")
         assert got[pid] == tuple(stack), pid
+
+
+def test_upsert_stream_keeps_newest_against_late_rows(spark, scratch_dir):
+    # Made-up summary rows: a newer report first, then a late, older one for the
+    # same activator, a tie on created_at broken by report_id, and rows that
+    # must never qualify (numeric id, other type, invalid JSON).
+    batches = [
+        [
+            (10, dt.datetime(2024, 1, 20, 12), '{"id": "act-1", "type": "DAILY", "v": 1}'),
+            (11, dt.datetime(2024, 1, 20, 12), '{"id": "act-2", "type": "DAILY", "v": 1}'),
+            (12, dt.datetime(2024, 1, 21, 12), '{"id": 7, "type": "DAILY"}'),
+        ],
+        [
+            (20, dt.datetime(2024, 1, 10, 12), '{"id": "act-1", "type": "DAILY", "v": 2}'),
+            (21, dt.datetime(2024, 1, 20, 12), '{"id": "act-2", "type": "DAILY", "v": 2}'),
+            (22, dt.datetime(2024, 1, 25, 12), '{"id": "act-1", "type": "daily"}'),
+            (23, dt.datetime(2024, 1, 26, 12), '{"id": "act-1", "type": "DAILY"'),
+        ],
+    ]
+    incoming = os.path.join(scratch_dir, "incoming")
+    target, ckpt, stage = (os.path.join(scratch_dir, n) for n in ("target", "ckpt", "staging"))
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.SUMMARIES).coalesce(1).write.parquet(os.path.join(incoming, f"batch={i}"))
+        summary_upsert.run_daily_summary_upsert(spark, os.path.join(incoming, "*"), target, ckpt, stage, buckets=4)
+    got = {r.activator_id: r.report_id for r in spark.read.schema(summary_upsert.TARGET_SCHEMA).parquet(target).collect()}
+    assert got == {"act-1": 10, "act-2": 21}
