@@ -208,9 +208,7 @@ def gateway_outage_match(
     width = max(1, tol)
     index = outage_band_index(outage_minutes, width)
     sig = timefns.minutes_since_epoch(F.col("last_signal_at"))
-    keyed = positions.withColumn("_sig_minute", sig).withColumn(
-        "bucket", timefns.floor_div(F.col("_sig_minute"), width)
-    )
+    keyed = positions.select("*", sig.alias("_sig_minute"), timefns.floor_div(sig, width).alias("bucket"))
     joined = keyed.join(index, ["facility_id", "bucket"], "left")
     same_ok = F.coalesce(F.col("has_outage"), F.lit(False)) & F.lit(width - 1 <= tol)
     prev_ok = (F.col("_sig_minute") - F.col("previous_latest")) <= F.lit(tol)
@@ -218,6 +216,4 @@ def gateway_outage_match(
     match = F.col("_sig_minute").isNotNull() & (
         same_ok | F.coalesce(prev_ok, F.lit(False)) | F.coalesce(next_ok, F.lit(False))
     )
-    return joined.withColumn("outage_match", match).drop(
-        "bucket", "_sig_minute", "has_outage", "previous_latest", "next_earliest"
-    )
+    return joined.select(*[F.col(c) for c in positions.columns], match.alias("outage_match"))

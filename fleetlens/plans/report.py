@@ -33,11 +33,10 @@ def positions_with_latest_report(src: FleetSources, params: ReportParams) -> Dat
 
 
 def mark_gateway_outages(df: DataFrame, src: FleetSources, params: ReportParams) -> DataFrame:
-    """Adds ``outage_match`` for disconnected positions (false for connected ones)."""
+    """Adds ``outage_match``: an offline heartbeat of the facility explains the
+    position's silence (evaluated for every row; only disconnected rows use it)."""
     outages = gateways.outage_heartbeats(src.gateways, params)
-    matched = joins.gateway_outage_match(df, outages, params.tolerance_hours)
-    disconnected = F.col("connected") == F.lit(config.CONNECTED_NO)
-    return matched.withColumn("outage_match", disconnected & F.col("outage_match"))
+    return joins.gateway_outage_match(df, outages, params.tolerance_hours)
 
 
 def asset_health_report(
@@ -63,16 +62,21 @@ def asset_health_report(
         inv = inv.join(per_asset, "asset_id", "left").withColumn(
             "aged_occurrences", F.coalesce(F.col("aged_occurrences"), F.lit(0).cast("bigint"))
         )
-    inv = inv.withColumn("problem_stack", problems.apply_rules(problems.initial_stack(), rules))
-    inv = inv.withColumns({name: numeric.round_half_even(F.col(name), d) for name, d in ROUNDING})
+    # Early rules see the unrounded measures; rounding is for display.
+    inv = inv.withColumns(
+        {
+            "problem_stack": problems.apply_rules(problems.initial_stack(), rules),
+            **{name: numeric.round_half_even(F.col(name), d) for name, d in ROUNDING},
+        }
+    )
     inv = mark_gateway_outages(inv, src, params)
+    explained = (F.col("connected") == F.lit(config.CONNECTED_NO)) & F.col("outage_match")
     attributed = F.concat(
         F.array(F.lit(config.PROBLEM_GATEWAY_OFFLINE)), F.slice(F.col("problem_stack"), 2, 3)
     )
-    stack = F.when(F.col("outage_match"), attributed).otherwise(F.col("problem_stack"))
-    inv = inv.withColumn("problem_stack", problems.apply_rules(stack, late_rules))
+    stack = problems.apply_rules(F.when(explained, attributed).otherwise(F.col("problem_stack")), late_rules)
     return inv.select(
         *inventory.INVENTORY_COLUMNS,
-        *problems.unpack("problem_stack"),
+        *[stack[i].alias(name) for i, name in enumerate(problems.SLOTS)],
         text.position_link(F.col("position_id"), params.url_template).alias("link"),
     )
