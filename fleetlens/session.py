@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -28,6 +29,14 @@ def build_session(master: str | None = None, app_name: str = "fleetlens", conf:
     return builder.getOrCreate()
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """A checkpoint folder set with ``setCheckpointDir``; remote sessions have none."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except (PySparkNotImplementedError, PySparkAttributeError):
+        return None
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder.
 
@@ -35,7 +44,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     the session's warehouse folder is used. Jobs never fall back to a
     machine-local temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
