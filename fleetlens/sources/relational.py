@@ -2,8 +2,8 @@
 
 A ``FleetSources`` names where each source lives. The default layout is one
 Parquet dataset per source, ``<base_dir>/<name>.parquet``; any source can be
-pointed elsewhere (another folder, another file format, or a JDBC table) with
-``overrides``. Every read applies the declared schema from
+pointed elsewhere (another folder or file format, a catalog table, or a JDBC
+table) with ``overrides``. Every read applies the declared schema from
 :mod:`fleetlens.sources.schemas`, so column types never depend on the data.
 """
 
@@ -33,6 +33,13 @@ class JdbcSource:
     num_partitions: int = 64
 
 
+@dataclass(frozen=True)
+class TableSource:
+    """A table (or view) of the session's catalog, read by name."""
+
+    name: str
+
+
 @dataclass(frozen=True)
 class FileSource:
     path: str
@@ -77,6 +84,9 @@ def read_source(spark: SparkSession, location, schema: T.StructType) -> DataFram
     """Read one source with its declared schema; columns come out in schema order."""
     if isinstance(location, str):
         location = FileSource(location)
+    if isinstance(location, TableSource):
+        table = spark.read.table(location.name)
+        return table.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if isinstance(location, JdbcSource):
         props = dict(location.properties)
         df = spark.read.jdbc(

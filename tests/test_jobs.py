@@ -370,3 +370,20 @@ def test_upsert_stream_keeps_newest_against_late_rows(spark, scratch_dir):
         summary_upsert.run_daily_summary_upsert(spark, os.path.join(incoming, "*"), target, ckpt, stage, buckets=4)
     got = {r.activator_id: r.report_id for r in spark.read.schema(summary_upsert.TARGET_SCHEMA).parquet(target).collect()}
     assert got == {"act-1": 10, "act-2": 21}
+
+
+def test_sources_from_catalog_tables(spark):
+    from fleetlens.sources.relational import FleetSources, TableSource
+
+    base = data_dir(SMALL)
+    spark.read.parquet(os.path.join(base, "gateways.parquet")).createOrReplaceTempView("fleet_gateway_items")
+    src = FleetSources(spark, base, overrides={"gateways": TableSource("fleet_gateway_items")})
+    assert src.gateways.schema == schemas.GATEWAYS
+    assert src.gateways.count() == FleetSources(spark, base).gateways.count()
+
+
+def test_shared_dir_uses_the_session_checkpoint_folder(spark):
+    from fleetlens.session import shared_dir
+
+    base = spark.conf.get("spark.checkpoint.dir")
+    assert shared_dir(spark, "a", "b") == os.path.join(base.replace("file:", "", 1), "a", "b")
