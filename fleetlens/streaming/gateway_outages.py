@@ -13,6 +13,7 @@ change, not the size of the history.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,8 @@ def gateway_outage_stream(
     spark: SparkSession, base_dir: str, work_dir: str | None = None, params: ReportParams | None = None
 ) -> DataFrame:
     """Run the streaming outage report over the gateway export and read its table."""
-    work = work_dir or shared_dir(spark, "fleetlens", "gateway_outage_stream", dataset_key(base_dir))
+    # Without a work folder, each call streams the current data from scratch into
+    # a folder of its own; pass ``work_dir`` to resume from an earlier run.
+    work = work_dir or shared_dir(spark, "fleetlens", "gateway_outage_stream", dataset_key(base_dir), uuid.uuid4().hex)
     run_gateway_outage_stream(spark, stream_glob(base_dir, "gateways"), work, params)
     return read_outage_table(spark, work)

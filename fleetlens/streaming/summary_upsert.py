@@ -13,6 +13,7 @@ table, and the checkpoint makes a restart resume where it stopped.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,9 @@ def run_daily_summary_upsert(
 
 def daily_summary_upsert_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the upsert stream over the summaries and read the target table."""
-    work = work_dir or shared_dir(spark, "fleetlens", "daily_summary_upsert", dataset_key(base_dir))
+    # Without a work folder, each call streams the current data from scratch into
+    # a folder of its own; pass ``work_dir`` to resume from an earlier run.
+    work = work_dir or shared_dir(spark, "fleetlens", "daily_summary_upsert", dataset_key(base_dir), uuid.uuid4().hex)
     target = os.path.join(work, "target")
     run_daily_summary_upsert(
         spark,
