@@ -86,6 +86,10 @@ class ReportParams:
     gateway_max_age_minutes: float = GATEWAY_MAX_AGE_MINUTES
     sensor_max_age_hours: float = SENSOR_MAX_AGE_HOURS
     occurrence_min_age_days: int = OCCURRENCE_MIN_AGE_DAYS
+    # How short RSSI readings are recognised: "float" or "integer".
+    rssi_mode: str = "float"
+    # A daily report without a battery forecast shows epoch 0 ("epoch") or NULL ("null").
+    missing_forecast: str = "epoch"
 
     def with_as_of(self, as_of) -> "ReportParams":
         """The same parameters at another report clock."""

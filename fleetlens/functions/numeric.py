@@ -43,12 +43,20 @@ def half_of(value: Column) -> Column:
     return F.call_function("div", value, F.lit(2).cast("bigint"))
 
 
-def rssi_rescale(value: Column) -> Column:
-    """Scale by ten when the double's shortest text has fewer than four characters.
+def rssi_rescale(value: Column, mode: str = "float") -> Column:
+    """Scale by ten when the reading's shortest text has fewer than four characters.
 
-    That is exactly 0 <= v < 10 with at most one decimal ('7.0', '9.5'); such
-    readings were sent in a coarser unit. NULL becomes 0.
+    In ``float`` mode (the default, readings as doubles) that is exactly
+    0 <= v < 10 with at most one decimal ('7.0', '9.5'); in ``integer`` mode
+    (readings as whole numbers) it is -99 to 999 ('-7', '999'). Such readings
+    were sent in a coarser unit. NULL becomes 0.
     """
+    if mode == "integer":
+        whole = value.try_cast("bigint")
+        short = F.length(whole.cast("string")) < 4
+        return F.coalesce(F.when(short, whole * F.lit(10)).otherwise(whole), F.lit(0).cast("bigint")).cast("double")
+    if mode != "float":
+        raise ValueError(f"unknown rssi mode {mode!r}")
     short = F.length(value.cast("string")) < 4
     return F.coalesce(F.when(short, value * F.lit(10.0)).otherwise(value), F.lit(0.0))
 

@@ -87,11 +87,15 @@ def summary_columns(params: ReportParams) -> dict[str, Column]:
     """Inventory columns derived from the text fields of a joined daily report.
 
     A row without a report has NULL text everywhere; its battery forecast then
-    reads as epoch 0 and its RSSI as 0, as the report has always shown them.
+    reads as epoch 0 (or NULL with ``missing_forecast="null"``) and its RSSI as 0,
+    as the report has always shown them.
     """
-    forecast_ms = numeric.epoch_millis(F.coalesce(F.col("battery_life_forecast"), F.lit("0")))
+    forecast_text = F.col("battery_life_forecast")
+    if params.missing_forecast == "epoch":
+        forecast_text = F.coalesce(forecast_text, F.lit("0"))
+    forecast_ms = numeric.epoch_millis(forecast_text)
     return {
-        "rssi": numeric.rssi_rescale(numeric.lenient_double(F.col("last_collect_rssi"))),
+        "rssi": numeric.rssi_rescale(numeric.lenient_double(F.col("last_collect_rssi")), params.rssi_mode),
         "battery_forecast_at": timefns.epoch_ms_to_local_minute(forecast_ms, params.offset_hours),
         "initial_voltage": numeric.lenient_double(F.col("initial_battery_voltage")),
         "consumption": numeric.lenient_double(F.col("battery_consumption")),

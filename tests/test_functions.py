@@ -259,3 +259,8 @@ def test_typed_report_key(spark):
     ]
     got = apply(spark, reports, lambda c: jsonfields.typed_report_key(c, "DAILY"))
     assert got == ["a", None, None, None, None, None, None, "Aç ", None]
+
+
+def test_rssi_rescale_integer_mode(spark):
+    got = apply(spark, [-7.0, -99.0, -100.0, 999.0, None, 12.0], lambda c: numeric.rssi_rescale(c, "integer"), "double")
+    assert got == [-70.0, -990.0, -100.0, 9990.0, 0.0, 120.0]

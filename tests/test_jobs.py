@@ -387,3 +387,17 @@ def test_shared_dir_uses_the_session_checkpoint_folder(spark):
 
     base = spark.conf.get("spark.checkpoint.dir")
     assert shared_dir(spark, "a", "b") == os.path.join(base.replace("file:", "", 1), "a", "b")
+
+
+def test_report_options_for_forecast_and_rssi(spark):
+    base = data_dir(SMALL)
+    plain = {r.position_id: r for r in jobs.endpoint_inventory(spark, base).collect()}
+    params = ReportParams(missing_forecast="null", rssi_mode="integer")
+    other = {r.position_id: r for r in jobs.endpoint_inventory(spark, base, params).collect()}
+    assert set(plain) == set(other)
+    epoch_zero = dt.datetime(1969, 12, 31, 21, 0)
+    for pid, row in other.items():
+        if plain[pid].battery_forecast_at == epoch_zero and row.battery_forecast_at is None:
+            break
+    else:
+        raise AssertionError("no position without a forecast")
