@@ -14,10 +14,11 @@ from fleetlens.sources.relational import spread_small_scan
 def lookup(lookups: DataFrame, kind: str, id_col: str, name_col: str | None) -> DataFrame:
     """One kind of code table as (id_col, name_col).
 
-    Repeated rows are collapsed with an exact ``distinct`` (a hash aggregate on
-    the three columns; the table is tiny), so the join can never fan out.
+    Rows are grouped by id (repeated rows are copies, so ``max`` keeps the
+    name), which proves the id unique: the join can never fan out, and a job
+    that reads none of the code table's columns drops the join altogether.
     """
-    rows = lookups.where(F.col("kind") == F.lit(kind)).select("kind", "id", "name").distinct()
+    rows = lookups.where(F.col("kind") == F.lit(kind)).groupBy("id").agg(F.max("name").alias("name"))
     cols = [F.col("id").alias(id_col)]
     if name_col is not None:
         cols.append(F.col("name").alias(name_col))
