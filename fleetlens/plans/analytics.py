@@ -154,20 +154,22 @@ def unmapped_gateways(src: FleetSources, params: ReportParams) -> DataFrame:
 def daily_report_fanout(summaries: DataFrame) -> DataFrame:
     """Activators with two or more daily reports: count, distinct bodies, time span.
 
-    The distinct count first reduces (activator, body) pairs map-side, so an
-    activator repeating a few bodies many times costs few shuffled rows.
+    Bodies are compared by the SHA-256 digest of their bytes, so the distinct
+    count shuffles 32 bytes per (activator, body) pair instead of report texts
+    of several kilobytes; pairs are reduced map-side first, so an activator
+    repeating a few bodies many times costs few shuffled rows.
     """
     key = jsonfields.typed_report_key(F.col("report"), config.DAILY_REPORT_TYPE)
     daily = (
         spread_small_scan(summaries)
-        .select(key.alias("activator_id"), "report", "created_at")
+        .select(key.alias("activator_id"), F.sha2(F.col("report"), 256).alias("body_digest"), "created_at")
         .where(F.col("activator_id").isNotNull())
     )
     return (
         daily.groupBy("activator_id")
         .agg(
             F.count(F.lit(1)).alias("daily_reports"),
-            F.countDistinct("report").alias("distinct_bodies"),
+            F.countDistinct("body_digest").alias("distinct_bodies"),
             F.min("created_at").alias("first_created_at"),
             F.max("created_at").alias("last_created_at"),
         )
