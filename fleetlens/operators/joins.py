@@ -3,6 +3,8 @@ and the attribution of sensor dropouts to gateway outages."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -205,7 +207,9 @@ def gateway_outage_match(
     Equivalent to a semi-join on facility_id with the band
     |last_signal_at - heartbeat_at| <= tolerance. A NULL signal never matches.
     """
-    tol = int(round(tolerance_hours * 60))
+    # Times are whole minutes, so |s - t| <= tolerance exactly when it is at most
+    # the whole minutes in the tolerance.
+    tol = math.floor(tolerance_hours * 60 + 1e-9)
     width = max(1, tol)
     index = outage_band_index(outage_minutes, width)
     sig = timefns.minutes_since_epoch(F.col("last_signal_at"))

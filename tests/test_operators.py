@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlens.operators import joins, problems, windows
@@ -146,3 +148,24 @@ def test_flatten_records(spark):
     assert len(got) == 3
     assert got[2].network_rssi is None and got[2].hardware_firmware == "f2" and got[2].tags is None
     assert got[0].tags == ["a", "b"]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    tolerance=st.sampled_from([0.0, 0.01, 0.5, 1.0, 1.5, 12.0, 25.25]),
+    outages=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 6000)), max_size=30),
+    signals=st.lists(st.tuples(st.integers(0, 4), st.one_of(st.none(), st.integers(-100, 6100))), min_size=1, max_size=40),
+)
+def test_band_match_property(spark, tolerance, outages, signals):
+    base = dt.datetime(2024, 1, 1)
+    out_rows = [(f, base + dt.timedelta(minutes=m)) for f, m in outages]
+    pos_rows = [(i, f, None if m is None else base + dt.timedelta(minutes=m)) for i, (f, m) in enumerate(signals)]
+    pos_df = spark.createDataFrame(pos_rows, "position_id long, facility_id long, last_signal_at timestamp_ntz")
+    out_df = spark.createDataFrame(out_rows, "facility_id long, heartbeat_at timestamp_ntz")
+    got = {r.position_id: r.outage_match for r in joins.gateway_outage_match(pos_df, out_df, tolerance).collect()}
+    limit = dt.timedelta(hours=tolerance)
+    want = {
+        pid: sig is not None and any(f == fac and abs(sig - t) <= limit for f, t in out_rows)
+        for pid, fac, sig in pos_rows
+    }
+    assert got == want
