@@ -156,7 +156,7 @@ def occurrence_enrich(inventory: DataFrame, aged: DataFrame) -> DataFrame:
     return inventory.join(occ, "asset_id", "left")
 
 
-def outage_band_index(outage_minutes: DataFrame, tolerance_minutes: int) -> DataFrame:
+def outage_band_index(outage_minutes: DataFrame, tolerance_minutes: int, key: str = "facility_id") -> DataFrame:
     """Index of outage minutes by (facility, time bucket) for a band existence test.
 
     Buckets are ``tolerance_minutes`` wide. A signal in bucket b is within the
@@ -167,16 +167,15 @@ def outage_band_index(outage_minutes: DataFrame, tolerance_minutes: int) -> Data
     the time span rather than the number of gateways, and the test becomes an
     equi-join with no fan-out.
 
-    Input: (facility_id, heartbeat_at) of offline items; output: (facility_id,
-    bucket, has_outage, previous_latest, next_earliest) in epoch minutes.
+    Input: (key, heartbeat_at) of offline items, the key being the facility by
+    default; output: (key, bucket, has_outage, previous_latest, next_earliest)
+    in epoch minutes.
     """
     width = max(1, int(tolerance_minutes))
     per_bucket = (
-        outage_minutes.select(
-            "facility_id", timefns.minutes_since_epoch(F.col("heartbeat_at")).alias("m")
-        )
+        outage_minutes.select(key, timefns.minutes_since_epoch(F.col("heartbeat_at")).alias("m"))
         .withColumn("bucket", timefns.floor_div(F.col("m"), width))
-        .groupBy("facility_id", "bucket")
+        .groupBy(key, "bucket")
         .agg(F.min("m").alias("earliest"), F.max("m").alias("latest"))
     )
     # Each bucket's values are offered to itself and to its two neighbours in
@@ -188,8 +187,8 @@ def outage_band_index(outage_minutes: DataFrame, tolerance_minutes: int) -> Data
         F.struct((F.col("bucket") - 1).alias("b"), F.lit(False).alias("h"), null_long.alias("p"), F.col("earliest").alias("n")),
     )
     return (
-        per_bucket.select("facility_id", F.inline(offers))
-        .groupBy("facility_id", F.col("b").alias("bucket"))
+        per_bucket.select(key, F.inline(offers))
+        .groupBy(key, F.col("b").alias("bucket"))
         .agg(
             F.max("h").alias("has_outage"),
             F.max("p").alias("previous_latest"),
@@ -199,22 +198,22 @@ def outage_band_index(outage_minutes: DataFrame, tolerance_minutes: int) -> Data
 
 
 def gateway_outage_match(
-    positions: DataFrame, outage_minutes: DataFrame, tolerance_hours: float
+    positions: DataFrame, outage_minutes: DataFrame, tolerance_hours: float, key: str = "facility_id"
 ) -> DataFrame:
     """Adds ``outage_match``: an offline heartbeat in the position's facility lies
     within the tolerance of its ``last_signal_at``, bounds included.
 
-    Equivalent to a semi-join on facility_id with the band
+    Equivalent to a semi-join on ``key`` (the facility by default) with the band
     |last_signal_at - heartbeat_at| <= tolerance. A NULL signal never matches.
     """
     # Times are whole minutes, so |s - t| <= tolerance exactly when it is at most
     # the whole minutes in the tolerance.
     tol = math.floor(tolerance_hours * 60 + 1e-9)
     width = max(1, tol)
-    index = outage_band_index(outage_minutes, width)
+    index = outage_band_index(outage_minutes, width, key)
     sig = timefns.minutes_since_epoch(F.col("last_signal_at"))
     keyed = positions.select("*", sig.alias("_sig_minute"), timefns.floor_div(sig, width).alias("bucket"))
-    joined = keyed.join(index, ["facility_id", "bucket"], "left")
+    joined = keyed.join(index, [key, "bucket"], "left")
     same_ok = F.coalesce(F.col("has_outage"), F.lit(False)) & F.lit(width - 1 <= tol)
     prev_ok = (F.col("_sig_minute") - F.col("previous_latest")) <= F.lit(tol)
     next_ok = (F.col("next_earliest") - F.col("_sig_minute")) <= F.lit(tol)

@@ -272,3 +272,31 @@ def dropouts_by_reporting_gateway(report: DataFrame, gateways: DataFrame, params
         )
     )
     return per_gateway.join(status, "gateway_id", "left")
+
+
+def own_gateway_attribution(src: FleetSources, params: ReportParams) -> DataFrame:
+    """Disconnected positions whose own gateway was offline near their last signal.
+
+    The gateway is the one named in the position's latest daily summary; it
+    explains the dropout when an offline item with that (cleaned) id has a
+    heartbeat within the tolerance of the last signal, bounds included. A
+    stricter reading than the report's attribution by facility, for comparing
+    the two. Same band join, keyed by gateway instead of facility.
+    """
+    positions = report_plan.positions_with_latest_report(src, params).where(
+        (F.col("connected") == _NO) & F.col("gateway_id").isNotNull()
+    )
+    offline = (
+        gw.gateway_items(src.gateways, params)
+        .where((F.col("connected") == _NO) & F.col("heartbeat_at").isNotNull())
+        .select("gateway_id", "heartbeat_at")
+    )
+    matched = joins.gateway_outage_match(
+        positions.select("position_id", "facility_id", "gateway_id", "last_signal_at"),
+        offline,
+        params.tolerance_hours,
+        key="gateway_id",
+    )
+    return matched.select(
+        "position_id", "facility_id", "gateway_id", "last_signal_at", F.col("outage_match").alias("own_gateway_offline")
+    )

@@ -641,3 +641,9 @@ def dropouts_by_reporting_gateway(spark: SparkSession, base_dir: str, params: Re
     """Positions and dropouts per gateway the sensors report through, with its status."""
     src, params, rep = _report(spark, base_dir, params)
     return analytics.dropouts_by_reporting_gateway(rep, src.gateways, params)
+
+
+def own_gateway_attribution(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Disconnected positions with whether the gateway they report through explains the dropout."""
+    src, params = _setup(spark, base_dir, params)
+    return analytics.own_gateway_attribution(src, params)
