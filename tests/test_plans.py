@@ -34,3 +34,21 @@ def test_plan_has_no_python_or_pairing_nodes(spark, name):
     assert not [node for node in FORBIDDEN if node in plan]
     # Keep-last reductions are aggregates, so no job needs a window operator.
     assert not re.search(r"^\(\d+\) Window\b", plan, re.MULTILINE)
+
+
+def scan_lines(plan: str, table: str) -> str:
+    """The formatted-plan block of the scan of ``table``."""
+    blocks = plan.split("\n\n")
+    return "\n".join(b for b in blocks if "Scan parquet" in b and f"{table}.parquet" in b)
+
+
+def test_report_scans_are_pruned_and_filtered(spark):
+    plan = physical_plan(jobs.asset_health_report(spark, data_dir("sf0.001")))
+    positions = scan_lines(plan, "positions")
+    assert "IsNull(deleted_at)" in positions and "EqualTo(visible,true)" in positions
+    assert "Not(EqualTo(skip_metrics,true))" in scan_lines(plan, "companies")
+    assert "IsNotNull(activator_id)" in scan_lines(plan, "boards")
+    gateways = scan_lines(plan, "gateways")
+    assert "ReadSchema: struct<facility_id:string,health_check_ms:bigint>" in gateways
+    summaries = scan_lines(plan, "summaries")
+    assert "ReadSchema: struct<report_id:bigint,report:string>" in summaries
