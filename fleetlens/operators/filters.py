@@ -110,11 +110,9 @@ def excluded_positions(
     """Every position the report leaves out, with the first check it fails.
 
     The chain is followed with left joins so a dangling link shows up as a
-    reason rather than a lost row.
+    reason rather than a lost row. It is assembled from the board end first,
+    so the positions, the largest input, are joined (and shuffled) once.
     """
-    b = boards_view(boards).select(
-        "board_id", F.col("asset_id").alias("b_asset_id"), "activator_id", F.lit(True).alias("b_ok")
-    )
     a = assets_view(assets).select(
         F.col("asset_id").alias("b_asset_id"), F.col("facility_id").alias("a_facility_id"),
         F.lit(True).alias("a_ok"),
@@ -126,14 +124,18 @@ def excluded_positions(
     c = companies_view(companies).select(
         F.col("company_id").alias("f_company_id"), "skip_metrics", F.lit(True).alias("c_ok")
     )
-    joined = (
-        positions_view(positions)
-        .select("position_id", "board_id", "visible", "position_deleted_at")
-        .join(b, "board_id", "left")
+    chain = (
+        boards_view(boards)
+        .select("board_id", F.col("asset_id").alias("b_asset_id"), "activator_id", F.lit(True).alias("b_ok"))
         .join(a, "b_asset_id", "left")
         .join(f, "a_facility_id", "left")
         .join(c, "f_company_id", "left")
     )
+    joined = (
+        positions_view(positions)
+        .select("position_id", "board_id", "visible", "position_deleted_at")
+        .join(chain, "board_id", "left")
+    )
     reason = (
         F.when(F.col("position_deleted_at").isNotNull(), F.lit("deleted"))
         .when(F.coalesce(F.col("visible"), F.lit(False)) == F.lit(False), F.lit("hidden"))
