@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import saved
+from fleetlens.llm.corpus import join_groups, saved
 
 
 def _point_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -16,14 +16,13 @@ def _point_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
     """
     if both_ways:
         links = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
-    moved = links.join(least, links["high"] == least["node"])
+    least = links.groupBy("high").agg(F.min("low").alias("least")).select("high", F.least("high", "least").alias("least"))
+    moved = join_groups(links, least, ["high"])
     if both_ways:
         pairs = moved.where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
     else:
         pairs = moved.where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        pairs = pairs.union(least.select(F.col("node").alias("high"), F.col("least").alias("low")))
+        pairs = pairs.union(least.select("high", F.col("least").alias("low")))
     return pairs.where("high <> low").distinct()
 
 

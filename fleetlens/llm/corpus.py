@@ -27,6 +27,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows to the one row that ``groups`` has for their keys, whatever the size of a group.
+
+    Spark splits a partition with a frequent key only if it was dealt out for the
+    join itself, but after an aggregation by the same keys it reuses that one's
+    partitions. The hash as one more key makes it deal both sides anew.
+    """
+    named = groups.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = F.xxhash64(*[rows[k] for k in keys]) == F.xxhash64(*[named[f"_{k}"] for k in keys])
+    for k in keys:
+        same = same & (rows[k] == named[f"_{k}"])
+    return rows.join(named, same).drop(*[f"_{k}" for k in keys])
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary column without copying, and the len + 1 offsets into them."""
     kind = np.int64 if pa.types.is_large_binary(column.type) else np.int32

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import saved, text_bytes, whole_text
+from fleetlens.llm.corpus import join_groups, saved, text_bytes, whole_text
 
 MIN_CHUNK = 1 << 10
 MEAN_CHUNK = 1 << 12
@@ -107,7 +107,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = rows.groupBy("recipe", "text_sha256").agg(
         F.max(F.struct("doc_id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size")
     )
-    return rows.join(groups, ["recipe", "text_sha256"]).select(
+    return join_groups(rows, groups, ["recipe", "text_sha256"]).select(
         "doc_id",
         F.col("last.doc_id").alias("keep_id"),
         "group_size",

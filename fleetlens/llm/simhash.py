@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.components import components
-from fleetlens.llm.corpus import saved, whole_text
+from fleetlens.llm.corpus import join_groups, saved, whole_text
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))
 CODED = 15  # bits of a block under the perfect Hamming code; the others are sent as they are
@@ -221,7 +221,7 @@ def near_duplicates(
     roots = components(fingerprint_links(distinct, max_bits)).withColumnsRenamed({"node": "bits"})
     grouped = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     least = grouped.groupBy("root").agg(F.min("first").alias("least"))
-    members = grouped.join(least, "root").select("bits", "least")
+    members = join_groups(grouped, least, ["root"]).select("bits", "least")
     return rows.join(members, "bits").select(
         "doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
