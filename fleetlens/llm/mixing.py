@@ -30,25 +30,36 @@ def text_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+")).cast("bigint")
 
 
-def text_kind(text: Column, signs: list[list[str]]) -> Column:
-    """The kind of a text, a small number.
+def with_kind(docs: DataFrame, text_col: str, signs: list[list[str]]) -> DataFrame:
+    """The documents with a column ``_kind``, the kind of their text as a small number.
 
     Three shares in four steps each: marks per character (junk and tables have
     many), capitals per character (shouting) and distinct words per word
     (repetition). Then the domain of which the text has the most telltale words.
     """
+    text = whole_text(text_col)
     length = F.greatest(F.length(text), F.lit(1))
-    words = F.array_distinct(F.split(F.lower(text), " "))
 
     def step(value: Column) -> Column:
         return F.least(F.floor(value), F.lit(3)).cast("int")
 
     marks = step(F.regexp_count(text, F.lit(r"[!-/:-@\[-`{-~]")) / length * 20)
     capitals = step(F.regexp_count(text, F.lit(r"\p{Lu}")) / length * 10)
-    distinct = step(F.size(words) / (F.regexp_count(text, F.lit(" ")) + 1) * 4)
-    told = F.array(*[F.size(F.array_intersect(words, _texts(s))) for s in signs])
-    domain = F.when(F.array_max(told) > 0, F.array_position(told, F.array_max(told))).otherwise(0).cast("int")
-    return domain * 64 + marks * 16 + capitals * 4 + distinct
+    words = F.split(F.lower(text), " ")
+    distinct = step(F.size("_words") / F.col("_n") * 4)
+    telling = F.array_intersect("_words", _texts(sorted({w for s in signs for w in s})))
+    told = F.array(*[F.size(F.array_intersect("_telling", _texts(s))) for s in signs])
+    most = F.array_max("_told")
+    domain = F.when(most > 0, F.array_position("_told", most)).otherwise(0).cast("int")
+    # Column by column, so that what several parts need is worked out once.
+    return (
+        docs.withColumn("_all", words)
+        .withColumns({"_n": F.size("_all"), "_words": F.array_distinct("_all")})
+        .withColumns({"_look": marks * 16 + capitals * 4 + distinct, "_telling": telling})
+        .withColumn("_told", told)
+        .withColumn("_kind", domain * 64 + F.col("_look"))
+        .drop("_all", "_n", "_words", "_look", "_telling", "_told")
+    )
 
 
 def _texts(values: list[str]) -> Column:
@@ -125,10 +136,9 @@ def fit_rates(kinds: DataFrame, labelled: DataFrame, targets: Mapping[str, float
 
 def document_kinds(docs: DataFrame, signs: list[list[str]], id_col: str, text_col: str) -> DataFrame:
     """``doc_id``, ``kind`` and ``tokens`` of each document, read once and kept."""
-    text = whole_text(text_col)
-    return saved(
-        docs.select(F.col(id_col).alias("doc_id"), text_kind(text, signs).alias("kind"), text_tokens(text).alias("tokens"))
-    )
+    rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
+    kinds = with_kind(rows, "text", signs)
+    return saved(kinds.select("doc_id", F.col("_kind").alias("kind"), text_tokens(F.col("text")).alias("tokens")))
 
 
 def _copies(rate: Column, key: Column) -> Column:
@@ -177,7 +187,5 @@ def mixed_documents(
     signs = domain_signs(docs, labelled, list(targets), id_col, text_col, fit_documents)
     rates = saved(fit_rates(document_kinds(docs, signs, id_col, text_col), labelled, targets))
     small = F.broadcast(rates.select(F.col("kind").alias("_kind"), F.col("rate").alias("_rate")))  # a row per kind
-    sorted_docs = docs.withColumn("_kind_of", text_kind(whole_text(text_col), signs))
-    used = sorted_docs.join(small, F.col("_kind_of") == F.col("_kind"))
-    copies = _copies(F.col("_rate"), F.col(id_col))
-    return used.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(docs.columns)
+    copies = F.array_repeat(F.lit(0), _copies(F.col("_rate"), F.col(id_col)))
+    return with_kind(docs, text_col, signs).join(small, "_kind").withColumn("_copy", F.explode(copies)).select(docs.columns)
