@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+PORTION_BYTES = 1 << 22
+
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus table: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
@@ -41,9 +45,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFram
     return rows.join(named, same).drop(*[f"_{k}" for k in keys])
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str = "content") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most 4 MB of text (or one longer text), which bounds what a task holds."""
+    for batch in batches:
+        ends, at = text_bytes(batch.column(column))[1], 0
+        while at < len(batch):
+            upto = max(at + 1, int(np.searchsorted(ends, ends[at] + PORTION_BYTES, "right")) - 1)
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a binary column without copying, and the len + 1 offsets into them."""
-    kind = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    """All bytes of a text or binary column without copying, and the len + 1 offsets into them."""
+    large = pa.types.is_large_binary(column.type) or pa.types.is_large_string(column.type)
+    kind = np.int64 if large else np.int32
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     values = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)

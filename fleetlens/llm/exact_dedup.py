@@ -17,20 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import join_groups, saved, text_bytes, whole_text
+from fleetlens.llm.corpus import join_groups, portions, saved, text_bytes, whole_text
 
 MIN_CHUNK = 1 << 10
 MEAN_CHUNK = 1 << 12
 MAX_CHUNK = 1 << 15
 WINDOW = 16
+BYTES_AT_ONCE = 1 << 20
 
 
 def chunk_candidates(values: np.ndarray) -> np.ndarray:
-    """Positions whose last 16 bytes hash to a cut, in ascending order.
+    """Positions whose last 16 bytes hash to a cut, in ascending order."""
+    found = [np.empty(0, np.int64)]
+    for at in range(0, len(values), BYTES_AT_ONCE):
+        begin = max(0, at - WINDOW)
+        cuts = _cuts(values[begin : at + BYTES_AT_ONCE]) + begin
+        found.append(cuts[cuts > at])
+    return np.concatenate(found)
 
-    The hash of 16 bytes is built from two hashes of 8, those from two of 4, and
-    so on, which takes four passes over the bytes.
-    """
+
+def _cuts(values: np.ndarray) -> np.ndarray:
+    """The hash of 16 bytes is built from two hashes of 8, those from two of 4, and so on: four passes over the bytes."""
     hashes = (values.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
     span, factor = 1, 0x85EBCA6B
     while span < WINDOW:
@@ -55,7 +62,7 @@ def chunk_ends(start: int, end: int, candidates: np.ndarray) -> list[int]:
 
 
 def _recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         values, offsets = text_bytes(batch.column("content"))
         candidates = chunk_candidates(values) if np.diff(offsets).max(initial=0) > MIN_CHUNK else np.empty(0, np.int64)
         raw = memoryview(values)

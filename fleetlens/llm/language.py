@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import text_bytes, whole_text
+from fleetlens.llm.corpus import portions, text_bytes, whole_text
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
@@ -92,7 +92,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct buckets of each text with their shares: at most one entry per bucket, however long the text."""
-    for batch in batches:
+    for batch in portions(batches):
         values, offsets = text_bytes(batch.column("content"))
         buckets, shares = [], []
         for start, end in zip(offsets[:-1], offsets[1:]):
@@ -194,7 +194,7 @@ def identify_language(
     predict = _predictor(docs, model)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *predict(batch.column("content"), batch.column("has_letter"))], names=schema.names
             )
@@ -205,16 +205,12 @@ def identify_language(
 def with_known_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
     """The documents whose language is not rejected, columns unchanged; nothing moves between machines."""
     predict = _predictor(docs, model)
-    content, has_letter = _inputs(text_col)
-    names = docs.columns
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *own, content, has_letter = batch.columns
-            rejected = predict(content, has_letter)[-1]
-            yield pa.RecordBatch.from_arrays(own, names=names).filter(pc.invert(rejected))
+    @F.arrow_udf("boolean")
+    def accepted(content: pa.Array, has_letter: pa.Array) -> pa.Array:
+        return pc.invert(predict(content, has_letter)[-1])
 
-    return docs.select("*", content.alias("_content"), has_letter.alias("_has_letter")).mapInArrow(rows, docs.schema)
+    return docs.where(accepted(*_inputs(text_col)))
 
 
 def _inputs(text_col: str) -> tuple[Column, Column]:

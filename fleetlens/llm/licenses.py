@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import whole_text
+from fleetlens.llm.corpus import portions, whole_text
 
 #: Phrases whose words must stand next to each other, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -114,7 +114,7 @@ def documents_with_words(docs: DataFrame, wanted: set[bytes], text_col: str = "t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counter()
-        for batch in batches:
+        for batch in portions(batches):
             for text in batch.column("content"):
                 total.update(wanted.intersection(text_words(text.as_py())))
         yield pa.RecordBatch.from_arrays(
@@ -157,7 +157,7 @@ def scan_licenses(
     notice_type = pa.list_(pa.struct([("label", pa.string()), ("containment", pa.float64())]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sizes, places, found = [], [], []
             for text in batch.column("content"):
                 words = text_words(text.as_py())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from fleetlens.llm.corpus import whole_text
+from fleetlens.llm.corpus import portions, whole_text
 
 SPACE = "▁"
 MARK = SPACE.encode()
@@ -167,7 +167,7 @@ def _mapped(docs: DataFrame, model_path: str, id_col: str, text_col: str, column
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
-        for batch in batches:
+        for batch in portions(batches):
             made = zip(*(row(codec, t.as_py()) for t in batch.column("content")))
             arrays = [pa.array(x) for x in made] or [pa.array([]) for _ in columns]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names=schema.names)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import whole_text
+from fleetlens.llm.corpus import portions, whole_text
 
 
 class Finding(NamedTuple):
@@ -144,7 +144,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [[f._asdict() for f in find_in_text(t.as_py())] for t in batch.column("content")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, arrow)], names=schema.names)
 

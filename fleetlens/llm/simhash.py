@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.components import components
-from fleetlens.llm.corpus import join_groups, saved, whole_text
+from fleetlens.llm.corpus import join_groups, portions, saved, whole_text
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))
 CODED = 15  # bits of a block under the perfect Hamming code; the others are sent as they are
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     )
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             bits = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("content")], np.uint64)
             columns = [batch.column("doc_id"), batch.column("text_sha256"), pa.array(bits.view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)

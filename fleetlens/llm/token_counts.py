@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from fleetlens.llm.corpus import whole_text
+from fleetlens.llm.corpus import portions, whole_text
 from fleetlens.llm.pieces import SPACE, PieceCodec
 
 #: A word with the spaces before it. A line break stands alone, as no piece has one.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: What an unknown character scores below the lowest piece.
 UNKNOWN_PENALTY = 10.0
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 
 
 def piece_scores(model: bytes) -> dict[str, float]:
@@ -109,7 +109,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(name)
-        for batch in batches:
+        for batch in portions(batches):
             counts = counter.count(batch.column("content").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], names=schema.names)
 
