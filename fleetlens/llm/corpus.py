@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PORTION_BYTES = 1 << 22
+PORTION_BYTES = 1 << 20
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFram
 
 
 def portions(batches: Iterator[pa.RecordBatch], column: str = "content") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most 4 MB of text (or one longer text), which bounds what a task holds."""
+    """The same rows in batches of at most 1 MB of text (or one longer text), which bounds what a task holds."""
     for batch in batches:
         ends, at = text_bytes(batch.column(column))[1], 0
         while at < len(batch):

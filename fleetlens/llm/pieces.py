@@ -23,6 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 from sentencepiece import sentencepiece_model_pb2
 
 from fleetlens.llm.corpus import portions, whole_text
@@ -165,11 +166,13 @@ def _mapped(docs: DataFrame, model_path: str, id_col: str, text_col: str, column
     name = os.path.basename(model_path)
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), *columns])
 
+    kinds = [to_arrow_type(c.dataType) for c in columns]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for batch in portions(batches):
             made = zip(*(row(codec, t.as_py()) for t in batch.column("content")))
-            arrays = [pa.array(x) for x in made] or [pa.array([]) for _ in columns]
+            arrays = [pa.array(x, kind) for x, kind in zip(made, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names=schema.names)
 
     return docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("content")).mapInArrow(rows, schema)
@@ -182,8 +185,14 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     text's UTF-8; ``starts`` has one entry more than ``ids``. NULL and empty texts
     have no ids.
     """
-    columns = [T.StructField("ids", T.ArrayType(T.LongType())), T.StructField("starts", T.ArrayType(T.LongType()))]
-    return _mapped(docs, model_path, id_col, text_col, columns, lambda codec, text: codec.encode(text))
+
+    def encode(codec: PieceCodec, text: str) -> tuple[np.ndarray, np.ndarray]:
+        ids, starts = codec.encode(text)
+        return np.asarray(ids, np.int32), starts.astype(np.int32)
+
+    whole_numbers = T.ArrayType(T.IntegerType())
+    columns = [T.StructField("ids", whole_numbers), T.StructField("starts", whole_numbers)]
+    return _mapped(docs, model_path, id_col, text_col, columns, encode)
 
 
 def encoding_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
