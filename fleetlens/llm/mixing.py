@@ -57,7 +57,7 @@ def with_kind(docs: DataFrame, text_col: str, signs: list[list[str]]) -> DataFra
         .withColumns({"_n": F.size("_all"), "_words": F.array_distinct("_all")})
         .withColumns({"_look": marks * 16 + capitals * 4 + distinct, "_telling": telling})
         .withColumn("_told", told)
-        .withColumn("_kind", domain * 64 + F.col("_look"))
+        .withColumn("_kind", F.coalesce(domain * 64 + F.col("_look"), F.lit(0)))
         .drop("_all", "_n", "_words", "_look", "_telling", "_told")
     )
 
