@@ -7,18 +7,22 @@ On a cluster, ship the package and submit this file:
 ``spark-submit --py-files fleetlens.zip fleetlens/__main__.py asset_health_report ...``. The report is published
 as one ``snapshot=<clock>`` partition per clock, replaced when rerun; other
 jobs replace the whole output folder. Without ``--output`` the job's row
-count is printed instead.
+count is printed instead. The clock is the current time unless ``--as-of`` sets
+another. ``--table positions=fleet.positions`` reads a source from the session's
+catalog, which may itself point to a database.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from fleetlens.config import ReportParams
-from fleetlens.plans import jobs, sinks
+from fleetlens.plans import jobs, maintenance, sinks
 from fleetlens.session import build_session
+from fleetlens.sources.relational import FleetSources, TableSource
 from fleetlens.streaming import gateway_outages, summary_upsert
 
 SPECIAL = {
@@ -32,7 +36,7 @@ SPECIAL = {
 def available_jobs() -> dict:
     found = {
         name: fn
-        for name, fn in vars(jobs).items()
+        for name, fn in {**vars(jobs), **vars(maintenance)}.items()
         if callable(fn) and not name.startswith("_") and inspect.isfunction(fn)
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
     }
@@ -46,19 +50,31 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", required=True, help="folder holding the source datasets")
     parser.add_argument("--output", help="folder to publish the result to (replaced)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
-    parser.add_argument("--as-of", help="report clock, ISO 8601 (UTC if no offset)")
+    parser.add_argument("--as-of", help="report clock, ISO 8601 (UTC if no offset); default: now")
+    parser.add_argument("--table", action="append", default=[], metavar="SOURCE=TABLE", help="read a source from a catalog table")
+    parser.add_argument("--display-headers", action="store_true", help="publish the report under the dashboard's headers")
     parser.add_argument("--master", help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    as_of = args.as_of or dt.datetime.now(dt.timezone.utc).isoformat()
+    tables = dict(pair.split("=", 1) for pair in args.table)
+    source = args.source
+    if tables:
+        source = FleetSources(spark, source, overrides={name: TableSource(table) for name, table in tables.items()})
     if args.job == "asset_health_report" and args.output:
-        sinks.publish_report(spark, args.source, args.output, as_of=args.as_of, fmt=args.format)
+        sinks.publish_report(
+            spark, source, args.output, as_of=as_of, fmt=args.format, display_headers=args.display_headers
+        )
+        return 0
+    if args.job == "health_snapshot_upsert":
+        print(sinks.health_snapshot_upsert(spark, source, args.output, snapshots=[as_of]).count())
         return 0
     fn = registry[args.job]
     kwargs = {}
-    if args.as_of and "params" in inspect.signature(fn).parameters:
-        kwargs["params"] = ReportParams().with_as_of(args.as_of)
-    df = fn(spark, args.source, **kwargs)
+    if "params" in inspect.signature(fn).parameters:
+        kwargs["params"] = ReportParams().with_as_of(as_of)
+    df = fn(spark, source, **kwargs)
     if args.output:
         sinks.publish(df, args.output, args.format)
     else:

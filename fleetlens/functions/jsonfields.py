@@ -1,9 +1,11 @@
 """Reading the JSON text columns: summary reports and position details.
 
-Each JSON column is parsed once with ``from_json`` under a strict reader (no
-NaN literals, no single quotes, no raw control characters) and a corrupt-record
-column; a text that is not one valid JSON object yields NULL in every field,
-never a partial result.
+``from_json`` stops after the first value of a text and ignores what follows. So
+each text is read as the first element of a list that a marker object ends: only
+if the list has exactly those two elements was the text one whole JSON object.
+Any other text yields NULL in every field, never a partial result. The reader is
+strict (no NaN literals, single quotes or raw control characters), and each text
+is parsed once.
 """
 
 from __future__ import annotations
@@ -12,11 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "__unparsed_json_text"
+END = "__end_of_text"
 
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "allowUnquotedControlChars": "false",
@@ -47,31 +48,22 @@ REPORT_FIELDS: tuple[tuple[str, str], ...] = (
 )
 REPORT_COLUMNS = tuple(name for _, name in REPORT_FIELDS)
 
-_REPORT_SCHEMA = T.StructType(
-    [T.StructField(key, T.StringType(), True) for key, _ in REPORT_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType(), True)]
-)
-
-_DETAILS_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "measures",
-            T.ArrayType(T.StructType([T.StructField("label", T.StringType(), True)])),
-            True,
-        ),
-        T.StructField(CORRUPT, T.StringType(), True),
-    ]
-)
+_REPORT_FIELDS = [T.StructField(key, T.StringType()) for key, _ in REPORT_FIELDS]
+_KEY_FIELDS = [T.StructField("id", T.VariantType()), T.StructField("type", T.StringType())]
 
 
-def _valid(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+def _whole_object(text: Column, fields: list[T.StructField]) -> Column:
+    """The text as a struct of ``fields`` if it is one JSON object and nothing else, or NULL."""
+    schema = T.ArrayType(T.StructType([*fields, T.StructField(END, T.StringType())]))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]'))
+    parsed = F.from_json(listed, schema, STRICT_JSON)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)).getField(END) == "1")
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
 def report_struct(report: Column) -> Column:
-    """Parse a summary report into a struct of sixteen text fields (NULL if invalid)."""
-    parsed = F.from_json(report, _REPORT_SCHEMA, STRICT_JSON)
-    return F.when(_valid(parsed), parsed.dropFields(CORRUPT))
+    """Parse a summary report into a struct with sixteen text fields (NULL if invalid)."""
+    return _whole_object(report, _REPORT_FIELDS)
 
 
 def report_field_columns(parsed: Column) -> list[Column]:
@@ -79,15 +71,6 @@ def report_field_columns(parsed: Column) -> list[Column]:
     return [parsed.getField(key).alias(name) for key, name in REPORT_FIELDS]
 
 
-_ID_TYPE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.VariantType(), True),
-        T.StructField("type", T.StringType(), True),
-        T.StructField(CORRUPT, T.StringType(), True),
-    ]
-)
-
-
 def typed_report_key(report: Column, report_type: str) -> Column:
     """The report's ``id`` text when the report is a valid JSON object of the
     given ``type`` (exactly) whose ``id`` is a JSON string; NULL otherwise.
@@ -95,18 +78,17 @@ def typed_report_key(report: Column, report_type: str) -> Column:
     ``id`` is parsed as a variant in the same single parse, so a string id and
     a numeric one, which read alike as text, are told apart.
     """
-    parsed = F.from_json(report, _ID_TYPE_SCHEMA, STRICT_JSON)
+    parsed = _whole_object(report, _KEY_FIELDS)
     ident = parsed.getField("id")
-    qualifies = (
-        _valid(parsed)
-        & (parsed.getField("type") == F.lit(report_type))
-        & (F.schema_of_variant(ident) == F.lit("STRING"))
-    )
+    qualifies = (parsed.getField("type") == F.lit(report_type)) & (F.schema_of_variant(ident) == F.lit("STRING"))
     return F.when(qualifies, F.variant_get(ident, "$", "string"))
 
 
 def measure_label(details: Column) -> Column:
-    """Label of the first measure; NULL when any step is missing or the text is invalid."""
-    parsed = F.from_json(details, _DETAILS_SCHEMA, STRICT_JSON)
-    first = F.get(parsed.getField("measures"), 0)
-    return F.when(_valid(parsed), first.getField("label"))
+    """Label of the first measure; NULL when any step is missing or the text is invalid.
+
+    Measures are first read as texts, so that later ones may be anything.
+    """
+    parsed = _whole_object(details, [T.StructField("measures", T.ArrayType(T.StringType()))])
+    first = F.get(parsed.getField("measures"), F.lit(0))
+    return _whole_object(first, [T.StructField("label", T.StringType())]).getField("label")

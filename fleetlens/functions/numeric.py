@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. No spaces, no thousands or comma separators.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# (Patterns end in \z: $ would also match before a final line break.)
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Whole numbers written without an exponent; zeros may follow the point.
+PLAIN_WHOLE_PATTERN = r"^([+-]?[0-9]+)(?:\.0*)?\z"
 # An integer with optional sign, surrounding ASCII white space allowed.
-INTEGER_PATTERN = r"^[ \t\n\r\f\x0B]*([+-]?)0*(\d+)[ \t\n\r\f\x0B]*$"
+INTEGER_PATTERN = r"^[ \t\n\r\f\x0B]*([+-]?)0*([0-9]+)[ \t\n\r\f\x0B]*\z"
 # Epoch milliseconds: an optional minus sign and digits only.
-EPOCH_MS_PATTERN = r"^-?\d+$"
+EPOCH_MS_PATTERN = r"^-?[0-9]+\z"
+ASCII_SPACE = " \t\n\x0b\f\r"
 
 
 def lenient_double(text: Column) -> Column:
-    """Decimal text to double; malformed text, NaN and infinities give NULL."""
+    """Decimal text to double, ASCII white space around it allowed; other text, NaN and infinities give NULL."""
+    text = F.btrim(text, F.lit(ASCII_SPACE))
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def whole_number(text: Column) -> Column:
     """Decimal text whose value is whole ('17', '17.0', '1.7e1') to bigint, else NULL."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(38,18)"))
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    plain = F.when(text.rlike(PLAIN_WHOLE_PATTERN), F.regexp_extract(text, PLAIN_WHOLE_PATTERN, 1).try_cast("bigint"))
+    # With an exponent the decimal may be rounded to a whole number; the double tells.
+    value = F.when(text.rlike(DECIMAL_PATTERN) & text.rlike("[eE]"), text.try_cast("decimal(38,18)"))
+    exact = (value == F.floor(value)) & (value.cast("double") == text.try_cast("double"))
+    return F.coalesce(plain, F.when(exact, value.try_cast("bigint")))
 
 
 def lenient_integer(text: Column) -> Column:

@@ -20,11 +20,10 @@ def outage_minute_counts(outages: DataFrame) -> DataFrame:
 def outage_times_by_facility(minute_counts: DataFrame) -> DataFrame:
     """(facility_id, outage_times): minutes as 'yyyy-MM-dd HH:mm', ascending,
     joined by ', ', each repeated once per offline item on that minute."""
-    pairs = F.array_sort(F.collect_list(F.struct("heartbeat_at", "items")))
-    listed = F.flatten(
-        F.transform(pairs, lambda p: F.array_repeat(timefns.minute_text(p["heartbeat_at"]), p["items"].cast("int")))
-    )
-    return minute_counts.groupBy("facility_id").agg(F.array_join(listed, ", ").alias("outage_times"))
+    minute = timefns.minute_text(F.col("heartbeat_at"))
+    again = F.repeat(F.concat(F.lit(", "), minute), (F.col("items") - 1).cast("int"))
+    pairs = F.array_sort(F.collect_list(F.struct("heartbeat_at", F.concat(minute, again).alias("text"))))
+    return minute_counts.groupBy("facility_id").agg(F.array_join(pairs["text"], ", ").alias("outage_times"))
 
 
 def distinct_outage_minutes(minute_counts: DataFrame) -> DataFrame:
@@ -34,11 +33,6 @@ def distinct_outage_minutes(minute_counts: DataFrame) -> DataFrame:
     )
 
 
-def explode_outage_times(df: DataFrame, col: str = "outage_times") -> DataFrame:
-    """One row per element of a ', '-joined list; repeats stay repeated."""
-    return df.select("facility_id", F.explode(F.split(F.col(col), ", ")).alias("outage_time"))
-
-
 def distinct_occurrences(occurrence_rows: DataFrame, offset_hours: float) -> DataFrame:
     """Distinct (asset_id, created_local, diagnostic), created_local being the local
     creation time to the second; NULLs compare equal for distinctness."""

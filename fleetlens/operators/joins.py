@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import config
 from fleetlens.functions import jsonfields, timefns
-from fleetlens.sources.relational import spread_small_scan
+from fleetlens.session import staged
 
 
 def lookup(lookups: DataFrame, kind: str, id_col: str, name_col: str | None) -> DataFrame:
@@ -79,7 +79,7 @@ def daily_reports(summaries: DataFrame, report_type: str = config.DAILY_REPORT_T
     One JSON parse per row; the sixteen fields come out as text. The report's
     ``id`` text is the join key (``activator_id``).
     """
-    parsed = spread_small_scan(summaries).select(
+    parsed = summaries.select(
         "report_id", "created_at", jsonfields.report_struct(F.col("report")).alias("r")
     )
     fields = [F.col("r").getField(key).alias(name) for key, name in jsonfields.REPORT_FIELDS[2:]]
@@ -98,8 +98,10 @@ def daily_report_join(left: DataFrame, daily: DataFrame, boards: DataFrame) -> D
     execution split a skewed partition on either side (one activator may send
     a large share of all reports), which a left join cannot do for its right
     side; and the wide left side is planned once. The activator sets are
-    aggregated before they shuffle.
+    aggregated before they shuffle. The daily reports are parsed once and staged,
+    as both branches read them.
     """
+    daily = staged(daily)
     reporting = daily.select("activator_id").distinct()
     silent = (
         boards.select("activator_id")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetlens import config
 from fleetlens.config import ReportParams
-from fleetlens.functions import jsonfields, numeric, timefns
+from fleetlens.functions import jsonfields, numeric, text, timefns
 from fleetlens.operators import filters, joins
 from fleetlens.plans import gateways as gw
 from fleetlens.plans import report as report_plan
-from fleetlens.sources.relational import FleetSources, spread_small_scan
+from fleetlens.sources.relational import FleetSources
 
 _NO = config.CONNECTED_NO
 _YES = config.CONNECTED_YES
@@ -161,7 +161,7 @@ def daily_report_fanout(summaries: DataFrame) -> DataFrame:
     """
     key = jsonfields.typed_report_key(F.col("report"), config.DAILY_REPORT_TYPE)
     daily = (
-        spread_small_scan(summaries)
+        summaries
         .select(key.alias("activator_id"), F.sha2(F.col("report"), 256).alias("body_digest"), "created_at")
         .where(F.col("activator_id").isNotNull())
     )
@@ -193,7 +193,7 @@ def coercion_audit(summaries: DataFrame, params: ReportParams) -> DataFrame:
     One pass over the reports computes all twelve counts; ``stack`` then turns
     the single result row into one row per field.
     """
-    fields = spread_small_scan(summaries).select(jsonfields.report_struct(F.col("report")).alias("r"))
+    fields = summaries.select(jsonfields.report_struct(F.col("report")).alias("r"))
     aggs = []
     for key, _, kind in COERCED_FIELDS:
         raw = F.col("r").getField(key)
@@ -210,10 +210,11 @@ def coercion_audit(summaries: DataFrame, params: ReportParams) -> DataFrame:
     return totals.selectExpr(f"stack({len(COERCED_FIELDS)}, {args}) as (field, present, malformed)")
 
 
-def reporting_activators_approx(src: FleetSources, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct activators per company that sent a daily report.
+def reporting_activators_approx(src: FleetSources) -> DataFrame:
+    """Distinct activators per company that sent a daily report.
 
-    HyperLogLog++ sketches merge map-side; the relative error is about ``rsd``.
+    One sketch per company, which starts small and grows with its activators up to
+    a few kilobytes; the relative error is about 0.6%.
     """
     active = filters.active_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
     reporting = joins.daily_reports(src.summaries).select("activator_id").distinct()
@@ -221,7 +222,7 @@ def reporting_activators_approx(src: FleetSources, rsd: float = 0.005) -> DataFr
         active.select("company_id", "activator_id")
         .join(reporting, "activator_id", "left_semi")
         .groupBy("company_id")
-        .agg(F.approx_count_distinct("activator_id", rsd).alias("daily_activators"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("activator_id", 14)).alias("daily_activators"))
     )
 
 
@@ -265,7 +266,7 @@ def dropouts_by_reporting_gateway(report: DataFrame, gateways: DataFrame, params
     )
     per_gateway = (
         report.where(F.col("gateway_id").isNotNull())
-        .groupBy("gateway_id")
+        .groupBy(text.strip_unprintable(F.col("gateway_id")).alias("gateway_id"))
         .agg(
             F.count(F.lit(1)).alias("positions"),
             _count_if(F.col("connected") == _NO).alias("disconnected"),
@@ -292,7 +293,9 @@ def own_gateway_attribution(src: FleetSources, params: ReportParams) -> DataFram
         .select("gateway_id", "heartbeat_at")
     )
     matched = joins.gateway_outage_match(
-        positions.select("position_id", "facility_id", "gateway_id", "last_signal_at"),
+        positions.select(
+            "position_id", "facility_id", text.strip_unprintable(F.col("gateway_id")).alias("gateway_id"), "last_signal_at"
+        ),
         offline,
         params.tolerance_hours,
         key="gateway_id",

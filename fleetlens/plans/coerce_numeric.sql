@@ -8,8 +8,8 @@ WITH f AS (
     FROM summaries
 )
 SELECT report_id,
-    CASE WHEN regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(v AS DOUBLE) END AS initial_voltage,
-    CASE WHEN regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(t AS DOUBLE) END AS temperature,
-    CASE WHEN regexp_full_match(c, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(c AS DOUBLE) END AS consumption,
-    CASE WHEN regexp_full_match(r, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(r AS DOUBLE) END AS rssi
+    CASE WHEN regexp_full_match(v, '[\s\x0B]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\x0B]*') THEN TRY_CAST(v AS DOUBLE) END AS initial_voltage,
+    CASE WHEN regexp_full_match(t, '[\s\x0B]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\x0B]*') THEN TRY_CAST(t AS DOUBLE) END AS temperature,
+    CASE WHEN regexp_full_match(c, '[\s\x0B]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\x0B]*') THEN TRY_CAST(c AS DOUBLE) END AS consumption,
+    CASE WHEN regexp_full_match(r, '[\s\x0B]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\x0B]*') THEN TRY_CAST(r AS DOUBLE) END AS rssi
 FROM f

@@ -24,7 +24,7 @@ def gateway_items(gateways: DataFrame, params: ReportParams) -> DataFrame:
         F.col("gateway_id").alias("raw_gateway_id"),
         text.strip_unprintable(F.col("gateway_id")).alias("gateway_id"),
         F.col("facility_id").alias("facility_text"),
-        numeric.whole_number(F.col("facility_id")).alias("facility_id"),
+        numeric.whole_number(text.strip_unprintable(F.col("facility_id"))).alias("facility_id"),
         "health_check_ms",
         heartbeat.alias("heartbeat_at"),
     ).withColumn(

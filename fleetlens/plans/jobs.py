@@ -1,8 +1,8 @@
 """Job entry points: each takes a session and the folder holding the sources.
 
 Every job reads its sources with declared schemas from ``base_dir`` (one
-``<name>.parquet`` dataset per source) and returns a lazy DataFrame; nothing is
-collected. Report parameters default to the standard report (clock
+``<name>.parquet`` dataset per source; a ``FleetSources`` in its place reads them
+from elsewhere) and returns a DataFrame; nothing is collected. Report parameters default to the standard report (clock
 2024-01-31 00:00 UTC, local offset -3 h) and can be overridden per call.
 """
 
@@ -18,11 +18,11 @@ from fleetlens.operators import aggregates, filters, joins, problems, projection
 from fleetlens.plans import analytics, gateways, inventory, occurrences, report
 from fleetlens.sources import documents
 from fleetlens.sources import relational as rel
-from fleetlens.sources.relational import FleetSources
+from fleetlens.sources.relational import FleetSources, fleet_sources
 
 
 def _setup(spark: SparkSession, base_dir: str, params: ReportParams | None):
-    return FleetSources(spark, base_dir), params or ReportParams()
+    return fleet_sources(spark, base_dir), params or ReportParams()
 
 
 # ---------------------------------------------------------------- reports
@@ -88,22 +88,22 @@ def gateway_attributed_dropouts(spark: SparkSession, base_dir: str, params: Repo
 
 def relational_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read from each of the eleven relational sources."""
-    return rel.relational_scan(FleetSources(spark, base_dir))
+    return rel.relational_scan(fleet_sources(spark, base_dir))
 
 
 def gateway_document_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every gateway item of the export with all attributes."""
-    return FleetSources(spark, base_dir).gateways
+    return fleet_sources(spark, base_dir).gateways
 
 
 def flatten_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gateway items with nested attributes as parent_child columns."""
-    return documents.flatten_records(FleetSources(spark, base_dir).gateways)
+    return documents.flatten_records(fleet_sources(spark, base_dir).gateways)
 
 
 def strip_unprintable(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gateway id and facility text without unprintable characters."""
-    g = FleetSources(spark, base_dir).gateways
+    g = fleet_sources(spark, base_dir).gateways
     return g.select(
         text.strip_unprintable(F.col("gateway_id")).alias("gateway_id"),
         text.strip_unprintable(F.col("facility_id")).alias("facility_id"),
@@ -116,13 +116,13 @@ def strip_unprintable(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def active_position_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids of the positions the report covers."""
-    src = FleetSources(spark, base_dir)
+    src = fleet_sources(spark, base_dir)
     return filters.active_position_filter(src.positions, src.boards, src.assets, src.facilities, src.companies)
 
 
 def excluded_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions the report leaves out, with the first failing check."""
-    src = FleetSources(spark, base_dir)
+    src = fleet_sources(spark, base_dir)
     return filters.excluded_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
 
 
@@ -146,7 +146,7 @@ def offline_gateway_filter(spark: SparkSession, base_dir: str, params: ReportPar
 
 def hierarchy_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names along the ownership chain and code-table names of each active position."""
-    src = FleetSources(spark, base_dir)
+    src = fleet_sources(spark, base_dir)
     active = filters.active_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
     df = joins.hierarchy_join(active, src.lookups, src.representatives)
     return df.select(
@@ -172,7 +172,7 @@ def hierarchy_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_report_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each active position paired with every daily report of its activator."""
-    src = FleetSources(spark, base_dir)
+    src = fleet_sources(spark, base_dir)
     active = filters.active_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
     daily = joins.daily_reports(src.summaries).select("activator_id", "report_id")
     return joins.daily_report_join(active.select("position_id", "activator_id"), daily, src.boards).select(
@@ -182,7 +182,7 @@ def daily_report_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def installer_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """The installing user, their profile and representative, per active position."""
-    src = FleetSources(spark, base_dir)
+    src = fleet_sources(spark, base_dir)
     active = filters.active_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
     return joins.installer_join(active, src.users, src.representatives).select(
         "position_id", "installer", "installer_profile", "installer_representative"
@@ -191,7 +191,7 @@ def installer_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def occurrence_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences on live assets with live diagnoses and asset type names."""
-    return occurrences.occurrence_rows(FleetSources(spark, base_dir))
+    return occurrences.occurrence_rows(fleet_sources(spark, base_dir))
 
 
 def _enriched_inventory(src: FleetSources, params: ReportParams) -> DataFrame:
@@ -260,7 +260,8 @@ def gateway_outage_attribution(spark: SparkSession, base_dir: str, params: Repor
 def explode_outage_times(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
     """One row per listed outage time of each facility."""
     src, params = _setup(spark, base_dir, params)
-    return aggregates.explode_outage_times(gateways.gateway_outage_report(src.gateways, params))
+    outages = gateways.outage_heartbeats(src.gateways, params)
+    return outages.select("facility_id", timefns.minute_text(F.col("heartbeat_at")).alias("outage_time"))
 
 
 def distinct_occurrences(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
@@ -274,7 +275,7 @@ def distinct_occurrences(spark: SparkSession, base_dir: str, params: ReportParam
 
 def _summary_fields(summaries: DataFrame) -> DataFrame:
     """Every summary row with its sixteen report fields as text."""
-    parsed = rel.spread_small_scan(summaries).select(
+    parsed = summaries.select(
         "report_id", jsonfields.report_struct(F.col("report")).alias("r")
     )
     return parsed.select("report_id", *jsonfields.report_field_columns(F.col("r")))
@@ -282,12 +283,12 @@ def _summary_fields(summaries: DataFrame) -> DataFrame:
 
 def report_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sixteen fields of each summary report, as text."""
-    return _summary_fields(FleetSources(spark, base_dir).summaries)
+    return _summary_fields(fleet_sources(spark, base_dir).summaries)
 
 
 def firmware_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Firmware text of each summary, with letter-less values as 'Indefinido'."""
-    f = _summary_fields(FleetSources(spark, base_dir).summaries)
+    f = _summary_fields(fleet_sources(spark, base_dir).summaries)
     return f.select(
         "report_id",
         F.col("firmware").alias("firmware_raw"),
@@ -305,7 +306,7 @@ def battery_forecast(spark: SparkSession, base_dir: str, params: ReportParams |
 
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric summary fields read leniently."""
-    f = _summary_fields(FleetSources(spark, base_dir).summaries)
+    f = _summary_fields(fleet_sources(spark, base_dir).summaries)
     return f.select(
         "report_id",
         numeric.lenient_double(F.col("initial_battery_voltage")).alias("initial_voltage"),
@@ -317,14 +318,14 @@ def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rssi_rescale(spark: SparkSession, base_dir: str) -> DataFrame:
     """RSSI of each summary, short readings scaled by ten, missing as zero."""
-    f = _summary_fields(FleetSources(spark, base_dir).summaries)
+    f = _summary_fields(fleet_sources(spark, base_dir).summaries)
     value = numeric.lenient_double(F.col("last_collect_rssi"))
     return f.select("report_id", numeric.rssi_rescale(value).alias("rssi"))
 
 
 def round_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Voltages, temperature and consumption rounded for display, halves to even."""
-    f = _summary_fields(FleetSources(spark, base_dir).summaries)
+    f = _summary_fields(fleet_sources(spark, base_dir).summaries)
     return f.select(
         "report_id",
         numeric.round_half_even(numeric.lenient_double(F.col("initial_battery_voltage")), 2).alias("initial_voltage"),
@@ -335,7 +336,7 @@ def round_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def spectral_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spectral window of each summary, halved as an integer."""
-    f = _summary_fields(FleetSources(spark, base_dir).summaries)
+    f = _summary_fields(fleet_sources(spark, base_dir).summaries)
     value = numeric.half_of(numeric.lenient_integer(F.col("spectral_window")))
     return f.select("report_id", value.alias("spectral_window"))
 
@@ -348,7 +349,7 @@ def coercion_audit(spark: SparkSession, base_dir: str, params: ReportParams | No
 
 def daily_report_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activators with two or more daily reports."""
-    return analytics.daily_report_fanout(FleetSources(spark, base_dir).summaries)
+    return analytics.daily_report_fanout(fleet_sources(spark, base_dir).summaries)
 
 
 # ---------------------------------------------------------------- position fields
@@ -356,7 +357,7 @@ def daily_report_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def measure_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label of each position's first measure."""
-    p = rel.spread_small_scan(FleetSources(spark, base_dir).positions)
+    p = fleet_sources(spark, base_dir).positions
     return p.select(F.col("id").alias("position_id"), jsonfields.measure_label(F.col("details")).alias("label"))
 
 
@@ -463,13 +464,13 @@ def offline_gateways_by_company(spark: SparkSession, base_dir: str, params: Repo
 
 def portfolio_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Portfolio label of each company."""
-    c = FleetSources(spark, base_dir).companies
+    c = fleet_sources(spark, base_dir).companies
     return c.select(F.col("id").alias("company_id"), text.portfolio_extract(F.col("complement")).alias("portfolio"))
 
 
 def portfolio_note_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned note of each company."""
-    c = FleetSources(spark, base_dir).companies
+    c = fleet_sources(spark, base_dir).companies
     return c.select(
         F.col("id").alias("company_id"), text.portfolio_note_clean(F.col("complement")).alias("company_note")
     )
@@ -477,7 +478,7 @@ def portfolio_note_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def qr_code(spark: SparkSession, base_dir: str) -> DataFrame:
     """Short QR code of each board."""
-    b = FleetSources(spark, base_dir).boards
+    b = fleet_sources(spark, base_dir).boards
     return b.select(F.col("id").alias("board_id"), text.qr_code(F.col("activator_id")).alias("qr_code"))
 
 
@@ -500,7 +501,7 @@ def format_timestamps(spark: SparkSession, base_dir: str, params: ReportParams |
 
 
 def position_condition_rules() -> list[problems.Rule]:
-    """Problem rules on a position's own stored values, in push order."""
+    """Example problem rules on a position's own stored values, in push order."""
     return [
         (F.col("last_acquisition_at").isNull(), "Sem sinal"),
         (F.col("battery_voltage") < 3.0, "Bateria baixa"),
@@ -512,7 +513,7 @@ def position_condition_rules() -> list[problems.Rule]:
 
 def problem_stack(spark: SparkSession, base_dir: str) -> DataFrame:
     """Problem stack of every position under the position-condition rules."""
-    p = FleetSources(spark, base_dir).positions
+    p = fleet_sources(spark, base_dir).positions
     stacked = problems.problem_stack(p, position_condition_rules())
     return stacked.select(F.col("id").alias("position_id"), *problems.unpack())
 
@@ -581,14 +582,14 @@ def facility_outage_overview(spark: SparkSession, base_dir: str, params: ReportP
 
 def reporting_activators_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct activators per company that sent a daily report."""
-    return analytics.reporting_activators_approx(FleetSources(spark, base_dir))
+    return analytics.reporting_activators_approx(fleet_sources(spark, base_dir))
 
 
 # ---------------------------------------------------------------- problem and action rules
 
 
 def report_problem_rules() -> tuple[list[problems.Rule], list[problems.Rule]]:
-    """Problem rules of the report, before and after gateway attribution.
+    """Example problem rules over the report, before and after gateway attribution.
 
     Before: a disconnected sensor is 'Desconectado' (gateway attribution then
     overwrites it when an outage explains the dropout); a battery below 3.0 V

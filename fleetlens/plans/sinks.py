@@ -1,7 +1,7 @@
 """Publishing the report for BI tools and keeping a history of snapshots.
 
 Outputs go to a folder the caller names, or by default under the cluster's
-shared folder (``spark.checkpoint.dir``, else the warehouse folder), in a
+shared folder (``spark.checkpoint.dir``), in a
 sub-folder keyed by the source folder so two datasets never share outputs.
 """
 
@@ -18,11 +18,11 @@ from fleetlens.functions import timefns
 from fleetlens.operators import projections
 from fleetlens.plans import report
 from fleetlens.session import shared_dir
-from fleetlens.sources.relational import FleetSources
+from fleetlens.sources.relational import FleetSources, fleet_sources
 
 
-def dataset_key(base_dir: str) -> str:
-    return hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:12]
+def dataset_key(base: str | FleetSources) -> str:
+    return hashlib.sha1(getattr(base, "base_dir", base).encode("utf-8")).hexdigest()[:12]
 
 
 def publish(df: DataFrame, output_dir: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
@@ -41,7 +41,19 @@ def publish(df: DataFrame, output_dir: str, fmt: str = "parquet", partition_by:
 
 def snapshot_key(as_of) -> str:
     """Partition value naming one report clock (no ':' so any file system takes it)."""
-    return parse_as_of(as_of).strftime("%Y%m%dT%H%M%S")
+    return parse_as_of(as_of).strftime("%Y%m%dT%H%M%S.%f")
+
+
+def publish_snapshot(df: DataFrame, output_dir: str, key: str, fmt: str = "parquet") -> None:
+    """Write one clock's rows as its ``snapshot`` partition, replacing an earlier run's.
+
+    Spark replaces the partitions that it writes rows to. A run without rows writes
+    none, so it empties its partition's folder itself.
+    """
+    if df.isEmpty():
+        publish(df, f"{output_dir}/snapshot={key}", fmt)
+    else:
+        publish(df.withColumn("snapshot", F.lit(key)), output_dir, fmt, partition_by=("snapshot",))
 
 
 def publish_report(
@@ -55,7 +67,7 @@ def publish_report(
 ) -> DataFrame:
     """Compute the report at ``as_of`` and publish it under ``output_dir``.
 
-    Each clock is its own ``snapshot=<yyyymmddThhmmss>`` partition, written with
+    Each clock is its own ``snapshot=<yyyymmddThhmmss.ffffff>`` partition, written with
     dynamic partition overwrite: a rerun for the same clock replaces only that
     partition, and only when the new files commit, so a failed run leaves the
     previous report readable. Returns the published rows of that clock.
@@ -65,11 +77,11 @@ def publish_report(
     params = params or ReportParams()
     if as_of is not None:
         params = params.with_as_of(as_of)
-    rep = report.asset_health_report(FleetSources(spark, base_dir), params)
+    rep = report.asset_health_report(fleet_sources(spark, base_dir), params)
     if display_headers:
         rep = projections.project_rename(rep, DISPLAY_HEADERS)
     key = snapshot_key(params.as_of)
-    publish(rep.withColumn("snapshot", F.lit(key)), output_dir, fmt, partition_by=("snapshot",))
+    publish_snapshot(rep, output_dir, key, fmt)
     schema = rep.schema.add("snapshot", "string")
     published = read_published(spark, output_dir, schema, fmt)
     return published.where(F.col("snapshot") == key).drop("snapshot")
@@ -79,7 +91,7 @@ def export_report(
     spark: SparkSession, base_dir: str, output_dir: str, params: ReportParams | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Write the report as the whole content of ``output_dir`` and read it back."""
-    rep = report.asset_health_report(FleetSources(spark, base_dir), params or ReportParams())
+    rep = report.asset_health_report(fleet_sources(spark, base_dir), params or ReportParams())
     publish(rep, output_dir, fmt)
     return read_published(spark, output_dir, rep.schema, fmt)
 
@@ -120,9 +132,8 @@ def merge_snapshot(spark: SparkSession, src: FleetSources, history_dir: str, as_
     snap = rep.select(
         timefns.ntz_literal(at).alias("as_of"),
         *SNAPSHOT_COLUMNS,
-        F.lit(snapshot_key(at)).alias("snapshot"),
     )
-    publish(snap, history_dir, partition_by=("snapshot",))
+    publish_snapshot(snap, history_dir, snapshot_key(at))
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
@@ -139,7 +150,7 @@ def health_snapshot_upsert(
 ) -> DataFrame:
     """Run the report at each clock in ``snapshots`` and merge each into the history."""
     params = params or ReportParams()
-    src = FleetSources(spark, base_dir)
+    src = fleet_sources(spark, base_dir)
     out = history_dir or shared_dir(spark, "fleetlens", "health_snapshots", dataset_key(base_dir))
     for as_of in snapshots:
         merge_snapshot(spark, src, out, as_of, params)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Re-plan at runtime: coalesce small shuffles, split skewed join partitions,
@@ -40,13 +38,25 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder.
 
-    The location comes from the session's ``spark.checkpoint.dir``; without it
-    the session's warehouse folder is used. Jobs never fall back to a
-    machine-local temporary folder.
+    The location comes from the session's ``spark.checkpoint.dir`` and keeps its
+    scheme. Only a session on one machine may do without: it uses its warehouse
+    folder. On a cluster each machine would see another folder, so there a missing
+    setting is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not base:
+        if not (spark.conf.get("spark.master", "") or "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, *parts)
+    return "/".join([base.rstrip("/"), *parts])
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept as files in the shared checkpoint folder.
+
+    Later steps read the files, so a lost executor costs nothing already done.
+    """
+    spark = df.sparkSession
+    if _context_checkpoint_dir(spark) is None and hasattr(spark, "_jsc"):
+        spark.sparkContext.setCheckpointDir(shared_dir(spark, "checkpoints"))
+    return df.checkpoint()

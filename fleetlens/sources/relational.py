@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,15 +21,19 @@ from fleetlens.sources import schemas
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """A relational table read over JDBC, split into parallel range reads on ``id``."""
+    """A relational table read over JDBC, in parallel ranges of a numeric column.
+
+    The bounds are the column's least and greatest values; they only decide how
+    rows are dealt out, so rows outside them are read too.
+    """
 
     url: str
     table: str
-    properties: dict = field(default_factory=dict)
-    partition_column: str = "id"
-    lower_bound: int = 0
-    upper_bound: int = 1 << 40
+    partition_column: str
+    lower_bound: int
+    upper_bound: int
     num_partitions: int = 64
+    properties: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class FileSource:
 
 @dataclass
 class FleetSources:
-    """Where the twelve sources live and how to read them."""
+    """Where the sources live and how to read them."""
 
     spark: SparkSession
     base_dir: str
@@ -71,6 +74,11 @@ class FleetSources:
         raise AttributeError(name)
 
 
+def fleet_sources(spark: SparkSession, base: str | FleetSources) -> FleetSources:
+    """The sources in a folder; sources set up by the caller are taken as they are."""
+    return base if isinstance(base, FleetSources) else FleetSources(spark, base)
+
+
 def stream_glob(base_dir: str, name: str, fmt: str = "parquet") -> str:
     """A path the file stream source accepts for one dataset, file or folder.
 
@@ -106,38 +114,17 @@ def read_source(spark: SparkSession, location, schema: T.StructType) -> DataFram
 def relational_scan(sources: FleetSources) -> DataFrame:
     """Row count of each relational source, read in full; nothing is filtered.
 
-    Each count is its own small aggregate; the eleven one-row results are
-    unioned, so the sources are scanned in parallel and no data moves.
+    A row counts once all its columns are hashed, so a source whose files do not
+    fit the declared schema fails here and not in a report. Each count is its own
+    small aggregate; the eleven one-row results are unioned, so the sources are
+    scanned in parallel and no data moves.
     """
-    parts = [
-        sources.read(name).groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.col("rows").cast("bigint").alias("rows")
-        )
-        for name in schemas.RELATIONAL
-    ]
+    parts = []
+    for name in schemas.RELATIONAL:
+        rows = sources.read(name)
+        whole = F.xxhash64(*rows.columns) % 2 < 2  # true for every row, but only known once it is read
+        parts.append(rows.agg(F.count_if(whole).alias("rows")).select(F.lit(name).alias("table"), "rows"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Deal a small batch input out over all task slots before CPU-heavy row work.
-
-    A Parquet file is split by row groups, so a small single-file source may
-    give only one or two tasks, and parsing its JSON would use one or two
-    cores. When the scan has fewer partitions than the session's default
-    parallelism, the rows are redistributed round-robin; a large source already
-    has many splits and is returned unchanged, as is a streaming one.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (PySparkNotImplementedError, PySparkAttributeError):
-        # Remote (Spark Connect) sessions expose neither; the input stays as read.
-        return df
-    if partitions >= slots:
-        return df
-    return df.repartition(slots)

@@ -83,4 +83,6 @@ RELATIONAL: dict[str, T.StructType] = {
     "diagnostics": DIAGNOSTICS,
 }
 
-ALL_SOURCES: dict[str, T.StructType] = {**RELATIONAL, "gateways": GATEWAYS}
+HEARTBEATS = _schema(("gateway_id", _S), ("sent_ms", _L))
+
+ALL_SOURCES: dict[str, T.StructType] = {**RELATIONAL, "gateways": GATEWAYS, "heartbeats": HEARTBEATS}

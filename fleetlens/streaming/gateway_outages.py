@@ -1,18 +1,14 @@
 """Streaming form of the gateway outage report.
 
-Gateway items arrive as files in any order and batch size. A stateful
-streaming aggregation counts offline items per (facility, heartbeat minute);
-its state and the source offsets live in the checkpoint, so a stopped job
-resumes without losing or repeating items. In update mode each micro-batch
-emits only the (facility, minute) counts it changed. These are upserted into a
-counts table bucketed by facility, and the published per-facility table is
-rebuilt for the touched buckets only, so the work per batch follows the
-change, not the size of the history.
+Gateway items arrive as files in any order and batch size. Each micro-batch is
+reduced to its number of offline items per facility and heartbeat minute, which
+add up across batches to the report. The checkpoint holds the source offsets, and
+a batch that is run again replaces its own counts, so a stopped job resumes
+without losing or repeating items.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +21,9 @@ from fleetlens.plans.sinks import dataset_key
 from fleetlens.session import shared_dir
 from fleetlens.sources import schemas
 from fleetlens.sources.relational import stream_glob
-from fleetlens.streaming import buckets as bucket_tables
+from fleetlens.streaming import batches
 
-COUNTS_SCHEMA = "facility_id bigint, heartbeat_at timestamp_ntz, items bigint, bucket int"
-TABLE_SCHEMA = "facility_id bigint, outage_times string, bucket int"
-OUTAGE_SCHEMA = "facility_id bigint, outage_times string"
-DEFAULT_BUCKETS = 64
+COUNTS_SCHEMA = "facility_id bigint, heartbeat_at timestamp_ntz, items bigint"
 
 
 def read_gateway_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,65 +34,28 @@ def read_gateway_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def outage_counts_stream(items: DataFrame, params: ReportParams) -> DataFrame:
-    """Streaming (facility_id, heartbeat_at, items) of offline items."""
-    return aggregates.outage_minute_counts(gateways.outage_heartbeats(items, params))
-
-
-def publish_batch(spark: SparkSession, changed: DataFrame, work_dir: str, buckets: int) -> None:
-    """Fold one batch of changed counts into the counts table and the outage table."""
-    counts_dir, table_dir = os.path.join(work_dir, "counts"), os.path.join(work_dir, "table")
-    touched = bucket_tables.upsert(
-        spark,
-        changed.select("facility_id", "heartbeat_at", "items"),
-        ["facility_id", "heartbeat_at"],
-        ["facility_id"],
-        counts_dir,
-        os.path.join(work_dir, "staging_counts"),
-        COUNTS_SCHEMA,
-        buckets,
-    )
-    if not touched:
-        return
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(counts_dir).where(F.col("bucket").isin(touched))
-    rebuilt = aggregates.outage_times_by_facility(counts).select(
-        F.col("facility_id").cast("bigint"), "outage_times"
-    )
-    bucket_tables.replace_buckets(
-        spark,
-        bucket_tables.with_bucket(rebuilt, ["facility_id"], buckets),
-        table_dir,
-        os.path.join(work_dir, "staging_table"),
-        TABLE_SCHEMA,
-    )
-
-
 def run_gateway_outage_stream(
     spark: SparkSession,
     source_path: str,
     work_dir: str,
     params: ReportParams | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Process every item available now, update the published table, stop."""
+    """Count the offline items of every batch available now, then stop."""
     params = params or ReportParams()
-    counts = outage_counts_stream(read_gateway_stream(spark, source_path, max_files_per_trigger), params)
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .foreachBatch(lambda batch, _id: publish_batch(spark, batch, work_dir, buckets))
-        .trigger(availableNow=True)
-        .start()
+    batches.run_stream(
+        read_gateway_stream(spark, source_path, max_files_per_trigger),
+        lambda items: aggregates.outage_minute_counts(gateways.outage_heartbeats(items, params)),
+        f"{work_dir}/counts",
+        f"{work_dir}/checkpoint",
     )
-    query.awaitTermination()
 
 
 def read_outage_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    table = bucket_tables.existing_table(spark, os.path.join(work_dir, "table"), TABLE_SCHEMA)
-    if table is None:
-        return spark.createDataFrame([], OUTAGE_SCHEMA)
-    return table.drop("bucket")
+    """The outage report over all batches so far."""
+    counts = batches.read_batches(spark, f"{work_dir}/counts", COUNTS_SCHEMA)
+    totals = counts.groupBy("facility_id", "heartbeat_at").agg(F.sum("items").alias("items"))
+    return aggregates.outage_times_by_facility(totals).select("facility_id", "outage_times")
 
 
 def gateway_outage_stream(

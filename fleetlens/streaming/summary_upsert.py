@@ -1,18 +1,13 @@
 """Keep the latest daily summary per activator as summaries stream in.
 
-A streaming aggregation keeps, per activator id, the greatest
-(created_at, report_id) row seen so far; late rows with an older created_at
-lose against it. In update mode each micro-batch emits only the activators it
-changed, and ``foreachBatch`` upserts them into a target table partitioned by
-a hash bucket of the key: only touched buckets are rewritten (dynamic
-partition overwrite), through a staging copy so a bucket is never read and
-overwritten by the same job. Replaying a batch after a failure gives the same
-table, and the checkpoint makes a restart resume where it stopped.
+Each micro-batch is reduced to the greatest (created_at, report_id) row per
+activator and written to a folder of its own. Reading takes the greatest row over
+all batches, so late rows lose against newer ones in whatever order they come. A
+batch that is run again after a failure replaces its own rows only.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +19,9 @@ from fleetlens.plans.sinks import dataset_key
 from fleetlens.session import shared_dir
 from fleetlens.sources.relational import stream_glob
 from fleetlens.sources import schemas
-from fleetlens.streaming import buckets as bucket_tables
+from fleetlens.streaming import batches
 
-TARGET_SCHEMA = "activator_id string, report_id bigint, created_at timestamp_ntz, report string, bucket int"
-DEFAULT_BUCKETS = 64
+TARGET_SCHEMA = "activator_id string, report_id bigint, created_at timestamp_ntz, report string"
 
 
 def qualifying_daily_rows(summaries: DataFrame) -> DataFrame:
@@ -46,54 +40,30 @@ def latest_per_activator(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(spark: SparkSession, changed: DataFrame, target_dir: str, staging_dir: str, buckets: int) -> None:
-    """Replace the changed activators' rows, rewriting only their buckets."""
-    bucket_tables.upsert(
-        spark,
-        changed.select("activator_id", "report_id", "created_at", "report"),
-        ["activator_id"],
-        ["activator_id"],
-        target_dir,
-        staging_dir,
-        TARGET_SCHEMA,
-        buckets,
-    )
-
-
 def run_daily_summary_upsert(
-    spark: SparkSession,
-    source_path: str,
-    target_dir: str,
-    checkpoint_dir: str,
-    staging_dir: str,
-    buckets: int = DEFAULT_BUCKETS,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_path: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
+    """Keep the latest rows of every batch available now, then stop."""
     reader = spark.readStream.schema(schemas.SUMMARIES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    latest = latest_per_activator(qualifying_daily_rows(reader.parquet(source_path)))
-    query = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, _id: upsert_batch(spark, batch, target_dir, staging_dir, buckets))
-        .trigger(availableNow=True)
-        .start()
+    batches.run_stream(
+        reader.parquet(source_path),
+        lambda rows: latest_per_activator(qualifying_daily_rows(rows)),
+        f"{work_dir}/latest",
+        f"{work_dir}/checkpoint",
     )
-    query.awaitTermination()
+
+
+def read_latest_summaries(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The latest daily summary per activator over all batches so far."""
+    return latest_per_activator(batches.read_batches(spark, f"{work_dir}/latest", TARGET_SCHEMA))
 
 
 def daily_summary_upsert_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the upsert stream over the summaries and read the target table."""
+    """Run the upsert stream over the summaries and read the latest rows."""
     # Without a work folder, each call streams the current data from scratch into
     # a folder of its own; pass ``work_dir`` to resume from an earlier run.
     work = work_dir or shared_dir(spark, "fleetlens", "daily_summary_upsert", dataset_key(base_dir), uuid.uuid4().hex)
-    target = os.path.join(work, "target")
-    run_daily_summary_upsert(
-        spark,
-        stream_glob(base_dir, "summaries"),
-        target,
-        os.path.join(work, "checkpoint"),
-        os.path.join(work, "staging"),
-    )
-    return spark.read.schema(TARGET_SCHEMA).parquet(target).drop("bucket")
+    run_daily_summary_upsert(spark, stream_glob(base_dir, "summaries"), work)
+    return read_latest_summaries(spark, work)

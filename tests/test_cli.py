@@ -14,8 +14,17 @@ def test_cli_lists_every_job():
 
 def test_cli_publishes_and_replaces(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
-    args = ["gateway_outage_report", "--source", data_dir("sf0.001"), "--output", out]
+    args = ["gateway_outage_report", "--source", data_dir("sf0.001"), "--output", out, "--as-of", "2024-01-31T00:00:00Z"]
     assert main(args) == 0
     first = spark.read.parquet(out).count()
-    assert main(args + ["--as-of", "2024-01-31T00:00:00Z"]) == 0
+    assert main(args) == 0
     assert spark.read.parquet(out).count() == first > 0
+
+
+def test_cli_reports_now_and_reads_catalog_tables(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "gateways.parquet")).createOrReplaceTempView("cli_gateways")
+    args = ["offline_gateway_filter", "--source", scratch_dir, "--output", out, "--table", "gateways=cli_gateways"]
+    assert main(args) == 0
+    # Every heartbeat of the test data is long past now.
+    assert spark.read.parquet(out).count() == spark.table("cli_gateways").where("health_check_ms < 9e12 or health_check_ms is null").count()

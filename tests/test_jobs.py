@@ -86,11 +86,11 @@ def test_gateway_outage_stream_restart(spark, scratch_dir):
     work = os.path.join(scratch_dir, "work")
     for f in files[:2]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
-    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1, buckets=4)
+    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1)
     for f in files[2:]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
-    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1, buckets=4)
-    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1, buckets=4)
+    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1)
+    gateway_outages.run_gateway_outage_stream(spark, incoming, work, max_files_per_trigger=1)
     got = rows_of(gateway_outages.read_outage_table(spark, work))
     assert got == rows_of(jobs.gateway_outage_report(spark, base))
 
@@ -117,14 +117,22 @@ def test_daily_summary_upsert_stream_restart(spark, scratch_dir):
     files = _split_source(spark, base, "summaries", staged, 5, order_by="report_id")
     incoming = os.path.join(scratch_dir, "incoming")
     os.makedirs(incoming)
-    target, ckpt, stage = (os.path.join(scratch_dir, n) for n in ("target", "ckpt", "staging"))
+    work = os.path.join(scratch_dir, "work")
     for f in files[:2]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
-    summary_upsert.run_daily_summary_upsert(spark, incoming, target, ckpt, stage, buckets=8, max_files_per_trigger=1)
+    summary_upsert.run_daily_summary_upsert(spark, incoming, work, max_files_per_trigger=1)
     for f in files[2:]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
-    summary_upsert.run_daily_summary_upsert(spark, incoming, target, ckpt, stage, buckets=8, max_files_per_trigger=1)
-    got = spark.read.schema(summary_upsert.TARGET_SCHEMA).parquet(target).drop("bucket")
+    summary_upsert.run_daily_summary_upsert(spark, incoming, work, max_files_per_trigger=1)
+    # A crash while a batch writes leaves part of its folder and no commit; the batch runs again.
+    last = max(os.listdir(os.path.join(work, "checkpoint", "commits")), key=lambda f: int(f) if f.isdigit() else -1)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(path := os.path.join(work, "checkpoint", "commits", name)):
+            os.remove(path)
+    half = os.path.join(work, "latest", f"batch={last}")
+    os.remove(os.path.join(half, next(f for f in os.listdir(half) if f.endswith(".parquet"))))
+    summary_upsert.run_daily_summary_upsert(spark, incoming, work, max_files_per_trigger=1)
+    got = summary_upsert.read_latest_summaries(spark, work)
     assert rows_of(got.select("activator_id", "report_id", "created_at", "report")) == _latest_daily_by_python(base)
 
 
@@ -272,7 +280,7 @@ def test_publish_report_replaces_only_its_clock(spark, scratch_dir):
     again = rows_of(sinks.publish_report(spark, base, out, as_of="2024-01-31T00:00:00Z"))
     assert again == day_two == rows_of(jobs.asset_health_report(spark, base))
     assert sorted(f for f in os.listdir(out) if f.startswith("snapshot=")) == [
-        "snapshot=20240130T000000", "snapshot=20240131T000000"
+        "snapshot=20240130T000000.000000", "snapshot=20240131T000000.000000"
     ]
     assert spark.read.parquet(out).count() == sum(day_one.values()) + sum(day_two.values())
 
@@ -364,11 +372,11 @@ def test_upsert_stream_keeps_newest_against_late_rows(spark, scratch_dir):
         ],
     ]
     incoming = os.path.join(scratch_dir, "incoming")
-    target, ckpt, stage = (os.path.join(scratch_dir, n) for n in ("target", "ckpt", "staging"))
+    work = os.path.join(scratch_dir, "work")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schemas.SUMMARIES).coalesce(1).write.parquet(os.path.join(incoming, f"batch={i}"))
-        summary_upsert.run_daily_summary_upsert(spark, os.path.join(incoming, "*"), target, ckpt, stage, buckets=4)
-    got = {r.activator_id: r.report_id for r in spark.read.schema(summary_upsert.TARGET_SCHEMA).parquet(target).collect()}
+        summary_upsert.run_daily_summary_upsert(spark, os.path.join(incoming, "*"), work)
+    got = {r.activator_id: r.report_id for r in summary_upsert.read_latest_summaries(spark, work).collect()}
     assert got == {"act-1": 10, "act-2": 21}
 
 
@@ -386,7 +394,7 @@ def test_shared_dir_uses_the_session_checkpoint_folder(spark):
     from fleetlens.session import shared_dir
 
     base = spark.conf.get("spark.checkpoint.dir")
-    assert shared_dir(spark, "a", "b") == os.path.join(base.replace("file:", "", 1), "a", "b")
+    assert shared_dir(spark, "a", "b") == f"{base}/a/b"
 
 
 def test_report_options_for_forecast_and_rssi(spark):
@@ -401,3 +409,77 @@ def test_report_options_for_forecast_and_rssi(spark):
             break
     else:
         raise AssertionError("no position without a forecast")
+
+
+def test_streams_without_qualifying_rows_give_empty_tables(spark, scratch_dir):
+    spark.createDataFrame([], schemas.SUMMARIES).write.parquet(os.path.join(scratch_dir, "summaries.parquet"))
+    assert summary_upsert.daily_summary_upsert_stream(spark, scratch_dir).count() == 0
+
+
+def test_snapshots_within_a_second_and_empty_reruns(spark, scratch_dir):
+    rows = spark.createDataFrame([(1,), (2,)], "position_id bigint")
+    keys = [sinks.snapshot_key(f"2024-01-31T00:00:00.{part}") for part in ("25", "75")]
+    for key in keys:
+        sinks.publish_snapshot(rows, scratch_dir, key)
+    assert spark.read.parquet(scratch_dir).count() == 4
+    sinks.publish_snapshot(rows.where("false"), scratch_dir, keys[0])
+    assert spark.read.parquet(scratch_dir).count() == 2
+
+
+# Made-up reports: one whole object, then texts that only begin with one.
+ODD_REPORTS = {
+    '{"id": "a", "type": "DAILY"}': "a",
+    ' {"id": "b", "type": "DAILY", "more": [1, {"x": null}]} ': "b",
+    '{"id": "c", "type": "DAILY"} trailing': None,
+    '{"id": "d", "type": "DAILY"}{"id": "e"}': None,
+    '{"id": "f", "type": "DAILY"}, {"id": "g"}': None,
+    '{"id": "h", "type": "DAILY"': None,
+    '[{"id": "i", "type": "DAILY"}]': None,
+    '"text"': None,
+    "": None,
+    None: None,
+}
+
+
+def test_only_whole_json_objects_are_reports(spark):
+    from fleetlens.operators import joins
+
+    rows = [(i, dt.datetime(2024, 1, 1), text) for i, text in enumerate(ODD_REPORTS)]
+    summaries = spark.createDataFrame(rows, schemas.SUMMARIES)
+    want = {i: found for i, found in enumerate(ODD_REPORTS.values()) if found}
+    assert {r.report_id: r.activator_id for r in joins.daily_reports(summaries).collect()} == want
+    assert {r.report_id: r.activator_id for r in summary_upsert.qualifying_daily_rows(summaries).collect()} == want
+
+
+def test_measure_label_reads_the_first_measure_only(spark):
+    from fleetlens.functions.jsonfields import measure_label
+
+    # Made-up details and their labels.
+    texts = {
+        '{"measures": [{"label": "x"}, 5]}': "x",
+        '{"measures": [{"label": "x"}]} trailing': None,
+        '{"measures": [5, {"label": "x"}]}': None,
+        '{"measures": []}': None,
+        '{"measures": [{"other": 1}]}': None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(measure_label(df["t"])).collect()] == list(texts.values())
+
+
+def test_number_readers_on_odd_texts(spark):
+    from fleetlens.functions import numeric
+
+    doubles = {" 3.6": 3.6, "3.6\n": 3.6, "\x0b-.5e1\t": -5.0, "3,6": None, "- 5": None, "\u00a03.6": None, " ": None, "NaN": None, "1e999": None}
+    wholes = {"17": 17, "17.0": 17, "1.7e1": 17, "1e-30": None, "17.0000000000000000001": None, "17.5": None, "-0": 0}
+    epochs = {"12": 12, "-12": -12, "12\n": None, " 12": None}
+    for reader, texts in ((numeric.lenient_double, doubles), (numeric.whole_number, wholes), (numeric.epoch_millis, epochs)):
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        assert [r[0] for r in df.select(reader(df["t"])).collect()] == list(texts.values())
+
+
+def test_facility_text_is_stripped_before_it_is_read(spark):
+    from fleetlens.plans.gateways import gateway_items
+
+    rows = [(str(i), text, 0) for i, text in enumerate(["\t17", "17\n", "1e-30", "n/a"])]
+    items = gateway_items(spark.createDataFrame(rows, "gateway_id string, facility_id string, health_check_ms bigint"), ReportParams())
+    assert [r.facility_id for r in items.orderBy("raw_gateway_id").collect()] == [17, 17, None, None]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import numeric
 
-DECIMAL = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-INTEGER = re.compile(r"^[ \t\n\r\f\x0b]*[+-]?\d+[ \t\n\r\f\x0b]*$")
+DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+INTEGER = re.compile(r"[+-]?\d+")
+SPACE = " \t\n\r\f\x0b"
 
-pieces = st.sampled_from(["", "-", "+", "0", "1", "7", "12", "3", ".", ",", "5", "e", "E", "-3", "+2", " ", "\t", "NaN", "inf", "x", "00", "9"])
+pieces = st.sampled_from(["", "-", "+", "0", "1", "7", "12", "3", ".", ",", "5", "e", "E", "-3", "+2", " ", "\t", "\n", "NaN", "inf", "x", "00", "9"])
 texts = st.lists(pieces, max_size=7).map("".join)
 SETTINGS = settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -31,14 +32,14 @@ def run_all(spark, values):
 
 
 def py_double(text):
-    if text is None or not DECIMAL.match(text):
+    if text is None or not DECIMAL.fullmatch(text.strip(SPACE)):
         return None
     value = float(text)
     return None if math.isinf(value) or math.isnan(value) else value
 
 
 def py_whole(text):
-    if text is None or not DECIMAL.match(text):
+    if text is None or not DECIMAL.fullmatch(text):
         return None
     try:
         value = Decimal(text)
@@ -50,9 +51,9 @@ def py_whole(text):
 
 
 def py_integer(text):
-    if text is None or not INTEGER.match(text):
+    if text is None or not INTEGER.fullmatch(text.strip(SPACE)):
         return None
-    value = int(text.strip(" \t\n\r\f\x0b"))
+    value = int(text.strip(SPACE))
     return value if -(2**63) <= value < 2**63 else None
 
 

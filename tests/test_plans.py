@@ -32,10 +32,22 @@ def physical_plan(df) -> str:
 def test_plan_has_no_python_or_pairing_nodes(spark, name):
     plan = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert not [node for node in FORBIDDEN if node in plan]
+    assert "RoundRobinPartitioning" not in plan
     # Keep-last reductions are aggregates, so no job needs a window operator.
     assert not re.search(r"^\(\d+\) Window\b", plan, re.MULTILINE)
 
 
+@pytest.mark.parametrize("name", ["endpoint_inventory", "daily_report_join", "sensor_version", "dedupe_keep_last", "occurrence_enrich"])
+def test_summaries_are_parsed_once(spark, name):
+    """Daily reports are staged, so no plan scans the summaries, let alone twice."""
+    assert "summaries.parquet" not in physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+
+
+def test_relational_scan_reads_every_column(spark):
+    plan = physical_plan(jobs.relational_scan(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<>" not in plan
+
+
 def scan_lines(plan: str, table: str) -> str:
     """The formatted-plan block of the scan of ``table``."""
     blocks = plan.split("\n\n")
