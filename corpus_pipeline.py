@@ -19,6 +19,7 @@ from fleetlens.llm.language import with_known_language
 from fleetlens.llm.mixing import mixed_documents
 from fleetlens.llm.pieces import encode_pieces
 from fleetlens.llm.simhash import near_duplicates
+from fleetlens.session import shared_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def _keepers(groups: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; intermediate tables go to the shared checkpoint folder."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4().hex}"
+    folder = shared_dir(spark, f"corpus-{uuid.uuid4().hex}")
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, base_dir).write.parquet(f"{folder}/{name}")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import join_groups, saved
+from fleetlens.llm.corpus import join_groups
+from fleetlens.session import staged
 
 
 def _point_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -36,10 +37,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(f"`{name}`") for name in links.columns)
     state = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    state, before = saved(state), None
+    state, before = staged(state), None
     while True:
         mark = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
         if mark == before or mark[0] == 0:
             return state.select(F.col("high").alias("node"), F.col("low").alias("root"))
         before = mark
-        state = saved(_point_to_least(_point_to_least(state, True), False))
+        state = staged(_point_to_least(_point_to_least(state, True), False))

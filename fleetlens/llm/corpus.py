@@ -22,15 +22,6 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """The rows, computed once and kept in the cluster's shared checkpoint folder.
-
-    Later steps read the files, so a lost executor costs nothing already done.
-    The folder is the session's ``spark.checkpoint.dir``.
-    """
-    return df.checkpoint()
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """Join rows to the one row that ``groups`` has for their keys, whatever the size of a group.
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import join_groups, portions, saved, text_bytes, whole_text
+from fleetlens.llm.corpus import join_groups, portions, text_bytes, whole_text
+from fleetlens.session import staged
 
 MIN_CHUNK = 1 << 10
 MEAN_CHUNK = 1 << 12
@@ -110,7 +111,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text exactly one is marked kept. NULL ids sort below all others. No rows in,
     no rows out.
     """
-    rows = saved(chunk_recipes(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()))
+    rows = staged(chunk_recipes(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()))
     groups = rows.groupBy("recipe", "text_sha256").agg(
         F.max(F.struct("doc_id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size")
     )

@@ -16,7 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import saved, whole_text
+from fleetlens.llm.corpus import whole_text
+from fleetlens.session import staged
 
 STEPS = 1000
 PULL_TO_ONE = 0.01
@@ -82,7 +83,7 @@ def domain_signs(
     counts = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)]
     words = shown.select("domain", F.explode(F.array_distinct(F.split("_text", " "))).alias("word"))
     totals = shown.agg(F.count(F.lit(1)), *counts).first()
-    found = saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), *counts).where(F.col("n") >= LEAST_SHOWN))
+    found = staged(words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), *counts).where(F.col("n") >= LEAST_SHOWN))
     signs = []
     for i in range(len(domains)):
         telling = F.col(f"n{i}") / F.col("n") >= max(0.5, 2 * totals[i + 1] / max(1, totals[0]))
@@ -94,7 +95,7 @@ def domain_signs(
 def _posteriors(kinds: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
     """Probability of each domain per kind of text, and over all labelled documents."""
     shown = kinds.join(labelled.select(F.col("doc_id").alias("_labelled"), "domain"), F.col("doc_id") == F.col("_labelled"))
-    counts = saved(
+    counts = staged(
         shown.groupBy("kind").agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)])
     )
     seen = [x or 0 for x in counts.agg(*[F.sum(f"n{i}") for i in range(len(domains))]).first()]
@@ -138,7 +139,7 @@ def document_kinds(docs: DataFrame, signs: list[list[str]], id_col: str, text_co
     """``doc_id``, ``kind`` and ``tokens`` of each document, read once and kept."""
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     kinds = with_kind(rows, "text", signs)
-    return saved(kinds.select("doc_id", F.col("_kind").alias("kind"), text_tokens(F.col("text")).alias("tokens")))
+    return staged(kinds.select("doc_id", F.col("_kind").alias("kind"), text_tokens(F.col("text")).alias("tokens")))
 
 
 def _copies(rate: Column, key: Column) -> Column:
@@ -164,7 +165,7 @@ def mixing_rates(
     """
     signs = domain_signs(docs, labelled, list(targets), id_col, text_col, fit_documents)
     kinds = document_kinds(docs, signs, id_col, text_col)
-    rates = saved(fit_rates(kinds, labelled, targets))
+    rates = staged(fit_rates(kinds, labelled, targets))
     names = F.array(*[F.lit(d) for d in targets])
     return kinds.join(F.broadcast(rates), "kind").select(  # a row per kind
         "doc_id",
@@ -185,7 +186,7 @@ def mixed_documents(
 ) -> DataFrame:
     """The documents, each as many times as its rate says, with their own columns."""
     signs = domain_signs(docs, labelled, list(targets), id_col, text_col, fit_documents)
-    rates = saved(fit_rates(document_kinds(docs, signs, id_col, text_col), labelled, targets))
+    rates = staged(fit_rates(document_kinds(docs, signs, id_col, text_col), labelled, targets))
     small = F.broadcast(rates.select(F.col("kind").alias("_kind"), F.col("rate").alias("_rate")))  # a row per kind
     copies = F.array_repeat(F.lit(0), _copies(F.col("_rate"), F.col(id_col)))
     return with_kind(docs, text_col, signs).join(small, "_kind").withColumn("_copy", F.explode(copies)).select(docs.columns)

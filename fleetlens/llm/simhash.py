@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.components import components
-from fleetlens.llm.corpus import join_groups, portions, saved, whole_text
+from fleetlens.llm.corpus import join_groups, portions, whole_text
+from fleetlens.session import staged
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))
 CODED = 15  # bits of a block under the perfect Hamming code; the others are sent as they are
@@ -212,12 +213,12 @@ def near_duplicates(
     """
     if not 0 <= max_bits <= 8:
         raise ValueError("max_bits must be between 0 and 8")
-    rows = saved(
+    rows = staged(
         fingerprints(docs, shingle_words, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     )
     # Ids sort with NULL last, so that a group takes a NULL id only if it has no other.
     rank = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
-    distinct = saved(rows.groupBy("bits").agg(F.min(rank).alias("first")))
+    distinct = staged(rows.groupBy("bits").agg(F.min(rank).alias("first")))
     roots = components(fingerprint_links(distinct, max_bits)).withColumnsRenamed({"node": "bits"})
     grouped = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     least = grouped.groupBy("root").agg(F.min("first").alias("least"))
