@@ -84,7 +84,7 @@ def _listed(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
-def _finding_digests(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
+def _finding_digests(found: DataFrame, base_kinds: tuple[str, ...], *more: Column) -> DataFrame:
     """Counts per base kind, a digest of the base findings, and all findings as text."""
 
     def of(*kinds: str) -> Column:
@@ -95,13 +95,14 @@ def _finding_digests(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame
         *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(_listed(of(*base_kinds)).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("findings")).alias("spans"),
-        *([F.array_max(F.col("findings.score")).alias("top_score")] if "score" in found.schema["findings"].dataType.elementType.names else []),
+        *more,
     )
 
 
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document, to redact it or leave the document out."""
-    return _finding_digests(find_personal_data(read_documents(spark, base_dir)), PERSONAL_KINDS)
+    top_score = F.array_max(F.col("findings.score")).alias("top_score")
+    return _finding_digests(find_personal_data(read_documents(spark, base_dir)), PERSONAL_KINDS, top_score)
 
 
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:

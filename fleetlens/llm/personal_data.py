@@ -126,8 +126,7 @@ def running_totals(steps: Column) -> Column:
     """
 
     def within(numbers: Column, start: Column) -> Column:
-        grown = F.aggregate(numbers, F.array(start), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
-        return grown
+        return F.aggregate(numbers, F.array(start), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
 
     blocks = F.transform(
         F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int")),
