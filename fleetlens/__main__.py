@@ -5,8 +5,8 @@
 
 On a cluster, ship the package and submit this file:
 ``spark-submit --py-files fleetlens.zip fleetlens/__main__.py asset_health_report ...``. The report is published
-as one ``snapshot=<clock>`` partition per clock, replaced when rerun; other
-jobs replace the whole output folder. Without ``--output`` the job's row
+under ``snapshot=<clock>``, other jobs under ``job=<name>``; each run gets a folder
+of its own there, and ``fleetlens.runs.read_runs`` reads the latest. Without ``--output`` the job's row
 count is printed instead. The clock is the current time unless ``--as-of`` sets
 another. ``--table positions=fleet.positions`` reads a source from the session's
 catalog, which may itself point to a database.
@@ -19,8 +19,9 @@ import datetime as dt
 import inspect
 import sys
 
-from fleetlens.config import ReportParams
+from fleetlens.config import ReportParams, parse_as_of
 from fleetlens.plans import jobs, maintenance, sinks
+from fleetlens.runs import write_run
 from fleetlens.session import build_session
 from fleetlens.sources.relational import FleetSources, TableSource
 from fleetlens.streaming import gateway_outages, summary_upsert
@@ -28,6 +29,7 @@ from fleetlens.streaming import gateway_outages, summary_upsert
 SPECIAL = {
     "asset_health_export": sinks.asset_health_export,
     "health_snapshot_upsert": sinks.health_snapshot_upsert,
+    "health_changes": sinks.health_changes,
     "gateway_outage_stream": gateway_outages.gateway_outage_stream,
     "daily_summary_upsert_stream": summary_upsert.daily_summary_upsert_stream,
 }
@@ -48,10 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fleetlens", description="Run a fleet health job.")
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("--source", required=True, help="folder holding the source datasets")
-    parser.add_argument("--output", help="folder to publish the result to (replaced)")
+    parser.add_argument("--output", help="folder to publish the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     parser.add_argument("--as-of", help="report clock, ISO 8601 (UTC if no offset); default: now")
     parser.add_argument("--table", action="append", default=[], metavar="SOURCE=TABLE", help="read a source from a catalog table")
+    parser.add_argument("--history", help="folder of stored snapshots, for health_changes")
     parser.add_argument("--display-headers", action="store_true", help="publish the report under the dashboard's headers")
     parser.add_argument("--master", help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
@@ -74,9 +77,12 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if "params" in inspect.signature(fn).parameters:
         kwargs["params"] = ReportParams().with_as_of(as_of)
+    if args.job == "health_changes":
+        today = parse_as_of(as_of)
+        kwargs |= {"history_dir": args.history, "before": today - dt.timedelta(days=1), "after": today}
     df = fn(spark, source, **kwargs)
     if args.output:
-        sinks.publish(df, args.output, args.format)
+        write_run(df, args.output, f"job={args.job}", args.format)
     else:
         print(df.count())
     return 0

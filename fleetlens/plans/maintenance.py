@@ -7,44 +7,174 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.config import ReportParams
-from fleetlens.functions import jsonfields, text, timefns
+from fleetlens.config import CONNECTED_NO, ReportParams
+from fleetlens.functions import classify, jsonfields, text, timefns
+from fleetlens.operators import filters
+from fleetlens.plans.gateways import gateway_items
+from fleetlens.session import staged
 from fleetlens.sources.relational import FleetSources, fleet_sources
 
 #: First moment that the heartbeat log covers (UTC).
 LOG_START = dt.datetime(2024, 1, 27, 3)
 EPOCH = dt.datetime(1970, 1, 1)
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
 
 
 def _millis(at: dt.datetime) -> int:
     return (at - EPOCH) // dt.timedelta(milliseconds=1)
 
 
+def _local_millis(at: dt.datetime, params: ReportParams) -> int:
+    return _millis(at) + int(params.offset_hours * HOUR_MS)
+
+
+def _heartbeat_gaps(src: FleetSources, params: ReportParams, log_start: dt.datetime) -> DataFrame:
+    """Each heartbeat in the log's period with the gateway's next one, in local milliseconds.
+
+    ``next_ms`` is NULL for a gateway's last heartbeat, ``until_ms`` is then the report
+    clock; ``first`` marks its first one and ``down`` a silence longer than the limit.
+    A gateway sends a bounded number of heartbeats in the period, so ordering them stays cheap.
+    """
+    now, shift = _millis(params.as_of), int(params.offset_hours * HOUR_MS)
+    beats = src.heartbeats.where(F.col("sent_ms").between(_millis(log_start), now))
+    beats = beats.select(
+        text.strip_unprintable(F.col("gateway_id")).alias("gateway_id"), (F.col("sent_ms") + shift).alias("sent_ms")
+    ).distinct()
+    order = Window.partitionBy("gateway_id").orderBy("sent_ms")
+    gaps = beats.withColumns(
+        {"next_ms": F.lead("sent_ms").over(order), "first": F.lag("sent_ms").over(order).isNull()}
+    ).withColumn("until_ms", F.coalesce("next_ms", F.lit(now + shift)))
+    return gaps.withColumn("down", F.col("until_ms") - F.col("sent_ms") > params.gateway_max_age_minutes * 60_000)
+
+
 def gateway_outage_history(
     spark: SparkSession, base_dir: str, params: ReportParams | None = None, log_start: dt.datetime = LOG_START
 ) -> DataFrame:
     """Every silence of a gateway longer than the limit: when it began, when it ended and its minutes.
 
     Heartbeats outside the log's period are ignored. The last silence of a gateway
-    may still go on at the report clock; it has no end then. A gateway sends a
-    bounded number of heartbeats in the period, so ordering them stays cheap.
+    may still go on at the report clock; it has no end then.
     """
-    src, params = fleet_sources(spark, base_dir), params or ReportParams()
-    now, limit = _millis(params.as_of), params.gateway_max_age_minutes * 60_000
-    beats = src.heartbeats.where(F.col("sent_ms").between(_millis(log_start), now))
-    beats = beats.select(text.strip_unprintable(F.col("gateway_id")).alias("gateway_id"), "sent_ms").distinct()
-    following = F.lead("sent_ms").over(Window.partitionBy("gateway_id").orderBy("sent_ms"))
-    length = F.coalesce("next_ms", F.lit(now)) - F.col("sent_ms")
+    gaps = _heartbeat_gaps(fleet_sources(spark, base_dir), params or ReportParams(), log_start)
 
-    def local(ms: str):
-        shifted = (F.col(ms) + int(params.offset_hours * 3_600_000)) * 1000
-        return F.timestamp_add("MICROSECOND", shifted, timefns.epoch())
+    def time(ms: str):
+        return F.timestamp_add("MICROSECOND", F.col(ms) * 1000, timefns.epoch())
 
-    return beats.withColumn("next_ms", following).where(length > limit).select(
+    return gaps.where("down").select(
         "gateway_id",
-        local("sent_ms").alias("started_at"),
-        local("next_ms").alias("ended_at"),
-        (length / 60_000).alias("minutes"),
+        time("sent_ms").alias("started_at"),
+        time("next_ms").alias("ended_at"),
+        ((F.col("until_ms") - F.col("sent_ms")) / 60_000).alias("minutes"),
+    )
+
+
+def _gateway_places(src: FleetSources, params: ReportParams) -> DataFrame:
+    """Each gateway with its facility; one listed under several facilities belongs to each."""
+    items = gateway_items(src.gateways, params).where("facility_id is not null")
+    return items.select("gateway_id", "facility_id").distinct()
+
+
+def _cut_spans(spans: DataFrame, slot_ms: int) -> DataFrame:
+    """Cut spans from ``from_ms`` to ``to_ms`` at every multiple of ``slot_ms``; those without length go."""
+    slots = F.sequence(timefns.floor_div(F.col("from_ms"), slot_ms), timefns.floor_div(F.col("to_ms") - 1, slot_ms))
+    return (
+        spans.where("from_ms < to_ms")
+        .withColumn("slot", F.explode(slots))
+        .withColumns(
+            {
+                "from_ms": F.greatest("from_ms", F.col("slot") * slot_ms),
+                "to_ms": F.least("to_ms", (F.col("slot") + 1) * slot_ms),
+            }
+        )
+    )
+
+
+def facility_gateway_downtime(
+    spark: SparkSession, base_dir: str, params: ReportParams | None = None, log_start: dt.datetime = LOG_START
+) -> DataFrame:
+    """Hours that each facility's gateways were monitored and down per local day, to find sites that need a better link.
+
+    A gateway is monitored from its first heartbeat to the report clock.
+    """
+    src, params = fleet_sources(spark, base_dir), params or ReportParams()
+    end = F.lit(_local_millis(params.as_of, params))
+    monitored = F.struct(F.lit(False).alias("down"), F.col("sent_ms").alias("from_ms"), end.alias("to_ms"))
+    silent = F.struct(F.lit(True).alias("down"), F.col("sent_ms").alias("from_ms"), F.col("until_ms").alias("to_ms"))
+    spans = F.array_compact(F.array(F.when(F.col("first"), monitored), F.when(F.col("down"), silent)))
+    parts = _cut_spans(_heartbeat_gaps(src, params, log_start).select("gateway_id", F.inline(spans)), DAY_MS)
+    length = F.col("to_ms") - F.col("from_ms")
+    days = parts.join(_gateway_places(src, params), "gateway_id").groupBy("facility_id", "slot").agg(
+        F.count(F.when(~F.col("down"), 1)).alias("gateways"),  # a gateway is monitored in one stretch
+        F.sum(F.when(F.col("down"), 0).otherwise(length)).alias("monitored_ms"),
+        F.sum(F.when(F.col("down"), length).otherwise(0)).alias("down_ms"),
+    )
+    return days.select(
+        "facility_id",
+        F.date_from_unix_date(F.col("slot").cast("int")).alias("day"),
+        "gateways",
+        (F.col("monitored_ms") / HOUR_MS).alias("monitored_hours"),
+        (F.col("down_ms") / HOUR_MS).alias("down_hours"),
+        (F.col("down_ms") / F.col("monitored_ms")).alias("down_share"),
+    )
+
+
+def outage_time_attribution(
+    spark: SparkSession, base_dir: str, params: ReportParams | None = None, log_start: dt.datetime = LOG_START
+) -> DataFrame:
+    """How many of its facility's gateways were down when a disconnected position last sent a signal.
+
+    Outages and signals are put in order within each facility and hour, where a running
+    total says how many outages have begun and not ended. So no signal is paired with
+    every outage, and a large facility is spread over the hours. The count is NULL for
+    signals that are missing or older than the log.
+    """
+    src, params = fleet_sources(spark, base_dir), params or ReportParams()
+    active = filters.active_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
+    connected = classify.sensor_connected(
+        timefns.local_minute(F.col("last_acquisition_at"), params.offset_hours),
+        params.as_of,
+        params.offset_hours,
+        params.sensor_max_age_hours,
+    )
+    shift = F.lit(int(params.offset_hours * 3_600_000_000))
+    signal = F.timestamp_add("MICROSECOND", shift, F.col("last_acquisition_at"))
+    at = F.timestamp_diff("MICROSECOND", timefns.epoch(), F.col("last_signal_at"))
+    in_log = F.coalesce(F.col("at") >= _local_millis(log_start, params) * 1000, F.lit(False))
+    signals = (
+        active.where(connected == CONNECTED_NO)
+        .select("position_id", "facility_id", signal.alias("last_signal_at"))
+        .withColumn("at", at)
+        .withColumn("in_log", in_log)
+        # Signals outside the log need no order; slots of their own spread them.
+        .withColumn("slot", F.when(in_log, timefns.floor_div(F.col("at"), HOUR_MS * 1000)).otherwise(-F.col("position_id")))
+    )
+
+    gaps = staged(_heartbeat_gaps(src, params, log_start).where("first or down"))
+    places = _gateway_places(src, params)
+    monitored = gaps.where("first").join(places, "gateway_id").groupBy("facility_id").agg(F.count(F.lit(1)).alias("gateways"))
+    outages = gaps.where("down").select("gateway_id", F.col("sent_ms").alias("from_ms"), F.col("until_ms").alias("to_ms"))
+    begins = F.struct(F.col("from_ms").alias("ms"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("to_ms").alias("ms"), F.lit(-1).alias("change"))
+    changes = (
+        _cut_spans(outages.join(places, "gateway_id"), HOUR_MS)
+        .select("facility_id", "slot", F.inline(F.array(begins, ends)))
+        .groupBy("facility_id", "slot", (F.col("ms") * 1000).alias("at"))
+        .agg(F.sum("change").alias("change"))
+    )
+    so_far = Window.partitionBy("facility_id", "slot").orderBy("at")  # all changes of one moment count together
+    return (
+        signals.unionByName(changes, allowMissingColumns=True)
+        .withColumn("down", F.coalesce(F.sum("change").over(so_far), F.lit(0)))
+        .where("position_id is not null")
+        .join(monitored, "facility_id", "left")
+        .select(
+            "position_id",
+            "facility_id",
+            "last_signal_at",
+            F.coalesce("gateways", F.lit(0)).alias("gateways"),
+            F.when(F.col("in_log"), F.col("down")).alias("gateways_down"),
+        )
     )
 
 

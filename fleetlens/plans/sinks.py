@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fleetlens.config import DISPLAY_HEADERS, ReportParams, parse_as_of
 from fleetlens.functions import timefns
 from fleetlens.operators import projections
 from fleetlens.plans import report
+from fleetlens.runs import latest_runs, read_runs, write_run
 from fleetlens.session import shared_dir
 from fleetlens.sources.relational import FleetSources, fleet_sources
 
@@ -25,35 +27,9 @@ def dataset_key(base: str | FleetSources) -> str:
     return hashlib.sha1(getattr(base, "base_dir", base).encode("utf-8")).hexdigest()[:12]
 
 
-def publish(df: DataFrame, output_dir: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` to ``output_dir``, replacing what an earlier run left there.
-
-    Column names and types travel in the files (Parquet by default); with
-    ``partition_by`` only the partitions present in ``df`` are replaced.
-    """
-    writer = df.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(output_dir)
-
-
-def snapshot_key(as_of) -> str:
-    """Partition value naming one report clock (no ':' so any file system takes it)."""
-    return parse_as_of(as_of).strftime("%Y%m%dT%H%M%S.%f")
-
-
-def publish_snapshot(df: DataFrame, output_dir: str, key: str, fmt: str = "parquet") -> None:
-    """Write one clock's rows as its ``snapshot`` partition, replacing an earlier run's.
-
-    Spark replaces the partitions that it writes rows to. A run without rows writes
-    none, so it empties its partition's folder itself.
-    """
-    if df.isEmpty():
-        publish(df, f"{output_dir}/snapshot={key}", fmt)
-    else:
-        publish(df.withColumn("snapshot", F.lit(key)), output_dir, fmt, partition_by=("snapshot",))
+def snapshot_part(as_of) -> str:
+    """Folder of one report clock's runs (no ':' so any file system takes it)."""
+    return f"snapshot={parse_as_of(as_of).strftime('%Y%m%dT%H%M%S.%f')}"
 
 
 def publish_report(
@@ -65,12 +41,10 @@ def publish_report(
     fmt: str = "parquet",
     display_headers: bool = False,
 ) -> DataFrame:
-    """Compute the report at ``as_of`` and publish it under ``output_dir``.
+    """Compute the report at ``as_of``, publish it under ``output_dir`` and read it back.
 
-    Each clock is its own ``snapshot=<yyyymmddThhmmss.ffffff>`` partition, written with
-    dynamic partition overwrite: a rerun for the same clock replaces only that
-    partition, and only when the new files commit, so a failed run leaves the
-    previous report readable. Returns the published rows of that clock.
+    Column names and types travel in the files (Parquet by default). Publishing the
+    same clock again takes the earlier run's place.
     With ``display_headers`` the columns carry the dashboard's display headers
     instead of their snake_case names (CSV output for spreadsheet-style tools).
     """
@@ -80,78 +54,98 @@ def publish_report(
     rep = report.asset_health_report(fleet_sources(spark, base_dir), params)
     if display_headers:
         rep = projections.project_rename(rep, DISPLAY_HEADERS)
-    key = snapshot_key(params.as_of)
-    publish_snapshot(rep, output_dir, key, fmt)
-    schema = rep.schema.add("snapshot", "string")
-    published = read_published(spark, output_dir, schema, fmt)
-    return published.where(F.col("snapshot") == key).drop("snapshot")
-
-
-def export_report(
-    spark: SparkSession, base_dir: str, output_dir: str, params: ReportParams | None = None, fmt: str = "parquet"
-) -> DataFrame:
-    """Write the report as the whole content of ``output_dir`` and read it back."""
-    rep = report.asset_health_report(fleet_sources(spark, base_dir), params or ReportParams())
-    publish(rep, output_dir, fmt)
-    return read_published(spark, output_dir, rep.schema, fmt)
-
-
-def read_published(spark: SparkSession, output_dir: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read a published folder back under the schema it was written with."""
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        # Text fields may hold line breaks; quoted records span lines.
-        reader = reader.option("header", "true").option("multiLine", "true")
-    return reader.load(output_dir)
+    part = snapshot_part(params.as_of)
+    write_run(rep, output_dir, part, fmt)
+    return read_runs(spark, output_dir, rep.schema, fmt, part)
 
 
 def asset_health_export(
     spark: SparkSession, base_dir: str, output_dir: str | None = None, params: ReportParams | None = None
 ) -> DataFrame:
-    """Publish the report to a folder, replacing its contents, and read the rows back."""
+    """Publish the report to a folder, in place of an earlier run, and read the rows back."""
     out = output_dir or shared_dir(spark, "fleetlens", "asset_health_report", dataset_key(base_dir))
-    return export_report(spark, base_dir, out, params=params)
+    return publish_report(spark, base_dir, out, params=params)
 
 
-SNAPSHOT_COLUMNS = ("position_id", "connected", "problem_1", "last_signal_at")
-DEFAULT_SNAPSHOTS = (
-    _dt.datetime(2024, 1, 30, 0, 0, 0),
-    _dt.datetime(2024, 1, 31, 0, 0, 0),
-    _dt.datetime(2024, 1, 31, 0, 0, 0),
+HISTORY_SCHEMA = (
+    "as_of timestamp_ntz, position_id bigint, connected string, problem_1 string, last_signal_at timestamp_ntz, "
+    "company_id bigint, facility_id bigint"
 )
+DAY_BEFORE = _dt.datetime(2024, 1, 30)
+DAY_AFTER = _dt.datetime(2024, 1, 31)
 
 
 def merge_snapshot(spark: SparkSession, src: FleetSources, history_dir: str, as_of, params: ReportParams) -> None:
     """Merge one report run into the history keyed by (as_of, position_id).
 
-    The history is partitioned by snapshot; the run replaces its own partition
-    with dynamic overwrite, so a rerun for the same clock never duplicates.
+    Each clock is a part of its own, so a rerun takes the place of that clock's rows.
     """
     at = parse_as_of(as_of)
-    rep = report.asset_health_report(src, params.with_as_of(at))
-    snap = rep.select(
-        timefns.ntz_literal(at).alias("as_of"),
-        *SNAPSHOT_COLUMNS,
-    )
-    publish_snapshot(snap, history_dir, snapshot_key(at))
-
-
-def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    schema = "as_of timestamp_ntz, position_id bigint, connected string, problem_1 string, last_signal_at timestamp_ntz, snapshot string"
-    return spark.read.schema(schema).parquet(history_dir).drop("snapshot")
+    rep = report.asset_health_report(src, params.with_as_of(at)).withColumn("as_of", timefns.ntz_literal(at))
+    names = [column.split()[0] for column in HISTORY_SCHEMA.split(", ")]
+    write_run(rep.select(names), history_dir, snapshot_part(at))
 
 
 def health_snapshot_upsert(
     spark: SparkSession,
     base_dir: str,
     history_dir: str | None = None,
-    snapshots=DEFAULT_SNAPSHOTS,
+    snapshots=(DAY_BEFORE, DAY_AFTER, DAY_AFTER),
     params: ReportParams | None = None,
 ) -> DataFrame:
     """Run the report at each clock in ``snapshots`` and merge each into the history."""
-    params = params or ReportParams()
     src = fleet_sources(spark, base_dir)
     out = history_dir or shared_dir(spark, "fleetlens", "health_snapshots", dataset_key(base_dir))
     for as_of in snapshots:
-        merge_snapshot(spark, src, out, as_of, params)
-    return read_history(spark, out)
+        merge_snapshot(spark, src, out, as_of, params or ReportParams())
+    history = read_runs(spark, out, HISTORY_SCHEMA)
+    return history.select("as_of", "position_id", "connected", "problem_1", "last_signal_at")
+
+
+def compare_snapshots(spark: SparkSession, history_dir: str, before, after) -> DataFrame:
+    """Positions whose connectivity or first problem differs between two stored clocks, or that only one of them holds."""
+
+    def side(as_of, name: str) -> DataFrame:
+        rows = read_runs(spark, history_dir, HISTORY_SCHEMA, part=snapshot_part(as_of))
+        place = F.struct("company_id", "facility_id", "last_signal_at").alias(f"place_{name}")
+        return rows.select(
+            "position_id", place, F.col("connected").alias(f"connected_{name}"), F.col("problem_1").alias(f"problem_{name}")
+        )
+
+    pairs = side(before, "before").join(side(after, "after"), "position_id", "full")
+    same = F.lit(True)
+    for column in ("connected", "problem"):
+        same = same & F.col(f"{column}_before").eqNullSafe(F.col(f"{column}_after"))
+    both = F.col("place_before").isNotNull() & F.col("place_after").isNotNull()
+    return pairs.where(~(same & both)).withColumn("place", F.coalesce("place_after", "place_before")).select(
+        "position_id",
+        "place.company_id",
+        "place.facility_id",
+        "place.last_signal_at",
+        "connected_before",
+        "connected_after",
+        "problem_before",
+        "problem_after",
+    )
+
+
+def health_changes(
+    spark: SparkSession,
+    base_dir: str,
+    history_dir: str | None = None,
+    before: _dt.datetime = DAY_BEFORE,
+    after: _dt.datetime = DAY_AFTER,
+    params: ReportParams | None = None,
+) -> DataFrame:
+    """What changed between two daily reports, for the team that follows up on new faults.
+
+    Snapshots that the history lacks are taken first. A daily run thus compares the
+    stored report of the day before, as the sources keep only the latest signals.
+    """
+    src = fleet_sources(spark, base_dir)
+    out = history_dir or shared_dir(spark, "fleetlens", "health_changes", dataset_key(base_dir), uuid.uuid4().hex)
+    stored = latest_runs(spark, out)
+    for as_of in (before, after):
+        if snapshot_part(as_of) not in stored:
+            merge_snapshot(spark, src, out, as_of, params or ReportParams())
+    return compare_snapshots(spark, out, before, after)

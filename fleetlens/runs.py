@@ -1,0 +1,56 @@
+"""Outputs that are written again and again: each write is a run of its own, and readers see the latest.
+
+A folder holds parts, such as a report clock or a batch of a stream. Each write of
+a part goes to a new ``<part>/run=<time>-<id>`` folder, and once all its files are
+there it is listed under ``_runs``. Nothing that was there before is changed or
+deleted, so a failed write leaves the earlier run in place, and readers never meet
+half of one.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def write_run(rows: DataFrame, folder: str, part: str, fmt: str = "parquet") -> None:
+    """Write the rows as the latest run of ``part``; without rows, the part is empty from now on."""
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = rows.write.format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(f"{folder}/{part}/run={run}")
+    done = rows.sparkSession.range(1, numPartitions=1).select(F.lit(part).alias("part"), F.lit(run).alias("run"))
+    done.write.parquet(f"{folder}/_runs/{run}")
+
+
+def latest_runs(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The folder of each part's latest finished run; none if nothing was written yet."""
+    try:
+        done = spark.read.schema("part string, run string").parquet(f"{folder}/_runs/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = done.groupBy("part").agg(F.max("run").alias("run")).collect()  # a row per clock or batch
+    return {r.part: f"{folder}/{r.part}/run={r.run}" for r in latest}
+
+
+def read_runs(
+    spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet", part: str | None = None
+) -> DataFrame:
+    """The rows of every part's latest run, or of one part's."""
+    latest = latest_runs(spark, folder)
+    paths = [path for name, path in latest.items() if part in (None, name)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        # Text fields may hold line breaks; quoted records span lines.
+        reader = reader.option("header", "true").option("multiLine", "true")
+    return reader.load(paths)

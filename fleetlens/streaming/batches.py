@@ -1,40 +1,24 @@
-"""A table that a stream appends to, one folder per micro-batch.
+"""A table that a stream appends to, one part per micro-batch.
 
-A batch only ever writes its own ``batch=<id>`` folder. If a job stops while it
-writes, the stream runs that batch again, which replaces the folder; all other
-batches stay untouched. Readers combine the batches, so nothing is read and
-overwritten at once.
+If a job stops while it writes a batch, the stream runs that batch again, and the
+new run takes the place of the old one. Readers combine the batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def write_batch(rows: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write the rows of one batch, in place of what an earlier try left."""
-    rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+from fleetlens.runs import write_run
 
 
 def run_stream(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], table_dir: str, checkpoint_dir: str) -> None:
     """Reduce and write every batch available now, then stop; a later run goes on from there."""
     query = (
         rows.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch(reduce(batch), batch_id, table_dir))
+        .foreachBatch(lambda batch, batch_id: write_run(reduce(batch), table_dir, f"batch={batch_id}"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The rows of all batches; none if no batch was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(table_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)

@@ -1,8 +1,9 @@
-"""The command line publishes a job's result to the output folder, replacing it."""
+"""The command line publishes a job's result to the output folder, in place of an earlier run."""
 
 import os
 
 from fleetlens.__main__ import available_jobs, main
+from fleetlens.runs import read_runs
 
 from .conftest import data_dir
 
@@ -16,9 +17,9 @@ def test_cli_publishes_and_replaces(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     args = ["gateway_outage_report", "--source", data_dir("sf0.001"), "--output", out, "--as-of", "2024-01-31T00:00:00Z"]
     assert main(args) == 0
-    first = spark.read.parquet(out).count()
+    first = read_runs(spark, out, "facility_id bigint").count()
     assert main(args) == 0
-    assert spark.read.parquet(out).count() == first > 0
+    assert read_runs(spark, out, "facility_id bigint").count() == first > 0
 
 
 def test_cli_reports_now_and_reads_catalog_tables(spark, scratch_dir):
@@ -27,4 +28,4 @@ def test_cli_reports_now_and_reads_catalog_tables(spark, scratch_dir):
     args = ["offline_gateway_filter", "--source", scratch_dir, "--output", out, "--table", "gateways=cli_gateways"]
     assert main(args) == 0
     # Every heartbeat of the test data is long past now.
-    assert spark.read.parquet(out).count() == spark.table("cli_gateways").where("health_check_ms < 9e12 or health_check_ms is null").count()
+    assert read_runs(spark, out, "gateway_id string").count() == spark.table("cli_gateways").where("health_check_ms < 9e12 or health_check_ms is null").count()

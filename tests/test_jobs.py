@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import ReportParams
 from fleetlens.plans import jobs, sinks
+from fleetlens.runs import read_runs, write_run
 from fleetlens.sources import schemas
 from fleetlens.streaming import gateway_outages, summary_upsert
 
@@ -129,8 +130,10 @@ def test_daily_summary_upsert_stream_restart(spark, scratch_dir):
     for name in (last, f".{last}.crc"):
         if os.path.exists(path := os.path.join(work, "checkpoint", "commits", name)):
             os.remove(path)
-    half = os.path.join(work, "latest", f"batch={last}")
-    os.remove(os.path.join(half, next(f for f in os.listdir(half) if f.endswith(".parquet"))))
+    batch = os.path.join(work, "latest", f"batch={last}")
+    (run,) = (f for f in os.listdir(batch) if f.startswith("run="))
+    for half in (os.path.join(batch, run), os.path.join(work, "latest", "_runs", run.removeprefix("run="))):
+        os.remove(os.path.join(half, next(f for f in os.listdir(half) if f.endswith(".parquet"))))
     summary_upsert.run_daily_summary_upsert(spark, incoming, work, max_files_per_trigger=1)
     got = summary_upsert.read_latest_summaries(spark, work)
     assert rows_of(got.select("activator_id", "report_id", "created_at", "report")) == _latest_daily_by_python(base)
@@ -282,7 +285,7 @@ def test_publish_report_replaces_only_its_clock(spark, scratch_dir):
     assert sorted(f for f in os.listdir(out) if f.startswith("snapshot=")) == [
         "snapshot=20240130T000000.000000", "snapshot=20240131T000000.000000"
     ]
-    assert spark.read.parquet(out).count() == sum(day_one.values()) + sum(day_two.values())
+    assert read_runs(spark, out, "position_id bigint").count() == sum(day_one.values()) + sum(day_two.values())
 
 
 def test_report_ignores_session_time_zone(spark):
@@ -418,12 +421,55 @@ def test_streams_without_qualifying_rows_give_empty_tables(spark, scratch_dir):
 
 def test_snapshots_within_a_second_and_empty_reruns(spark, scratch_dir):
     rows = spark.createDataFrame([(1,), (2,)], "position_id bigint")
-    keys = [sinks.snapshot_key(f"2024-01-31T00:00:00.{part}") for part in ("25", "75")]
-    for key in keys:
-        sinks.publish_snapshot(rows, scratch_dir, key)
-    assert spark.read.parquet(scratch_dir).count() == 4
-    sinks.publish_snapshot(rows.where("false"), scratch_dir, keys[0])
-    assert spark.read.parquet(scratch_dir).count() == 2
+    parts = [sinks.snapshot_part(f"2024-01-31T00:00:00.{fraction}") for fraction in ("25", "75")]
+    for part in parts:
+        write_run(rows, scratch_dir, part)
+    assert read_runs(spark, scratch_dir, rows.schema).count() == 4
+    write_run(rows.where("false"), scratch_dir, parts[0])
+    assert read_runs(spark, scratch_dir, rows.schema).count() == 2
+
+
+def test_runs_leave_other_files_alone(spark, scratch_dir):
+    note = os.path.join(scratch_dir, "note.txt")
+    with open(note, "w") as file:
+        file.write("kept")
+    rows = spark.createDataFrame([(1,)], "x int")
+    assert read_runs(spark, scratch_dir, rows.schema).count() == 0
+    for _ in range(2):
+        write_run(rows, scratch_dir, "part=1", "csv")
+    # A run that failed half way has files but is not listed.
+    rows.write.csv(os.path.join(scratch_dir, "part=1", "run=99999999999999999999-x"))
+    assert read_runs(spark, scratch_dir, rows.schema, "csv").collect() == rows.collect()
+    assert os.path.exists(note)
+
+
+def test_health_changes(spark, scratch_dir):
+    base = data_dir(SMALL)
+    days = dt.datetime(2024, 1, 30), dt.datetime(2024, 1, 31)
+    reports = []
+    for day in days:
+        rep = jobs.asset_health_report(spark, base, ReportParams().with_as_of(day)).collect()
+        reports.append({r.position_id: (r.connected, r.problem_1) for r in rep})
+    old, new = reports
+    want = {p: old.get(p, (None, None)) + new.get(p, (None, None)) for p in old | new if old.get(p) != new.get(p)}
+    found = sinks.health_changes(spark, base, scratch_dir).collect()
+    assert {r.position_id: (r.connected_before, r.problem_before, r.connected_after, r.problem_after) for r in found} == want
+    assert len(found) == len(want) > 0
+    swapped = sinks.compare_snapshots(spark, scratch_dir, *reversed(days)).collect()
+    assert {r.position_id: (r.connected_after, r.problem_after, r.connected_before, r.problem_before) for r in swapped} == want
+
+
+def test_changes_include_positions_of_one_snapshot_only(spark, scratch_dir):
+    days = dt.datetime(2024, 1, 30), dt.datetime(2024, 1, 31)
+    for day, rows in zip(days, ([(1, "Sim"), (2, "Sim"), (3, None)], [(2, "Não"), (3, None), (4, "Sim")])):
+        full = [(day, position, connected, "Normal", day, 7, day.day) for position, connected in rows]
+        write_run(spark.createDataFrame(full, sinks.HISTORY_SCHEMA), scratch_dir, sinks.snapshot_part(day))
+    found = {tuple(r) for r in sinks.compare_snapshots(spark, scratch_dir, *days).collect()}
+    assert found == {
+        (1, 7, 30, days[0], "Sim", None, "Normal", None),
+        (2, 7, 31, days[1], "Sim", "Não", "Normal", "Normal"),
+        (4, 7, 31, days[1], None, "Sim", None, "Normal"),
+    }
 
 
 # Made-up reports: one whole object, then texts that only begin with one.

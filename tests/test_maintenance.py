@@ -2,13 +2,18 @@
 
 import datetime as dt
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlens.plans import maintenance
+from fleetlens.config import ReportParams
+from fleetlens.functions.text import strip_unprintable
+from fleetlens.plans import jobs, maintenance
+from fleetlens.plans.gateways import gateway_items
 from fleetlens.sources import schemas
+from fleetlens.sources.relational import FleetSources
 
 from .conftest import data_dir
 
@@ -56,6 +61,71 @@ def test_occurrence_backlog(spark, scratch_dir):
     ]
 
 
+def _gateways_by_python(spark, base):
+    """Facilities of each gateway, and its heartbeats in local time, from the given tables."""
+    places, beats = defaultdict(set), defaultdict(set)
+    src = FleetSources(spark, base)
+    for r in gateway_items(src.gateways, ReportParams()).collect():
+        if r.facility_id is not None:
+            places[r.gateway_id].add(r.facility_id)
+    clean = strip_unprintable(F.col("gateway_id"))
+    for r in src.heartbeats.select(clean.alias("gateway_id"), "sent_ms").collect():
+        at = maintenance.EPOCH + dt.timedelta(milliseconds=r.sent_ms) if r.sent_ms and r.sent_ms < 10**13 else None
+        if at and maintenance.LOG_START <= at <= AS_OF:
+            beats[r.gateway_id].add(at + LOCAL)
+    outages = {}
+    for gateway, times in beats.items():
+        ends = [*sorted(times), AS_OF + LOCAL]
+        outages[gateway] = [(a, b) for a, b in zip(ends, ends[1:]) if b - a > dt.timedelta(minutes=30)]
+    return places, beats, outages
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_outage_time_attribution(spark, dataset):
+    base = data_dir(dataset)
+    places, beats, outages = _gateways_by_python(spark, base)
+    members = defaultdict(set)
+    for gateway in beats:
+        for facility in places[gateway]:
+            members[facility].add(gateway)
+    positions = {r["id"]: r for r in pq.read_table(os.path.join(base, "positions.parquet"), columns=["id", "last_acquisition_at"]).to_pylist()}
+    facilities = {r.position_id: r.facility_id for r in jobs.active_position_filter(spark, base).collect()}
+    want = set()
+    for r in jobs.sensor_status(spark, base).where("connected = 'Não'").collect():
+        at, own = positions[r.position_id]["last_acquisition_at"], members[facilities[r.position_id]]
+        at = at and at + LOCAL
+        down = None
+        if at and at >= maintenance.LOG_START + LOCAL:
+            down = sum(any(a <= at < b for a, b in outages[g]) for g in own)
+        want.add((r.position_id, facilities[r.position_id], at, len(own), down))
+    rows = maintenance.outage_time_attribution(spark, base).collect()
+    assert {tuple(r) for r in rows} == want and len(rows) == len(want)
+    assert any(r.gateways_down for r in rows) or dataset == "odd"
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_facility_gateway_downtime(spark, dataset):
+    base = data_dir(dataset)
+    places, beats, outages = _gateways_by_python(spark, base)
+    want = defaultdict(lambda: [0, 0.0, 0.0])
+    for gateway, times in beats.items():
+        for n in range(5):
+            midnight = dt.datetime(2024, 1, 27 + n)
+            inside = lambda a, b: max(0.0, (min(b, midnight + dt.timedelta(days=1)) - max(a, midnight)).total_seconds() / 3600)
+            hours = inside(min(times), AS_OF + LOCAL)
+            for facility in places[gateway] if hours else ():
+                day = want[facility, midnight.date()]
+                day[0] += 1
+                day[1] += hours
+                day[2] += sum(inside(a, b) for a, b in outages[gateway])
+    rows = maintenance.facility_gateway_downtime(spark, base).collect()
+    assert len(rows) == len(want) > 0
+    for r in rows:
+        gateways, monitored, down = want[r.facility_id, r.day]
+        assert r.gateways == gateways
+        assert (r.monitored_hours, r.down_hours, r.down_share) == pytest.approx((monitored, down, down / monitored))
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_source_reference_audit(spark, dataset):
     base = data_dir(dataset)
