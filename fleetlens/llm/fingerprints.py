@@ -48,10 +48,24 @@ def paragraph_keys(fingerprint: Column) -> Column:
     return F.regexp_extract_all(F.substring_index(fingerprint, ":", -1), F.lit("[0-9a-f]{%d}" % SHORT), F.lit(0))
 
 
+def _numbered(keys: Column) -> Column:
+    """The digests with repeats told apart: the second ``abcdef`` becomes ``abcdef2``."""
+    repeats = F.regexp_extract_all(F.array_join(F.array_sort(keys), ""), F.lit(r"([0-9a-f]{%d})\1*+" % SHORT), F.lit(0))
+    return F.flatten(
+        F.transform(
+            repeats,
+            lambda run: F.transform(
+                F.sequence(F.lit(1), (F.length(run) / SHORT).cast("int")), lambda i: F.concat(F.left(run, F.lit(SHORT)), i)
+            ),
+        )
+    )
+
+
 def likeness(keys: Column, other_keys: Column) -> Column:
-    """Share of distinct paragraphs that two texts have in common, 0 to 1; two empty texts are alike."""
-    both = F.size(F.array_distinct(keys)) + F.size(F.array_distinct(other_keys))
-    return F.when(both == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(keys, other_keys)) / both)
+    """Share of paragraphs, repeats included, that two texts have in common, 0 to 1; two empty texts are alike."""
+    both = F.size(keys) + F.size(other_keys)
+    common = F.size(F.array_intersect(_numbered(keys), _numbered(other_keys)))
+    return F.when(both == 0, 1.0).otherwise(2.0 * common / both)
 
 
 def changed_paragraphs(tree: Column, other_tree: Column) -> Column:

@@ -4,10 +4,11 @@ import base64
 import json
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from fleetlens.llm.fingerprints import changed_paragraphs, document_fingerprints, hash_tree
+from fleetlens.llm.fingerprints import changed_paragraphs, document_fingerprints, hash_tree, likeness, paragraph_keys
 from fleetlens.llm.licenses import NOTICES, NoticeIndex, phrase_places, text_words
 from fleetlens.llm.personal_data import find_personal_data, running_totals
 from fleetlens.llm.secrets import find_in_text, is_key
@@ -90,6 +91,21 @@ def test_notice_filters_lose_no_match():
     assert matched > 1000
 
 
+def test_likeness_counts_repeated_paragraphs(spark):
+    rng = random.Random(4)
+    pairs = [("".join(rng.choices(["a\n", "b\n", "c\n", "d d\n"], k=rng.randrange(9))), "a\n" * rng.randrange(1, 9) + "d d\n") for _ in range(60)]
+    pairs += [("x\n" * 5000, "x\n" * 3000), ("", "")]
+    prints = [
+        {r["doc_id"]: r["fingerprint"] for r in document_fingerprints(spark.createDataFrame(list(enumerate(side)), "doc_id int, text string")).collect()}
+        for side in zip(*pairs)
+    ]
+    rows = spark.createDataFrame([(i, prints[0][i], prints[1][i]) for i in prints[0]], "i int, a string, b string")
+    for i, found in rows.select("i", likeness(paragraph_keys(rows["a"]), paragraph_keys(rows["b"]))).collect():
+        a, b = (Counter(text.splitlines()) for text in pairs[i])
+        both = a.total() + b.total()
+        assert found == pytest.approx(2 * (a & b).total() / both if both else 1.0)
+
+
 def test_fingerprints_locate_edits(spark):
     lines = [f"line {i} of the text" for i in range(40)]
     edited = [*lines[:20], "line 20 was edited", *lines[21:]]
