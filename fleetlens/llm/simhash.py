@@ -5,8 +5,10 @@ three blocks, so fingerprints that differ in at most ``max_bits`` bits differ in
 at most a third of them in some block. The codewords of a block are its anchors:
 every block value lies within one bit of an anchor. Each fingerprint is sent to
 all anchors within that radius plus the block's share of the threshold, and is
-compared there with the fingerprints whose nearest anchor it is. No close pair
-is missed, and no fingerprint meets more than a small part of the others.
+compared there with the fingerprints whose nearest anchor it is, the anchor's
+residents. No close pair is missed, and no fingerprint meets more than a small
+part of the others. An anchor with many residents is shared out over several
+tasks: each has some of the residents in memory and reads the others past them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ BLOCKS = ((0, 21), (21, 21), (42, 22))
 CODED = 15  # bits of a block under the perfect Hamming code; the others are sent as they are
 PAIRS_AT_ONCE = 1 << 21
 HASHES_AT_ONCE = 1 << 16
+RESIDENTS_AT_ONCE = 1 << 17
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -87,12 +90,6 @@ def _syndromes(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def nearest_anchor(values: np.ndarray) -> np.ndarray:
-    """The codeword within one bit of each block value."""
-    wrong = _syndromes(values)
-    return np.where(wrong > 0, values ^ (np.uint64(1) << (np.maximum(wrong, np.uint64(1)) - np.uint64(1))), values)
-
-
 @lru_cache
 def _flips(width: int, reach: int) -> list[np.ndarray]:
     """For each syndrome, the flips of up to ``reach`` bits that lead from such a value to an anchor."""
@@ -102,9 +99,13 @@ def _flips(width: int, reach: int) -> list[np.ndarray]:
     return [masks[_syndromes(masks) == s] for s in range(CODED + 1)]
 
 
-def anchor_rows(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every (anchor key, fingerprint) with the anchor in reach; keys hold block number and anchor."""
-    keys, prints = [], []
+def anchor_rows(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every anchor in reach of each fingerprint: key, fingerprint, and whether it is a resident there.
+
+    A key holds the block number and the anchor. A fingerprint is a resident of
+    the one anchor per block that is at most one coded bit away.
+    """
+    keys, prints, residents = [], [], []
     for number, (shift, width) in enumerate(BLOCKS):
         block = (bits >> np.uint64(shift)) & np.uint64((1 << width) - 1)
         syndromes = _syndromes(block)
@@ -112,7 +113,8 @@ def anchor_rows(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray
             here = syndromes == syndrome
             keys.append((block[here][:, None] ^ flips[None, :]).ravel() | np.uint64(number << 32))
             prints.append(np.repeat(bits[here], len(flips)))
-    return np.concatenate(keys), np.concatenate(prints)
+            residents.append(np.tile(flips == (1 << syndrome) >> 1, int(here.sum())))
+    return np.concatenate(keys), np.concatenate(prints), np.concatenate(residents)
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,26 +134,29 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[moved], nodes[parent[moved]]
 
 
-def close_pairs(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between fingerprints within ``max_bits`` that meet at an anchor; rows are sorted by key."""
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    sizes = np.diff(np.append(starts, len(keys)))
-    group = np.repeat(np.arange(len(starts)), sizes)
-    home = np.zeros(len(keys), bool)
-    for number, (shift, width) in enumerate(BLOCKS):
-        here = keys >> np.uint64(32) == number
-        block = (prints[here] >> np.uint64(shift)) & np.uint64((1 << width) - 1)
-        home[here] = nearest_anchor(block) == keys[here] & np.uint64(0xFFFFFFFF)
-    homes = np.flatnonzero(home & (sizes[group] > 1))
-    work = np.cumsum(sizes[group[homes]])
+def close_pairs(
+    keys: np.ndarray, prints: np.ndarray, residents: np.ndarray, max_bits: int, known: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links between residents and fingerprints within ``max_bits`` of them at the same anchor.
+
+    Rows are sorted by key. The first ``known`` of them, all residents of the first
+    anchor, have been compared with each other before.
+    """
+    firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    sizes = np.diff(np.append(firsts, len(keys)))
+    group = np.repeat(np.arange(len(firsts)), sizes)
+    owners = np.flatnonzero(residents & (sizes[group] > 1))
+    firsts[0] += known
+    sizes[0] -= known
+    work = np.cumsum(sizes[group[owners]])
     found = (np.empty(0, np.uint64), np.empty(0, np.uint64))
     at = 0
-    while at < len(homes):
+    while at < len(owners):
         done = work[at - 1] if at else 0
         upto = max(at + 1, int(np.searchsorted(work, done + PAIRS_AT_ONCE, "right")))
-        own, count = homes[at:upto], sizes[group[homes[at:upto]]]
-        first = np.cumsum(count) - count
-        other = np.arange(count.sum()) - np.repeat(first - starts[group[own]], count)
+        own, count = owners[at:upto], sizes[group[owners[at:upto]]]
+        before = np.cumsum(count) - count
+        other = np.arange(count.sum()) - np.repeat(before - firsts[group[own]], count)
         own = np.repeat(own, count)
         near = np.bitwise_count(prints[own] ^ prints[other]) <= max_bits
         near &= own != other
@@ -163,38 +168,54 @@ def close_pairs(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np
     return found
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` that join every two of the distinct ``bits`` within ``max_bits`` bits, directly or in steps."""
+def fingerprint_links(distinct: DataFrame, max_bits: int, residents_at_once: int = RESIDENTS_AT_ONCE) -> DataFrame:
+    """Links ``a``, ``b`` that join every two of the distinct ``bits`` within ``max_bits`` bits, directly or in steps.
+
+    A task holds about ``residents_at_once`` residents of an anchor at most.
+    """
 
     def to_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column("bits").to_numpy(zero_copy_only=False).view(np.uint64)
-            keys, prints = anchor_rows(bits, max_bits)
+            keys, prints, residents = anchor_rows(bits, max_bits)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(prints.view(np.int64))], names=["anchor", "bits"]
+                [pa.array(keys.view(np.int64)), pa.array(prints.view(np.int64)), pa.array(residents)],
+                names=["anchor", "bits", "resident"],
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = prints = np.empty(0, np.uint64)
-
-        def links(k: np.ndarray, p: np.ndarray) -> pa.RecordBatch:
-            a, b = close_pairs(k, p, max_bits) if len(k) else (k, p)
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
-
+        last, held = None, np.empty(0, np.uint64)  # residents of the anchor and part that the rows so far ended in
         for batch in batches:
-            new = [batch.column(c).to_numpy(zero_copy_only=False).view(np.uint64) for c in ("anchor", "bits")]
-            keys, prints = np.concatenate([keys, new[0]]), np.concatenate([prints, new[1]])
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0  # the last anchor may go on
-            if whole:
-                yield links(keys[:whole], prints[:whole])
-                keys, prints = keys[whole:], prints[whole:]
-        yield links(keys, prints)
-
+            if not len(batch):
+                continue
+            anchor, part, bits = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "part", "bits"))
+            keys, prints = anchor << 24 | part, bits.view(np.uint64)
+            residents = batch.column("resident").to_numpy(zero_copy_only=False)
+            if keys[0] != last:
+                held = held[:0]
+            keys = np.concatenate([np.full(len(held), keys[0]), keys])
+            prints = np.concatenate([held, prints])
+            residents = np.concatenate([np.ones(len(held), bool), residents])
+            a, b = close_pairs(keys, prints, residents, max_bits, known=len(held))
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
+            last = keys[-1]
+            held = prints[(keys == last) & residents]
+
+    anchored = distinct.select("bits").mapInArrow(to_anchors, "anchor bigint, bits bigint, resident boolean")
+    crowded = (
+        anchored.where("resident")
+        .groupBy("anchor")
+        .agg(F.ceil(F.count(F.lit(1)) / residents_at_once).cast("int").alias("parts"))
+        .where("parts > 1")
+    )
+    parts = F.coalesce("parts", F.lit(1))
     return (
-        distinct.select("bits")
-        .mapInArrow(to_anchors, "anchor bigint, bits bigint")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        anchored.join(F.broadcast(crowded), "anchor", "left")  # there are 2^19 anchors in all
+        .select("anchor", "bits", "resident", parts.alias("parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+        .withColumn("resident", F.col("resident") & (F.pmod(F.xxhash64("bits"), "parts") == F.col("part")))
+        .select("anchor", "part", "bits", "resident")
+        .repartition("anchor", "part")
+        .sortWithinPartitions("anchor", "part", F.desc("resident"))
         .mapInArrow(compare, "a bigint, b bigint")
     )
 

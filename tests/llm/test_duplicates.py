@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
 from fleetlens.llm.exact_dedup import MAX_CHUNK, MIN_CHUNK, chunk_candidates, chunk_ends, exact_duplicates
-from fleetlens.llm.simhash import anchor_rows, close_pairs, near_duplicates, simhash, spanning_links
+from fleetlens.llm.simhash import anchor_rows, close_pairs, fingerprint_links, near_duplicates, simhash, spanning_links
 
 
 def _groups(nodes, links):
@@ -64,13 +64,31 @@ def test_anchors_lose_no_close_pair():
                 flipped[row] ^= np.uint64(1) << np.uint64(b)
         prints = np.concatenate([prints, flipped])
     prints = np.unique(prints)
-    keys, rows = anchor_rows(prints, 4)
+    keys, rows, residents = anchor_rows(prints, 4)
+    assert residents.sum() == 3 * len(prints)
     order = np.argsort(keys, kind="stable")
-    a, b = close_pairs(keys[order], rows[order], 4)
+    a, b = close_pairs(keys[order], rows[order], residents[order], 4)
     near = [(x, y) for i, x in enumerate(prints) for y in prints[i + 1 :][np.bitwise_count(prints[i + 1 :] ^ x) <= 4]]
     assert near and _groups(prints.tolist(), near) == _groups(prints.tolist(), list(zip(a.tolist(), b.tolist())))
 
 
+def test_crowded_anchors_are_shared_out(spark):
+    rng = np.random.default_rng(6)
+    few = [sum(1 << int(b) for b in rng.choice(60, 4, replace=False)) for _ in range(500)]  # all near zero
+    far = [int(x) for x in rng.integers(0, 2**62, 200)]
+    prints = sorted({*few, *far})
+    distinct = spark.createDataFrame([(x,) for x in prints], "bits bigint").repartition(4)
+    near = [(x, y) for i, x in enumerate(prints) for y in prints[i + 1 :] if (x ^ y).bit_count() <= 4]
+    expected = _groups(prints, near)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)  # anchors reach over several batches
+    try:
+        for at_once in (7, 1 << 17):
+            links = [(r["a"], r["b"]) for r in fingerprint_links(distinct, 4, at_once).collect()]
+            assert near and _groups(prints, links) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_spanning_links_join_a_chain():
     a, b = spanning_links(np.arange(999, dtype=np.uint64), np.arange(1, 1000, dtype=np.uint64))
     assert len(a) == 999 and set(b.tolist()) == {0}
