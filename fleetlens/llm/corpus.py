@@ -22,6 +22,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def place_of(*values: Column) -> Column:
+    """A number from 0 to 1 that depends on the values alone, to choose samples by."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / F.lit(2.0**53)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """Join rows to the one row that ``groups`` has for their keys, whatever the size of a group.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import portions, text_bytes, whole_text
+from fleetlens.llm.corpus import place_of, portions, text_bytes, whole_text
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
@@ -91,8 +91,15 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct buckets of each text with their shares: at most one entry per bucket, however long the text."""
+    """The distinct buckets of each text with their shares: at most one entry per bucket, however long the text.
+
+    Of texts with the same label and ``place`` only the first counts.
+    """
+    seen = set()
     for batch in portions(batches):
+        names = list(zip(batch.column("label").to_pylist(), batch.column("place").to_pylist()))
+        new = [i for i, name in enumerate(names) if name not in seen and not seen.add(name)]
+        batch = batch.take(pa.array(new, pa.int64()))
         values, offsets = text_bytes(batch.column("content"))
         buckets, shares = [], []
         for start, end in zip(offsets[:-1], offsets[1:]):
@@ -102,9 +109,9 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             used = np.flatnonzero(counts)
             buckets.append(used.astype(np.int32))
             shares.append((counts[used] / max(counts.sum(), 1)).astype(np.float32))
+        columns = [pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-            names=["label", "buckets", "shares"],
+            [batch.column("label"), batch.column("place"), *columns], names=["label", "place", "buckets", "shares"]
         )
 
 
@@ -117,7 +124,7 @@ def fit_language_model(
     rejected_share: float = 0.001,
     seed: int = 0,
 ) -> LanguageModel | None:
-    """Train on about ``per_language`` documents of each language, chosen by a hash of their text.
+    """Train on about ``per_language`` different texts of each language, chosen by a hash.
 
     Every fifth of them is kept out of training and calibrates the probabilities.
     The rejection level is the lower of one half and the level that
@@ -127,14 +134,16 @@ def fit_language_model(
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("content")
     )
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    rows = rows.withColumn("place", place_of(F.col("content"), F.lit(seed)))
+    texts = rows.groupBy("label").agg(F.approx_count_distinct("place").alias("n"))
+    counts = {r["label"]: max(1, r["n"]) for r in texts.collect()}
     if not counts:
         return None
     languages = tuple(sorted(counts))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / counts[k]))])
-    place = F.pmod(F.xxhash64("content", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(place < share[F.col("label")]).select("label", _inputs("content")[0])
-    bags = sample.mapInArrow(_bags, "label string, buckets array<int>, shares array<float>").toArrow()
+    sample = rows.where(F.col("place") < share[F.col("label")]).select("label", "place", _inputs("content")[0])
+    bags = sample.mapInArrow(_bags, "label string, place double, buckets array<int>, shares array<float>")
+    bags = bags.dropDuplicates(["label", "place"]).toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
     labels = np.array([languages.index(x) for x in bags.column("label").to_pylist()], np.int64)
     texts = [
         (np.asarray(b.values), np.asarray(s.values))

@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import whole_text
+from fleetlens.llm.corpus import place_of, whole_text
 from fleetlens.session import staged
 
 STEPS = 1000
@@ -76,8 +76,7 @@ def domain_signs(
     domain and that is twice the domain's own share; the most frequent come first.
     """
     share = min(1.0, fit_documents / max(1, labelled.count()))
-    place = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) / 1_000_000
-    chosen = labelled.where(place < share).select(F.col("doc_id").alias("_labelled"), "domain")
+    chosen = labelled.where(place_of(F.col("doc_id"), F.lit("fit")) < share).select(F.col("doc_id").alias("_labelled"), "domain")
     shown = docs.select(F.col(id_col).alias("_id"), F.lower(whole_text(text_col)).alias("_text"))
     shown = shown.join(F.broadcast(chosen), F.col("_id") == F.col("_labelled"))  # about fit_documents rows
     counts = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)]
@@ -144,7 +143,7 @@ def document_kinds(docs: DataFrame, signs: list[list[str]], id_col: str, text_co
 
 def _copies(rate: Column, key: Column) -> Column:
     """Whole uses of a document: the rate, its fraction decided by a hash of the id."""
-    chance = F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
+    chance = place_of(key, F.lit("mix"))
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
 
 
@@ -163,6 +162,7 @@ def mixing_rates(
     and have no tokens. Without labelled documents every domain is as likely for
     every document. Targets are shares; they need not add up to one.
     """
+    labelled = labelled.select("doc_id", "domain").distinct()
     signs = domain_signs(docs, labelled, list(targets), id_col, text_col, fit_documents)
     kinds = document_kinds(docs, signs, id_col, text_col)
     rates = staged(fit_rates(kinds, labelled, targets))
@@ -185,6 +185,7 @@ def mixed_documents(
     fit_documents: int = 20_000,
 ) -> DataFrame:
     """The documents, each as many times as its rate says, with their own columns."""
+    labelled = labelled.select("doc_id", "domain").distinct()
     signs = domain_signs(docs, labelled, list(targets), id_col, text_col, fit_documents)
     rates = staged(fit_rates(document_kinds(docs, signs, id_col, text_col), labelled, targets))
     small = F.broadcast(rates.select(F.col("kind").alias("_kind"), F.col("rate").alias("_rate")))  # a row per kind

@@ -100,3 +100,25 @@ def test_mixing_meets_targets(spark):
     assert abs(share - 0.9) < 0.02 and min(r["rate"] for r in found) >= 0
     copies = sum(r["copies"] for r in found)
     assert abs(copies - sum(r["rate"] for r in found)) < 60
+
+
+def test_copies_do_not_swell_the_language_sample(spark):
+    rng = random.Random(9)
+    sounds = {"aa": ["ka", "to", "ri"], "bb": ["sch", "en", "ge"]}
+    rows = [(_made_up_language(rng, sounds[lang]), lang) for lang in list(sounds) * 50]
+    once = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    copied = rows + [rows[0]] * 3000
+    rng.shuffle(copied)
+    again = fit_language_model(spark.createDataFrame(copied, "text string, lang string").repartition(5))
+    assert once.languages == again.languages and np.array_equal(once.weights, again.weights)
+
+
+def test_repeated_labels_count_once(spark):
+    docs = spark.createDataFrame([(i, "calm words" if i % 2 else "%%% spam") for i in range(100)], "doc_id int, text string")
+    labels = [(i, "good" if i % 2 else "poor") for i in range(100)]
+    targets = {"good": 0.7, "poor": 0.3}
+    rates = [
+        sorted(r["rate"] for r in mixing_rates(docs, spark.createDataFrame(rows, "doc_id int, domain string"), targets).collect())
+        for rows in (labels, labels + [labels[0]] * 500)
+    ]
+    assert rates[0] == pytest.approx(rates[1])
