@@ -20,7 +20,6 @@ from fleetlens.llm.corpus import place_of, whole_text
 from fleetlens.session import staged
 
 STEPS = 1000
-PULL_TO_ONE = 0.01
 PRIOR_DOCUMENTS = 2.0
 SIGNS = 40
 LEAST_SHOWN = 5
@@ -91,17 +90,21 @@ def domain_signs(
     return signs
 
 
-def _posteriors(kinds: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
-    """Probability of each domain per kind of text, and over all labelled documents."""
+def _posteriors(kinds: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[int]]:
+    """Probability of each domain per kind of text, and the number of labelled documents per domain."""
     shown = kinds.join(labelled.select(F.col("doc_id").alias("_labelled"), "domain"), F.col("doc_id") == F.col("_labelled"))
     counts = staged(
         shown.groupBy("kind").agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)])
     )
     seen = [x or 0 for x in counts.agg(*[F.sum(f"n{i}") for i in range(len(domains))]).first()]
-    prior = [(x + 1) / (sum(seen) + len(seen)) for x in seen]
+    prior = _prior(seen)
     total = sum((F.col(f"n{i}") for i in range(len(domains))), F.lit(PRIOR_DOCUMENTS))
     shares = F.array(*[(F.col(f"n{i}") + PRIOR_DOCUMENTS * p) / total for i, p in enumerate(prior)])
-    return counts.select("kind", shares.alias("posterior")), prior
+    return counts.select("kind", shares.alias("posterior")), seen
+
+
+def _prior(seen: list[int]) -> list[float]:
+    return [(x + 1) / (sum(seen) + len(seen)) for x in seen]
 
 
 def fit_rates(kinds: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
@@ -109,12 +112,15 @@ def fit_rates(kinds: DataFrame, labelled: DataFrame, targets: Mapping[str, float
 
     ``kinds`` has ``doc_id``, ``kind`` and ``tokens`` per document, ``labelled`` a
     ``doc_id`` and its ``domain``. Each step moves the rates against the gradient
-    of the squared gaps between expected and target shares, plus a slight pull to
-    one, and cuts them off at zero.
+    of the squared gaps between expected and target shares, and cuts them off at
+    zero. A gap counts relative to the share that its domain has unmixed, so that
+    rare domains meet their targets as closely and as soon as common ones.
+    All rates start at one, which keeps them near it where many would do. A domain
+    without labelled documents cannot be told from the others and has no gap.
     """
     domains, weight = list(targets), sum(targets.values())
-    posteriors, prior = _posteriors(kinds, labelled, domains)
-    shares = F.array(*[F.lit(float(p)) for p in prior])
+    posteriors, seen = _posteriors(kinds, labelled, domains)
+    shares = F.array(*[F.lit(p) for p in _prior(seen)])
     totals = kinds.groupBy("kind").agg(F.sum("tokens").cast("double").alias("tokens"))
     totals = totals.join(F.broadcast(posteriors), "kind", "left")  # a row per kind
     listed = totals.select("kind", "tokens", F.coalesce("posterior", shares).alias("posterior")).agg(
@@ -122,14 +128,18 @@ def fit_rates(kinds: DataFrame, labelled: DataFrame, targets: Mapping[str, float
         F.greatest(F.sum("tokens"), F.lit(1.0)).alias("total"),
     )
     wanted = ", ".join(f"{targets[d] / weight!r}D" for d in domains)
-    gaps = f"""transform(array({wanted}), (target, k) ->
-        aggregate(zip_with(rates, parts, (r, p) -> r * p.tokens / total * p.posterior[k]), 0D, (a, x) -> a + x) - target)"""
+    known = ", ".join(f"{float(n > 0)}D" for n in seen)
+    unmixed = f"""transform(array({known}), (known, k) ->
+        aggregate(parts, 0D, (a, p) -> a + known * p.tokens / total * p.posterior[k]))"""
+    share = "aggregate(zip_with(rates, parts, (r, p) -> r * p.tokens / total * p.posterior[k]), 0D, (a, x) -> a + x)"
+    gaps = f"transform(array({wanted}), (target, k) -> if(unmixed[k] > 0, ({share} - target) / unmixed[k], 0D))"
     slope = "aggregate(zip_with(p.posterior, gap, (a, b) -> a * b), 0D, (a, x) -> a + x)"
-    moved = f"zip_with(rates, parts, (r, p) -> greatest(0D, r - {slope} - {PULL_TO_ONE}D * (r - 1D)))"
+    moved = f"zip_with(rates, parts, (r, p) -> greatest(0D, r - {slope}))"
     fitted = F.expr(
         f"aggregate(sequence(1, {STEPS}), transform(parts, p -> 1D), (rates, i) -> transform(array({gaps}), gap -> {moved})[0])"
     )
-    return listed.withColumn("rates", fitted).select(F.inline(F.arrays_zip("parts", "rates"))).select(
+    rates = listed.withColumn("unmixed", F.expr(unmixed)).withColumn("rates", fitted)
+    return rates.select(F.inline(F.arrays_zip("parts", "rates"))).select(
         F.col("parts.kind").alias("kind"), F.col("parts.posterior").alias("posterior"), F.col("rates").alias("rate")
     )
 

@@ -102,6 +102,24 @@ def test_mixing_meets_targets(spark):
     assert abs(copies - sum(r["rate"] for r in found)) < 60
 
 
+def test_mixing_meets_the_target_of_a_rare_domain(spark):
+    rng = random.Random(10)
+    words = {"good": ["some", "calm", "words", "here"], "poor": ["%%%", "$$$", "###", "junk"], "rare": ["LOUD", "ANGRY", "SHOUTS"]}
+    domains = ["rare" if i % 100 == 0 else "poor" if i % 4 == 1 else "good" for i in range(4000)]
+    rows = [(i, " ".join(rng.choices(words[d], k=5 if d == "rare" else 50))) for i, d in enumerate(domains)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    labelled = spark.createDataFrame(list(enumerate(domains)), "doc_id int, domain string")
+    targets = {"good": 0.9, "poor": 0.08, "rare": 0.02, "unseen": 0.0}
+    found = mixing_rates(docs, labelled, targets).collect()
+    total = sum(r["tokens"] for r in found)
+    assert sum(r["tokens"] for r in found if domains[r["doc_id"]] == "rare") < 0.0011 * total
+    for domain in words:
+        expected = sum(r["tokens"] * r["rate"] * r["domains"][domain] for r in found) / total
+        labelled_share = sum(r["tokens"] * r["rate"] for r in found if domains[r["doc_id"]] == domain) / total
+        assert expected == pytest.approx(targets[domain], rel=0.01)
+        assert labelled_share == pytest.approx(targets[domain], rel=0.1)
+
+
 def test_copies_do_not_swell_the_language_sample(spark):
     rng = random.Random(9)
     sounds = {"aa": ["ka", "to", "ri"], "bb": ["sch", "en", "ge"]}
