@@ -3,9 +3,10 @@
 Assignments, access ids and long hexadecimal runs are reported as they stand.
 Other candidates are reported only if their structure holds: a signed token's
 header must decode to JSON that names an algorithm; base64 and hexadecimal runs
-must decode to a key whose nested lengths add up, either in distinguished
-encoding (a sequence whose elements fill it exactly) or in the length-prefixed
-form of remote-shell keys.
+must decode to a key whose nested lengths add up: in distinguished encoding (a
+sequence whose elements fill it exactly), in the length-prefixed form of
+remote-shell keys, or in OpenSSH's form of private keys. The lengths also tell at
+which line a key ends, whatever text follows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,8 +42,17 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Runs that start like a base64 sequence or length prefix, line breaks of a wrapped key included.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|AAAA)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: How a base64 sequence, length prefix or OpenSSH private key starts.
+BASE64_START = r"(?:M[A-P]|AAAA|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}"
+BASE64_KEY = re.compile(BASE64_START)
+#: Such a line and all that follow it directly, as a wrapped key's do.
+BASE64_LINES = re.compile(rf"(?<![A-Za-z0-9+/]){BASE64_START}(?:\r?\n[A-Za-z0-9+/]+)*={{0,2}}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+
+OPENSSH = b"openssh-key-v1\0"
+KEY_TYPE = re.compile(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+")
+#: OpenSSH's own ciphers append a tag of so many bytes to the private part.
+CIPHER_TAG = 16
 
 INTEGER, BIT_STRING, OCTET_STRING, NULL, OBJECT_ID, SEQUENCE, SET = 0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0x31
 #: Outer tags of the numbered optional parts of a key.
@@ -81,19 +91,68 @@ def _well_formed(data: bytes, at: int, end: int, depth: int = 0) -> bool:
     )
 
 
+def _key_ends(read: Callable[[int, int], bytes]) -> Iterator[int]:
+    """Where a key may end by the lengths that it states. ``read`` returns the bytes from a place on, up to a number."""
+
+    def after(at: int) -> int:
+        return at + 4 + int.from_bytes(read(at, 4), "big")
+
+    if read(0, 1) == bytes([SEQUENCE]):
+        size = read(1, 5)
+        more = size[0] & 0x7F if size and size[0] & 0x80 else 0
+        yield 2 + more + int.from_bytes(size[1 : 1 + more] if more else size[:1], "big")
+    elif read(0, len(OPENSSH)) == OPENSSH:
+        cipher = after(len(OPENSSH))
+        count = after(after(cipher))
+        if read(count, 4) == (1).to_bytes(4, "big"):
+            tagged = read(cipher - 12, 12) == b"@openssh.com"
+            yield after(after(count + 4)) + CIPHER_TAG * tagged
+    elif KEY_TYPE.fullmatch(read(4, after(0) - 4)):
+        at = after(0)
+        while len(read(at, 4)) == 4:
+            at = after(at)
+            yield at
+
+
 def is_key(data: bytes) -> bool:
-    """Whether the bytes are one key: a sequence of several well-formed parts, or length-prefixed fields after a key type."""
-    if data[:1] == bytes([SEQUENCE]):
-        outer = _elements(data, 0, len(data))
-        if outer and len(outer) == 1:
-            _, start, end = outer[0]
-            return len(_elements(data, start, end) or ()) >= 2 and _well_formed(data, start, end)
-    fields, at = [], 0
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", fields[0]) is not None
+    """Whether the bytes are one key: a sequence of several well-formed parts, an OpenSSH private key, or fields after a key type."""
+    if len(data) not in _key_ends(lambda at, size: data[at : at + size]):
+        return False
+    if data[0] != SEQUENCE:
+        return True
+    outer = _elements(data, 0, len(data))
+    if not outer or len(outer) != 1:
+        return False
+    _, start, end = outer[0]
+    return len(_elements(data, start, end) or ()) >= 2 and _well_formed(data, start, end)
+
+
+def _base64_keys(text: str) -> Iterator[Finding]:
+    """Keys in base64 that begin and end with a line's run of base64 characters."""
+    for run in BASE64_LINES.finditer(text):
+        lines = list(BASE64_LINE.finditer(text, run.start(), run.end()))
+        plain = "".join(line[0] for line in lines)
+        ends, at = {}, 0
+        for line in lines:
+            at += len(line[0])
+            ends[at] = line.end()
+        ends[at] = run.end()  # with the padding
+        at = done = 0
+        for line in lines:
+            if at >= done and BASE64_KEY.match(line[0]):
+
+                def read(start: int, size: int, at: int = at) -> bytes:
+                    part = plain[at + start // 3 * 4 : at + -(-(start + size) // 3) * 4]
+                    part = part[:-1] if len(part) % 4 == 1 else part
+                    return base64.b64decode(part + "=" * (-len(part) % 4))[start % 3 : start % 3 + size]
+
+                for size in _key_ends(read):
+                    end = at + -(-size * 4 // 3)
+                    if end in ends and is_key(read(0, size)):
+                        yield Finding(line.start(), "key", ends[end])
+                        done = end
+                        break
+            at += len(line[0])
 
 
 def _decoded(text: str) -> bytes:
@@ -124,7 +183,7 @@ def find_in_text(text: str) -> list[Finding]:
             found.append(Finding(m.start(), "key", m.end()))
     if "eyJ" in text:
         found += [Finding(m.start(), "signed_token", m.end()) for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])]
-    found += [Finding(m.start(), "key", m.end()) for m in BASE64_KEY.finditer(text) if is_key(_decoded(m[0]))]
+    found += _base64_keys(text)
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
 
 

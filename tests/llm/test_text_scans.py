@@ -70,6 +70,27 @@ def test_secrets_need_structure():
     assert kinds("PassWord = 'abcdef' paſſwd=abcdefg token: abc AKIA" + "A" * 16) == ["assign", "access"]
 
 
+def test_keys_end_where_their_lengths_say():
+    prefixed = lambda *parts: b"".join(len(x).to_bytes(4, "big") + x for x in parts)
+    plain = lambda data: base64.b64encode(data).decode()
+    wrapped = lambda data: "\n".join(re.findall(".{1,70}", plain(data)))
+    spans = lambda text: [text[f.start : f.end] for f in find_in_text(text) if f.kind == "key"]
+    # All keys are made up for the test: right in form, with filler for the secret numbers.
+    short = bytes.fromhex("302e020100300506032b657004220420") + b"made up for the test, 32 letters"
+    public = [prefixed(b"ssh-ed25519", (b"made up %d " % i * 4)[:32]) for i in range(3)]
+    assert len(short) == 48 and spans(f"{plain(short)}\nSome text follows") == [plain(short)]
+    assert spans("\n".join(f"ssh-ed25519 {plain(k)}" for k in public)) == [plain(k) for k in public]
+    assert spans("\n".join(map(plain, public)) + "\nword") == [plain(k) for k in public]
+    for cipher, tag in ((b"none", b""), (b"aes256-ctr", b""), (b"aes256-gcm@openssh.com", b"t" * 16)):
+        for size in (136, 137, 138):
+            parts = prefixed(cipher, b"none", b""), (1).to_bytes(4, "big"), prefixed(public[0], b"x" * size)
+            private = b"openssh-key-v1\0" + b"".join(parts) + tag
+            assert is_key(private) and not is_key(private[:-1])
+            text = f"-----BEGIN OPENSSH PRIVATE KEY-----\n{wrapped(private)}\n-----END OPENSSH PRIVATE KEY-----"
+            assert spans(text) == [wrapped(private)] and spans(text.replace("\n", "\r\n")) == [wrapped(private).replace("\n", "\r\n")]
+    assert spans("\n".join(["A" * 76] * 2000)) == []
+
+
 def test_phrases():
     words = text_words("CC BY cc-by; All rights. Reserved É x".encode())
     assert b" ".join(words).decode() == "cc by cc by all rights reserved É x"
