@@ -46,6 +46,41 @@ def passes_mod_97(account: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), add) == 1
 
 
+#: Lengths of international account numbers and the countries that use them.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four, as long as their country has them; of other countries, as long as they go on."""
+
+    def groups(length: int) -> str:
+        rest = rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else ""
+        return rf"[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}{rest}"
+
+    known = "|".join(f"(?:{countries}){groups(length)}" for length, countries in ACCOUNT_LENGTHS.items())
+    other = rf"(?!{'|'.join(ACCOUNT_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{other})(?![A-Za-z0-9])"
+
+
 def _card(least: int, most: int) -> Callable[[Column], Column]:
     return lambda m: F.length(_digits(m)).between(least, most) & passes_luhn(_digits(m))
 
@@ -97,7 +132,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _account_pattern(),
         "[A-Z]{2}[0-9]{2}",
         lambda m: F.length(F.replace(m, F.lit(" "))).between(15, 34) & passes_mod_97(F.replace(m, F.lit(" "))),
         0.9,

@@ -44,6 +44,16 @@ def test_personal_data_checksums_and_context(spark):
     assert {r["doc_id"]: [f["kind"] for f in r["findings"]] for r in found} == {0: ["iban"], 1: [], 2: ["short_card"], 3: []}
 
 
+def test_accounts_end_at_the_length_of_their_country(spark):
+    accounts = ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "BE68 5390 0754 7034"]
+    rows = [(i, f"to {a}{after}") for i, (a, after) in enumerate((a, after) for a in accounts for after in ("", " EUR", " 12", f" {accounts[0]}"))]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    for row in found:
+        text = rows[row["doc_id"]][1]
+        expected = [accounts[row["doc_id"] // 4]] + [accounts[0]] * (row["doc_id"] % 4 == 3)
+        assert [text[f["start"] : f["end"]] for f in row["findings"] if f["kind"] == "iban"] == expected, text
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 1000])
 def test_running_totals(spark, size):
     steps = spark.range(1).selectExpr(f"transform(slice(sequence(0, {size}), 2, {size}), x -> int(x)) as steps")
