@@ -1,7 +1,7 @@
 """Personal data in texts: patterns propose, checksums confirm, context adjusts the score.
 
 Regular expressions propose spans; card numbers must pass Luhn's check and bank
-account numbers the remainder by 97; words shortly before a span raise its score.
+account numbers the remainder by 97; words close to a span raise its score.
 Everything is SQL expressions over one row at a time, so nothing moves between
 machines.
 """
@@ -172,15 +172,41 @@ def running_totals(steps: Column) -> Column:
     return F.flatten(F.zip_with(blocks, starts, lambda b, start: F.slice(within(b, start), F.lit(2), F.size(b))))
 
 
+def _surroundings(gaps: Column, matches: Column, place: Column) -> Column:
+    """The 40 characters before and after a match, other matches included, in lower case.
+
+    They are put together from the closest pieces, so that a long text with many
+    matches is not searched from its start for each. A match has two characters at
+    least, which bounds the number of pieces.
+    """
+    room = F.lit(CONTEXT_CHARS)
+    steps = F.sequence(F.lit(1), F.lit(CONTEXT_CHARS // 2))
+
+    def back(near: Column, step: Column) -> Column:
+        at = place - step
+        more = F.concat(F.right(F.get(gaps, at - 1), room), F.get(matches, at - 1), near)
+        return F.when((F.length(near) >= room) | (at < 1), near).otherwise(F.right(more, room))
+
+    def ahead(near: Column, step: Column) -> Column:
+        at = place + step
+        more = F.concat(near, F.get(matches, at - 1), F.left(F.get(gaps, at), room))
+        return F.when((F.length(near) >= room) | (at > F.size(matches)), near).otherwise(F.left(more, room))
+
+    before = F.aggregate(steps, F.right(F.get(gaps, place - 1), room), back)
+    after = F.aggregate(steps, F.left(F.get(gaps, place), room), ahead)
+    return F.lower(F.concat_ws("\n", before, after))
+
+
 def _findings(kind: Kind, gaps: Column, matches: Column) -> Column:
     """Confirmed spans of one kind, from the text between matches and the matches themselves."""
     before = F.slice(gaps, F.lit(1), F.size(matches))
     ends = running_totals(F.zip_with(before, matches, lambda g, m: F.length(g) + F.length(m)))
-    parts = F.arrays_zip(matches.alias("match"), before.alias("before"), ends.alias("end"))
+    places = F.sequence(F.lit(1), F.size(matches))
+    parts = F.arrays_zip(matches.alias("match"), places.alias("place"), ends.alias("end"))
     confirmed = F.filter(parts, lambda p: kind.confirm(p["match"]))
 
     def finding(p: Column) -> Column:
-        near = F.lower(F.right(p["before"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+        near = _surroundings(gaps, matches, p["place"]).rlike(kind.context)
         return F.struct(
             F.lit(kind.name).alias("kind"),
             (p["end"] - F.length(p["match"])).alias("start"),

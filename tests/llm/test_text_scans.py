@@ -44,6 +44,19 @@ def test_personal_data_checksums_and_context(spark):
     assert {r["doc_id"]: [f["kind"] for f in r["findings"]] for r in found} == {0: ["iban"], 1: [], 2: ["short_card"], 3: []}
 
 
+def test_context_is_the_text_on_both_sides(spark):
+    rng = random.Random(11)
+    parts = ["378282246310005", "371449635398431", "card", "12", "12/27", "no.", "𝒳 é", "x" * 15, "\n", "7" * 45]
+    texts = ["cards: 378282246310005, 371449635398431", "card exp. 12/27, no. 378282246310005", "378282246310005 is my card"]
+    texts += ["; ".join(rng.choices(parts, k=rng.randrange(1, 20))) for _ in range(400)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    for row in found:
+        text = texts[row["doc_id"]]
+        cards = [m.span() for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if len(m[0]) == 15 and _luhn(m[0])]
+        expected = [(a, b) for a, b in cards if "card" in text[max(0, a - 40) : a] or "card" in text[b : b + 40]]
+        assert [(f["start"], f["end"]) for f in row["findings"] if f["kind"] == "short_card"] == expected, text
+
+
 def test_accounts_end_at_the_length_of_their_country(spark):
     accounts = ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "BE68 5390 0754 7034"]
     rows = [(i, f"to {a}{after}") for i, (a, after) in enumerate((a, after) for a in accounts for after in ("", " EUR", " 12", f" {accounts[0]}"))]
