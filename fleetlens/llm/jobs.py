@@ -19,6 +19,7 @@ from fleetlens.llm.mixing import mixing_rates
 from fleetlens.llm.personal_data import BASE_KINDS as PERSONAL_KINDS
 from fleetlens.llm.personal_data import find_personal_data
 from fleetlens.llm.pieces import encoding_digests
+from fleetlens.llm.repeated_passages import repeated_passage_digests
 from fleetlens.llm.secrets import BASE_KINDS as SECRET_KINDS
 from fleetlens.llm.secrets import find_secrets
 from fleetlens.llm.simhash import near_duplicates
@@ -131,3 +132,8 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise(F.coalesce(F.array_max(F.col("notices.containment")), F.lit(0.0)))
         .alias("score"),
     )
+
+
+def unrepeated_text_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document an earlier one has already, and a digest of what is left without them."""
+    return repeated_passage_digests(read_documents(spark, base_dir))
