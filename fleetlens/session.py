@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +54,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """The rows, computed once and kept as files in the shared checkpoint folder.
+    """The rows, computed once and kept as Parquet in the shared checkpoint folder.
 
-    Later steps read the files, so a lost executor costs nothing already done.
+    Later steps read only the columns they need from the files, so a lost executor
+    costs nothing already done. The files go when the application ends.
     """
     spark = df.sparkSession
-    if _context_checkpoint_dir(spark) is None and hasattr(spark, "_jsc"):
-        spark.sparkContext.setCheckpointDir(shared_dir(spark, "checkpoints"))
-    return df.checkpoint()
+    folder = shared_dir(spark, "staged", uuid.uuid4().hex)
+    df.write.parquet(folder)
+    if hasattr(spark, "_jsc"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
