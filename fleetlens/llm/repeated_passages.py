@@ -32,6 +32,8 @@ WINDOW = 13
 ANCHOR = 7
 COVER = (0, 1, 3)  # a difference cover modulo 7; ANCHOR + 7 - 1 words make a window
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+PLACE_BITS = 40  # of a word's number in its text
+SETTLED = np.uint64(1 << 12)  # keys below this one belong to rows whose answer is known; they only spread the rows
 BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 STEP, BACK = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 
@@ -77,15 +79,17 @@ def run_hashes(words: np.ndarray, size: int, factor: int) -> np.ndarray:
     return _mixed(hashes)
 
 
-def _first_of_each(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each place, the least and the greatest owner of its key."""
+def _owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place: whether its key stands there first, and the least and greatest owner of the key."""
     order = np.argsort(keys, kind="stable")
     starts = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
     sizes = np.diff(np.append(starts, len(keys)))
+    first = np.zeros(len(keys), bool)
+    first[order[starts]] = True
     least, most = np.empty(len(keys), owners.dtype), np.empty(len(keys), owners.dtype)
     least[order] = np.repeat(np.minimum.reduceat(owners[order], starts), sizes)
     most[order] = np.repeat(np.maximum.reduceat(owners[order], starts), sizes)
-    return least, most
+    return first, least, most
 
 
 class Portion:
@@ -101,53 +105,49 @@ class Portion:
         # Documents in the order of their ids; those without one come last and are equal.
         self.rank = pc.rank(batch.column("doc_id"), null_placement="at_end", tiebreaker="dense").to_numpy()
 
-    def keyed(self, at: np.ndarray, keys: np.ndarray, check: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-        """Rows for the words ``at``; where the answer is known, a key of its own spreads the row."""
-        row = self.row[at]
-        where = self.batch.column("version").to_numpy()[row] << 40 | self.place[at]
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(keys.view(np.int64)),
-                pa.array(check.view(np.int32)),
-                self.batch.column("doc_id").take(pa.array(row)),
-                pa.array(where),
-                pa.array(known),
-            ],
-            names=["key", "check", "doc_id", "place", "known"],
-        )
+    def where(self, at: np.ndarray) -> np.ndarray:
+        """Version and place of the words ``at`` as one number."""
+        return self.batch.column("version").to_numpy()[self.row[at]] << PLACE_BITS | self.place[at]
+
+    def keyed(self, at: np.ndarray, keys: np.ndarray, where: np.ndarray) -> pa.RecordBatch:
+        ids = self.batch.column("doc_id").take(pa.array(self.row[at]))
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids, pa.array(where)], names=["key", "doc_id", "place"])
 
     def anchors(self) -> pa.RecordBatch:
-        """The anchors of all texts that are long enough for a window; ``known`` if another document here has it."""
-        keys = run_hashes(self.words, ANCHOR, 0xA0761D6478BD642F) >> np.uint64(16)  # a chance match only costs time
+        """The anchors of all texts that are long enough for a window.
+
+        48 bits of hash are enough, as a chance match only costs time; the last 16
+        bits of the place fill up the key, which makes the rows a third smaller.
+        """
+        keys = run_hashes(self.words, ANCHOR, 0xA0761D6478BD642F) >> np.uint64(16)
         fits = (self.left[: len(keys)] >= ANCHOR) & (self.sizes[self.row[: len(keys)]] >= WINDOW)
         at = np.flatnonzero(fits & np.isin(self.place[: len(keys)] % ANCHOR, COVER))
-        keys, ranks = keys[at], self.row[at]
-        known = np.zeros(len(at), bool)
+        keys = keys[at]
         if len(at):
-            least, most = _first_of_each(keys, ranks)
-            known = least < most
-            keys = np.where(known & (ranks > least), _mixed(at.astype(np.uint64)), keys)
-        return self.keyed(at, keys, np.zeros(len(at), np.uint32), known)
+            first, least, most = _owners(keys, self.row[at])
+            settled = least < most
+            # Each shared anchor goes on once, for other tasks to find; all its places are settled.
+            keys = np.concatenate([np.where(settled, at.astype(np.uint64) % SETTLED, keys), keys[settled & first]])
+            at = np.concatenate([at, at[settled & first]])
+        where = self.where(at)
+        return self.keyed(at, keys << np.uint64(16) | (where & 0xFFFF).astype(np.uint64), where >> 16)
 
     def windows(self) -> pa.RecordBatch:
-        """The windows around shared anchors; ``known`` if an earlier document here has it."""
-        shared = np.zeros(len(self.words) + 1, np.int64)
+        """The windows around shared anchors; those that an earlier document here has are settled."""
         places = self.batch.column("places")
-        marked = np.repeat(np.arange(len(self.batch)), pc.fill_null(pc.list_value_length(places), 0).to_numpy())
+        marked = np.repeat(np.arange(len(self.batch)), pc.list_value_length(places).to_numpy())
         where = places.flatten().to_numpy()
-        own = where >> 40 == self.batch.column("version").to_numpy()[marked]
-        shared[(self.firsts[marked] + (where & ((1 << 40) - 1)))[own] + 1] = 1
+        own = where >> PLACE_BITS == self.batch.column("version").to_numpy()[marked]
+        shared = np.zeros(len(self.words) + 1, np.int64)
+        shared[(self.firsts[marked] + (where & ((1 << PLACE_BITS) - 1)))[own] + 1] = 1
         before = np.cumsum(shared)
-        hashes = run_hashes(self.words, WINDOW, 0xE7037ED1A0B428DB)
-        near = before[ANCHOR : ANCHOR + len(hashes)] > before[: len(hashes)]  # an anchor begins within the window
-        at = np.flatnonzero(near & (self.left[: len(hashes)] >= WINDOW))
-        check = (run_hashes(self.words, WINDOW, 0x8EBC6AF09C88C6E3)[at] >> np.uint64(32)).astype(np.uint32)
-        keys, ranks = hashes[at], self.rank[self.row[at]]
-        known = np.zeros(len(at), bool)
+        keys = run_hashes(self.words, WINDOW, 0xE7037ED1A0B428DB)
+        near = before[ANCHOR : ANCHOR + len(keys)] > before[: len(keys)]  # an anchor begins within the window
+        at = np.flatnonzero(near & (self.left[: len(keys)] >= WINDOW))
+        keys, ranks = np.maximum(keys[at], SETTLED), self.rank[self.row[at]]
         if len(at):
-            known = ranks > _first_of_each(keys, ranks)[0]
-            keys = np.where(known, _mixed(at.astype(np.uint64)), keys)
-        return self.keyed(at, keys, check, known)
+            keys = np.where(ranks > _owners(keys, ranks)[1], at.astype(np.uint64) % SETTLED, keys)
+        return self.keyed(at, keys, self.where(at))
 
 
 def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +158,7 @@ def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text.as_py().split()
             totals.append(len(words))
             where = places.values.to_numpy() if places.is_valid else np.empty(0, np.int64)
-            where = where[where >> 40 == version.as_py()] & ((1 << 40) - 1)
+            where = where[where >> PLACE_BITS == version.as_py()] & ((1 << PLACE_BITS) - 1)
             if len(where):
                 covered = np.zeros(len(words) + 1, np.int64)
                 np.add.at(covered, where, 1)
@@ -191,10 +191,8 @@ def _without_repeats(docs: DataFrame, id_col: str, text_col: str, result: Callab
     found = T.StructType(
         [
             T.StructField("key", T.LongType()),
-            T.StructField("check", T.IntegerType()),
             T.StructField("doc_id", id_type),
             T.StructField("place", T.LongType()),
-            T.StructField("known", T.BooleanType()),
         ]
     )
     schema = T.StructType(
@@ -212,11 +210,16 @@ def _without_repeats(docs: DataFrame, id_col: str, text_col: str, result: Callab
         return texts.join(listed, "document", "left").select("document.doc_id", "content", "version", "places")
 
     anchors = texts.select("document.doc_id", "content", "version").mapInArrow(_rows_of(Portion.anchors), found)
-    shared = anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("known or n > 1")
+    anchors = anchors.repartition(F.shiftrightunsigned("key", 16)).withColumns(  # dealt out as they are, then unpacked
+        {"key": F.shiftrightunsigned("key", 16), "place": F.shiftleft("place", 16).bitwiseOR(F.col("key").bitwiseAND(0xFFFF))}
+    )
+    settled = F.col("key").between(0, int(SETTLED) - 1)
+    same = Window.partitionBy("key")
+    ids = {"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same), "lost": F.count_if(F.isnull("doc_id")).over(same)}
+    shared = anchors.withColumns(ids).where(settled | (F.col("first") < F.col("last")) | F.col("first").isNotNull() & (F.col("lost") > 0))
     windows = with_places(shared).where("places is not null").mapInArrow(_rows_of(Portion.windows), found)
-    first = F.min("doc_id").over(Window.partitionBy("key", "check"))
     later = F.col("doc_id").isNull() & F.col("first").isNotNull() | (F.col("first") < F.col("doc_id"))
-    repeats = windows.withColumn("first", first).where(F.col("known") | later)
+    repeats = windows.withColumn("first", F.min("doc_id").over(same)).where(settled | later)
     return with_places(repeats).mapInArrow(result, schema)
 
 
