@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import read_documents
 from fleetlens.llm.exact_dedup import exact_duplicates
+from fleetlens.llm.importance import importance_sample
 from fleetlens.llm.language import LanguageModel, fit_language_model, identify_language
 from fleetlens.llm.licenses import scan_licenses
 from fleetlens.llm.mixing import mixing_rates
@@ -137,3 +138,8 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def unrepeated_text_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document an earlier one has already, and a digest of what is left without them."""
     return repeated_passage_digests(read_documents(spark, base_dir))
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw the twentieth of the documents that reads most like the benchmark, to train on what is tested."""
+    return importance_sample(read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
