@@ -67,15 +67,16 @@ def keep_rows(docs: DataFrame, keepers: DataFrame, id_col: str = "doc_id", text_
     Id and digest of the text together name a document, so rows that share an id
     but not a text are told apart; of rows that agree in both, one stays.
     """
-    named = docs.withColumns(
-        {"_keep_id": F.col(id_col), "_keep_sha256": F.sha2(whole_text(text_col).cast("binary"), 256)}
-    )
-    wanted = keepers.select(F.col("keep_id").alias("_id"), F.col("keep_sha256").alias("_sha256"))
-    same = F.col("_keep_id").eqNullSafe(F.col("_id")) & (F.col("_keep_sha256") == F.col("_sha256"))
-    one = Window.partitionBy("_keep_id", "_keep_sha256").orderBy(F.lit(0))
+    # The row travels as one value, so its column names never meet those used here. A key
+    # that is a struct equals itself even with a NULL id, and serves the join and the
+    # window alike, so texts are dealt out once.
+    key = F.struct(F.col(id_col).alias("id"), F.sha2(whole_text(text_col).cast("binary"), 256).alias("sha256"))
+    wanted = keepers.select(F.struct(F.col("keep_id").alias("id"), F.col("keep_sha256").alias("sha256")).alias("key"))
+    one = Window.partitionBy("key").orderBy(F.lit(0))
     return (
-        named.join(wanted, same, "left_semi")
-        .withColumn("_copy", F.row_number().over(one))
-        .where("_copy = 1")
-        .select(docs.columns)
+        docs.select(key.alias("key"), F.struct("*").alias("row"))
+        .join(wanted, "key", "left_semi")
+        .withColumn("copy", F.row_number().over(one))
+        .where("copy = 1")
+        .select("row.*")
     )

@@ -194,10 +194,15 @@ def mixed_documents(
     text_col: str = "text",
     fit_documents: int = 20_000,
 ) -> DataFrame:
-    """The documents, each as many times as its rate says, with their own columns."""
+    """The documents, each as many times as its rate says, with their columns unchanged.
+
+    NULL texts count as empty; repeated rows are used as often as their id says each.
+    """
     labelled = labelled.select("doc_id", "domain").distinct()
     signs = domain_signs(docs, labelled, list(targets), id_col, text_col, fit_documents)
     rates = staged(fit_rates(document_kinds(docs, signs, id_col, text_col), labelled, targets))
-    small = F.broadcast(rates.select(F.col("kind").alias("_kind"), F.col("rate").alias("_rate")))  # a row per kind
-    copies = F.array_repeat(F.lit(0), _copies(F.col("_rate"), F.col(id_col)))
-    return with_kind(docs, text_col, signs).join(small, "_kind").withColumn("_copy", F.explode(copies)).select(docs.columns)
+    copies = F.array_repeat(F.lit(0), _copies(F.col("rate"), F.col("doc_id")))
+    # The row travels as one value, so its column names never meet those used here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    small = F.broadcast(rates.select(F.col("kind").alias("_kind"), "rate"))  # a row per kind
+    return with_kind(rows, "text", signs).join(small, "_kind").select("row", F.explode(copies)).select("row.*")

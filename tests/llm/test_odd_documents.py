@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm import jobs
+from fleetlens.llm.corpus import keep_rows
 from fleetlens.llm.exact_dedup import exact_duplicates
 from fleetlens.llm.fingerprints import document_fingerprints
 from fleetlens.llm.language import fit_language_model, identify_language, with_known_language
@@ -71,6 +72,23 @@ def test_filters_keep_columns(spark, odd):
         kept.write.format("noop").mode("overwrite").save()
 
 
+def test_filters_leave_clashing_columns_alone(spark):
+    names = ["_copy", "_kind", "_rate", "_n", "_words", "copy", "key", "row", "rate", "Doc_Id2"]
+    rows = [(i, text, *[f"{name} {i}" for name in names]) for i, text in enumerate(["one", "two", None, "one"])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    keepers = docs.select(F.col("doc_id").alias("keep_id"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("keep_sha256"))
+    mixed = mixed_documents(docs, _labelled(spark), {"good": 0.5, "poor": 0.5})
+    assert mixed.columns == docs.columns and set(mixed.collect()) <= set(docs.collect())
+    assert sorted(keep_rows(docs.union(docs), keepers).collect()) == sorted(docs.collect())
+
+
+def test_texts_are_dealt_out_once_to_keep_rows(spark, odd, scratch_dir):
+    for name, rows in (("docs", odd), ("keepers", odd.select(F.col("doc_id").alias("keep_id"), F.lit("").alias("keep_sha256")))):
+        rows.write.parquet(f"{scratch_dir}/{name}")
+    joined = keep_rows(spark.read.parquet(f"{scratch_dir}/docs"), spark.read.parquet(f"{scratch_dir}/keepers").hint("merge"))
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_exactly_one_of_repeated_rows_is_kept(odd):
     found = exact_duplicates(odd).where(F.col("text_sha256") == F.sha2(F.lit("one").cast("binary"), 256)).collect()
     assert [r["kept"] for r in found].count(True) == 1 and {r["keep_id"] for r in found} == {5}
