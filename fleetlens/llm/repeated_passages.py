@@ -6,7 +6,7 @@ are compared at first, and only at positions that are 0, 1 or 3 modulo 7. Any
 difference modulo 7 is the difference of two of these, so whatever the positions of
 two equal windows, some 7 words within them stand at such a position in both. Anchors
 found in one place only rule out all the windows they stand for; around the others the
-whole windows are compared.
+whole windows are compared. Whole copies of a text are told by their digests beforehand.
 
 Within a task, anchors and windows that many documents share are settled at once, and
 only one of each goes on to be compared with the other tasks. So no frequent passage
@@ -22,11 +22,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import portions, text_bytes, whole_text
+from fleetlens.llm.corpus import join_groups, portions, text_bytes, whole_text
 
 WINDOW = 13
 ANCHOR = 7
@@ -154,12 +154,14 @@ def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text without the words under the windows that begin at ``places``; words are joined by one space."""
     for batch in portions(batches):
         texts, totals, removed = [], [], []
-        for text, version, places in zip(batch.column("content"), batch.column("version"), batch.column("places")):
+        for text, version, copied, places in zip(*(batch.column(c) for c in ("content", "version", "copied", "places"))):
             words = text.as_py().split()
             totals.append(len(words))
             where = places.values.to_numpy() if places.is_valid else np.empty(0, np.int64)
             where = where[where >> PLACE_BITS == version.as_py()] & ((1 << PLACE_BITS) - 1)
-            if len(where):
+            if copied.as_py() and len(words) >= WINDOW:
+                words = []
+            elif len(where):
                 covered = np.zeros(len(words) + 1, np.int64)
                 np.add.at(covered, where, 1)
                 np.add.at(covered, where + WINDOW, -1)
@@ -186,6 +188,11 @@ def _rows_of(part: Callable[[Portion], pa.RecordBatch]) -> Callable[[Iterator[pa
     return rows
 
 
+def _follows(first: str, doc_id: Column) -> Column:
+    """Whether a document comes after the first one; those without an id come last."""
+    return doc_id.isNull() & F.col(first).isNotNull() | F.coalesce(F.col(first) < doc_id, F.lit(False))
+
+
 def _without_repeats(docs: DataFrame, id_col: str, text_col: str, result: Callable, kept: T.StructField) -> DataFrame:
     id_type = docs.schema[id_col].dataType
     found = T.StructType(
@@ -198,18 +205,25 @@ def _without_repeats(docs: DataFrame, id_col: str, text_col: str, result: Callab
     schema = T.StructType(
         [T.StructField("doc_id", id_type), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), kept]
     )
-    # Texts are dealt out by id once; all steps below read that same exchange. Rows that
-    # share an id get versions. An id within a struct equals itself even if it is NULL.
+    id_of, content = F.col("document.doc_id"), whole_text(text_col).cast("binary")
+    # An id within a struct equals itself even if it is NULL.
+    named = docs.select(F.struct(F.col(id_col).alias("doc_id")).alias("document"), content.alias("content"))
+
+    # A text that an earlier document has word for word is a repeat as a whole.
+    digests = named.select("document", F.sha2("content", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min(id_of).alias("first"))
+    copies = join_groups(digests, firsts, ["digest"]).where(_follows("first", id_of)).groupBy("document").agg(F.collect_set("digest").alias("copies"))
+
+    # Texts are dealt out by id once; all steps below read that same exchange. Rows that share an id get versions.
     version = F.dense_rank().over(Window.partitionBy("document").orderBy("content")).cast("bigint")
-    texts = docs.select(
-        F.struct(F.col(id_col).alias("doc_id")).alias("document"), whole_text(text_col).cast("binary").alias("content")
-    ).withColumn("version", version)
+    copied = F.coalesce(F.array_contains("copies", F.sha2("content", 256)), F.lit(False))
+    texts = named.withColumn("version", version).join(copies, "document", "left").withColumn("copied", copied).drop("copies")
 
     def with_places(places: DataFrame) -> DataFrame:
         listed = places.groupBy(F.struct("doc_id").alias("document")).agg(F.collect_list("place").alias("places"))
-        return texts.join(listed, "document", "left").select("document.doc_id", "content", "version", "places")
+        return texts.join(listed, "document", "left").select("document.doc_id", "content", "version", "copied", "places")
 
-    anchors = texts.select("document.doc_id", "content", "version").mapInArrow(_rows_of(Portion.anchors), found)
+    anchors = texts.where("not copied").select("document.doc_id", "content", "version").mapInArrow(_rows_of(Portion.anchors), found)
     anchors = anchors.repartition(F.shiftrightunsigned("key", 16)).withColumns(  # dealt out as they are, then unpacked
         {"key": F.shiftrightunsigned("key", 16), "place": F.shiftleft("place", 16).bitwiseOR(F.col("key").bitwiseAND(0xFFFF))}
     )
@@ -217,9 +231,8 @@ def _without_repeats(docs: DataFrame, id_col: str, text_col: str, result: Callab
     same = Window.partitionBy("key")
     ids = {"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same), "lost": F.count_if(F.isnull("doc_id")).over(same)}
     shared = anchors.withColumns(ids).where(settled | (F.col("first") < F.col("last")) | F.col("first").isNotNull() & (F.col("lost") > 0))
-    windows = with_places(shared).where("places is not null").mapInArrow(_rows_of(Portion.windows), found)
-    later = F.col("doc_id").isNull() & F.col("first").isNotNull() | (F.col("first") < F.col("doc_id"))
-    repeats = windows.withColumn("first", F.min("doc_id").over(same)).where(settled | later)
+    windows = with_places(shared).where("places is not null and not copied").mapInArrow(_rows_of(Portion.windows), found)
+    repeats = windows.withColumn("first", F.min("doc_id").over(same)).where(settled | _follows("first", F.col("doc_id")))
     return with_places(repeats).mapInArrow(result, schema)
 
 
