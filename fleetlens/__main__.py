@@ -4,10 +4,10 @@
         --output /bi/asset_health --as-of 2024-01-31T00:00:00Z
 
 On a cluster, ship the package and submit this file:
-``spark-submit --py-files fleetlens.zip fleetlens/__main__.py asset_health_report ...``. The report is published
-under ``snapshot=<clock>``, other jobs under ``job=<name>``; each run gets a folder
-of its own there, and ``fleetlens.runs.read_runs`` reads the latest. Without ``--output`` the job's row
-count is printed instead. The clock is the current time unless ``--as-of`` sets
+``spark-submit --py-files fleetlens.zip fleetlens/__main__.py asset_health_report ...``. The
+result takes the place of what is in the ``--output`` folder; without one the job's row
+count is printed instead. ``health_changes`` needs ``--history``, a folder where each run
+keeps its snapshot for the next one to compare with. The clock is the current time unless ``--as-of`` sets
 another. ``--table positions=fleet.positions`` reads a source from the session's
 catalog, which may itself point to a database.
 """
@@ -20,8 +20,8 @@ import inspect
 import sys
 
 from fleetlens.config import ReportParams, parse_as_of
+from fleetlens.outputs import replace_folder
 from fleetlens.plans import jobs, maintenance, sinks
-from fleetlens.runs import write_run
 from fleetlens.session import build_session
 from fleetlens.sources.relational import FleetSources, TableSource
 from fleetlens.streaming import gateway_outages, summary_upsert
@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     parser.add_argument("--as-of", help="report clock, ISO 8601 (UTC if no offset); default: now")
     parser.add_argument("--table", action="append", default=[], metavar="SOURCE=TABLE", help="read a source from a catalog table")
+    parser.add_argument("--since", help="where the heartbeat jobs begin to read the log; default: four days before the clock")
     parser.add_argument("--history", help="folder of stored snapshots, for health_changes")
     parser.add_argument("--display-headers", action="store_true", help="publish the report under the dashboard's headers")
     parser.add_argument("--master", help="Spark master when not launched by spark-submit")
@@ -77,12 +78,20 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if "params" in inspect.signature(fn).parameters:
         kwargs["params"] = ReportParams().with_as_of(as_of)
+    if "log_start" in inspect.signature(fn).parameters:
+        kwargs["log_start"] = parse_as_of(args.since) if args.since else parse_as_of(as_of) - dt.timedelta(days=4)
     if args.job == "health_changes":
-        today = parse_as_of(as_of)
-        kwargs |= {"history_dir": args.history, "before": today - dt.timedelta(days=1), "after": today}
-    df = fn(spark, source, **kwargs)
+        if not args.history:
+            parser.error("health_changes needs --history")
+        try:
+            df = sinks.changes_since_last_snapshot(spark, source, args.history, as_of, kwargs["params"])
+        except sinks.NoEarlierSnapshot as first:
+            print(first)
+            return 0
+    else:
+        df = fn(spark, source, **kwargs)
     if args.output:
-        write_run(df, args.output, f"job={args.job}", args.format)
+        replace_folder(df, args.output, args.format)
     else:
         print(df.count())
     return 0

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from fleetlens.config import DISPLAY_HEADERS, ReportParams, parse_as_of
 from fleetlens.functions import timefns
 from fleetlens.operators import projections
+from fleetlens.outputs import read_folder, replace_folder
 from fleetlens.plans import report
-from fleetlens.runs import latest_runs, read_runs, write_run
 from fleetlens.session import shared_dir
 from fleetlens.sources.relational import FleetSources, fleet_sources
 
@@ -27,11 +27,6 @@ def dataset_key(base: str | FleetSources) -> str:
     return hashlib.sha1(getattr(base, "base_dir", base).encode("utf-8")).hexdigest()[:12]
 
 
-def snapshot_part(as_of) -> str:
-    """Folder of one report clock's runs (no ':' so any file system takes it)."""
-    return f"snapshot={parse_as_of(as_of).strftime('%Y%m%dT%H%M%S.%f')}"
-
-
 def publish_report(
     spark: SparkSession,
     base_dir: str,
@@ -41,10 +36,9 @@ def publish_report(
     fmt: str = "parquet",
     display_headers: bool = False,
 ) -> DataFrame:
-    """Compute the report at ``as_of``, publish it under ``output_dir`` and read it back.
+    """Compute the report at ``as_of``, put it in ``output_dir`` in place of an earlier one and read it back.
 
-    Column names and types travel in the files (Parquet by default). Publishing the
-    same clock again takes the earlier run's place.
+    Column names and types travel in the files (Parquet by default).
     With ``display_headers`` the columns carry the dashboard's display headers
     instead of their snake_case names (CSV output for spreadsheet-style tools).
     """
@@ -54,9 +48,8 @@ def publish_report(
     rep = report.asset_health_report(fleet_sources(spark, base_dir), params)
     if display_headers:
         rep = projections.project_rename(rep, DISPLAY_HEADERS)
-    part = snapshot_part(params.as_of)
-    write_run(rep, output_dir, part, fmt)
-    return read_runs(spark, output_dir, rep.schema, fmt, part)
+    replace_folder(rep, output_dir, fmt)
+    return read_folder(spark, output_dir, rep.schema, fmt)
 
 
 def asset_health_export(
@@ -75,15 +68,20 @@ DAY_BEFORE = _dt.datetime(2024, 1, 30)
 DAY_AFTER = _dt.datetime(2024, 1, 31)
 
 
+class NoEarlierSnapshot(LookupError):
+    """There is nothing yet to compare a snapshot with."""
+
+
 def merge_snapshot(spark: SparkSession, src: FleetSources, history_dir: str, as_of, params: ReportParams) -> None:
     """Merge one report run into the history keyed by (as_of, position_id).
 
-    Each clock is a part of its own, so a rerun takes the place of that clock's rows.
+    Each clock has a folder of its own, so a rerun takes the place of that clock's rows.
     """
     at = parse_as_of(as_of)
     rep = report.asset_health_report(src, params.with_as_of(at)).withColumn("as_of", timefns.ntz_literal(at))
     names = [column.split()[0] for column in HISTORY_SCHEMA.split(", ")]
-    write_run(rep.select(names), history_dir, snapshot_part(at))
+    # No ':' in the name, so that any file system takes it.
+    replace_folder(rep.select(names), f"{history_dir}/snapshot={at.strftime('%Y%m%dT%H%M%S.%f')}")
 
 
 def health_snapshot_upsert(
@@ -98,7 +96,7 @@ def health_snapshot_upsert(
     out = history_dir or shared_dir(spark, "fleetlens", "health_snapshots", dataset_key(base_dir))
     for as_of in snapshots:
         merge_snapshot(spark, src, out, as_of, params or ReportParams())
-    history = read_runs(spark, out, HISTORY_SCHEMA)
+    history = read_folder(spark, out, HISTORY_SCHEMA)
     return history.select("as_of", "position_id", "connected", "problem_1", "last_signal_at")
 
 
@@ -106,7 +104,7 @@ def compare_snapshots(spark: SparkSession, history_dir: str, before, after) -> D
     """Positions whose connectivity or first problem differs between two stored clocks, or that only one of them holds."""
 
     def side(as_of, name: str) -> DataFrame:
-        rows = read_runs(spark, history_dir, HISTORY_SCHEMA, part=snapshot_part(as_of))
+        rows = read_folder(spark, history_dir, HISTORY_SCHEMA).where(F.col("as_of") == timefns.ntz_literal(parse_as_of(as_of)))
         place = F.struct("company_id", "facility_id", "last_signal_at").alias(f"place_{name}")
         return rows.select(
             "position_id", place, F.col("connected").alias(f"connected_{name}"), F.col("problem_1").alias(f"problem_{name}")
@@ -129,23 +127,27 @@ def compare_snapshots(spark: SparkSession, history_dir: str, before, after) -> D
     )
 
 
-def health_changes(
-    spark: SparkSession,
-    base_dir: str,
-    history_dir: str | None = None,
-    before: _dt.datetime = DAY_BEFORE,
-    after: _dt.datetime = DAY_AFTER,
-    params: ReportParams | None = None,
+def changes_since_last_snapshot(
+    spark: SparkSession, base_dir: str, history_dir: str, as_of, params: ReportParams | None = None
 ) -> DataFrame:
-    """What changed between two daily reports, for the team that follows up on new faults.
+    """Take the snapshot at ``as_of`` and compare it with the latest earlier one in the history.
 
-    Snapshots that the history lacks are taken first. A daily run thus compares the
-    stored report of the day before, as the sources keep only the latest signals.
+    The sources keep only the latest signals, so an earlier state can't be worked out
+    later: the first run stores its snapshot for the next one and raises NoEarlierSnapshot.
     """
-    src = fleet_sources(spark, base_dir)
+    at = parse_as_of(as_of)
+    merge_snapshot(spark, fleet_sources(spark, base_dir), history_dir, at, params or ReportParams())
+    earlier = read_folder(spark, history_dir, HISTORY_SCHEMA).where(F.col("as_of") < timefns.ntz_literal(at))
+    before = earlier.agg(F.max("as_of")).first()[0]
+    if before is None:
+        raise NoEarlierSnapshot(f"{history_dir} had no snapshot before {at}; the next run can compare with this one")
+    return compare_snapshots(spark, history_dir, before, at)
+
+
+def health_changes(
+    spark: SparkSession, base_dir: str, history_dir: str | None = None, params: ReportParams | None = None
+) -> DataFrame:
+    """What changed between the reports of two days, for the team that follows up on new faults."""
     out = history_dir or shared_dir(spark, "fleetlens", "health_changes", dataset_key(base_dir), uuid.uuid4().hex)
-    stored = latest_runs(spark, out)
-    for as_of in (before, after):
-        if snapshot_part(as_of) not in stored:
-            merge_snapshot(spark, src, out, as_of, params or ReportParams())
-    return compare_snapshots(spark, out, before, after)
+    merge_snapshot(spark, fleet_sources(spark, base_dir), out, DAY_BEFORE, params or ReportParams())
+    return changes_since_last_snapshot(spark, base_dir, out, DAY_AFTER, params)

@@ -18,7 +18,7 @@ from fleetlens.config import ReportParams
 from fleetlens.operators import aggregates
 from fleetlens.plans import gateways
 from fleetlens.plans.sinks import dataset_key
-from fleetlens.runs import read_runs
+from fleetlens.outputs import read_folder
 from fleetlens.session import shared_dir
 from fleetlens.sources import schemas
 from fleetlens.sources.relational import stream_glob
@@ -54,7 +54,7 @@ def run_gateway_outage_stream(
 
 def read_outage_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The outage report over all batches so far."""
-    counts = read_runs(spark, f"{work_dir}/counts", COUNTS_SCHEMA)
+    counts = read_folder(spark, f"{work_dir}/counts", COUNTS_SCHEMA)
     totals = counts.groupBy("facility_id", "heartbeat_at").agg(F.sum("items").alias("items"))
     return aggregates.outage_times_by_facility(totals).select("facility_id", "outage_times")
 

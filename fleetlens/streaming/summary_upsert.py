@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens import config
 from fleetlens.functions import jsonfields
 from fleetlens.plans.sinks import dataset_key
-from fleetlens.runs import read_runs
+from fleetlens.outputs import read_folder
 from fleetlens.session import shared_dir
 from fleetlens.sources.relational import stream_glob
 from fleetlens.sources import schemas
@@ -58,7 +58,7 @@ def run_daily_summary_upsert(
 
 def read_latest_summaries(spark: SparkSession, work_dir: str) -> DataFrame:
     """The latest daily summary per activator over all batches so far."""
-    return latest_per_activator(read_runs(spark, f"{work_dir}/latest", TARGET_SCHEMA))
+    return latest_per_activator(read_folder(spark, f"{work_dir}/latest", TARGET_SCHEMA))
 
 
 def daily_summary_upsert_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -8,13 +8,14 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetlens.config import ReportParams
 from fleetlens.plans import jobs, sinks
-from fleetlens.runs import read_runs, write_run
+from fleetlens.outputs import read_folder, replace_folder
 from fleetlens.sources import schemas
-from fleetlens.streaming import gateway_outages, summary_upsert
+from fleetlens.streaming import batches, gateway_outages, summary_upsert
 
 from .conftest import data_dir
 
@@ -49,7 +50,7 @@ def test_export_round_trip_and_rerun(spark, scratch_dir):
     assert [(f.name, f.dataType) for f in first.schema] == [(f.name, f.dataType) for f in report.schema]
     assert rows_of(first) == rows_of(report)
     again = sinks.asset_health_export(spark, base, out)
-    assert again.count() == report.count()
+    assert again.count() == spark.read.parquet(out).count() == report.count()
     assert again.select("position_id").distinct().count() == report.count()
 
 
@@ -125,15 +126,11 @@ def test_daily_summary_upsert_stream_restart(spark, scratch_dir):
     for f in files[2:]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
     summary_upsert.run_daily_summary_upsert(spark, incoming, work, max_files_per_trigger=1)
-    # A crash while a batch writes leaves part of its folder and no commit; the batch runs again.
+    # After a crash once a batch was written but not committed, the batch runs again.
     last = max(os.listdir(os.path.join(work, "checkpoint", "commits")), key=lambda f: int(f) if f.isdigit() else -1)
     for name in (last, f".{last}.crc"):
         if os.path.exists(path := os.path.join(work, "checkpoint", "commits", name)):
             os.remove(path)
-    batch = os.path.join(work, "latest", f"batch={last}")
-    (run,) = (f for f in os.listdir(batch) if f.startswith("run="))
-    for half in (os.path.join(batch, run), os.path.join(work, "latest", "_runs", run.removeprefix("run="))):
-        os.remove(os.path.join(half, next(f for f in os.listdir(half) if f.endswith(".parquet"))))
     summary_upsert.run_daily_summary_upsert(spark, incoming, work, max_files_per_trigger=1)
     got = summary_upsert.read_latest_summaries(spark, work)
     assert rows_of(got.select("activator_id", "report_id", "created_at", "report")) == _latest_daily_by_python(base)
@@ -275,17 +272,12 @@ def test_publish_with_display_headers(spark, scratch_dir):
     assert back.count() == jobs.asset_health_report(spark, base).count()
 
 
-def test_publish_report_replaces_only_its_clock(spark, scratch_dir):
+def test_publish_report_replaces_an_earlier_day(spark, scratch_dir):
     base = data_dir(SMALL)
     out = os.path.join(scratch_dir, "bi")
-    day_one = rows_of(sinks.publish_report(spark, base, out, as_of="2024-01-30T00:00:00Z"))
-    day_two = rows_of(sinks.publish_report(spark, base, out, as_of="2024-01-31T00:00:00Z"))
-    again = rows_of(sinks.publish_report(spark, base, out, as_of="2024-01-31T00:00:00Z"))
-    assert again == day_two == rows_of(jobs.asset_health_report(spark, base))
-    assert sorted(f for f in os.listdir(out) if f.startswith("snapshot=")) == [
-        "snapshot=20240130T000000.000000", "snapshot=20240131T000000.000000"
-    ]
-    assert read_runs(spark, out, "position_id bigint").count() == sum(day_one.values()) + sum(day_two.values())
+    for day in ("2024-01-30T00:00:00Z", "2024-01-31T00:00:00Z", "2024-01-31T00:00:00Z"):
+        sinks.publish_report(spark, base, out, as_of=day)
+    assert rows_of(spark.read.parquet(out)) == rows_of(jobs.asset_health_report(spark, base))
 
 
 def test_report_ignores_session_time_zone(spark):
@@ -419,28 +411,38 @@ def test_streams_without_qualifying_rows_give_empty_tables(spark, scratch_dir):
     assert summary_upsert.daily_summary_upsert_stream(spark, scratch_dir).count() == 0
 
 
-def test_snapshots_within_a_second_and_empty_reruns(spark, scratch_dir):
-    rows = spark.createDataFrame([(1,), (2,)], "position_id bigint")
-    parts = [sinks.snapshot_part(f"2024-01-31T00:00:00.{fraction}") for fraction in ("25", "75")]
-    for part in parts:
-        write_run(rows, scratch_dir, part)
-    assert read_runs(spark, scratch_dir, rows.schema).count() == 4
-    write_run(rows.where("false"), scratch_dir, parts[0])
-    assert read_runs(spark, scratch_dir, rows.schema).count() == 2
-
-
-def test_runs_leave_other_files_alone(spark, scratch_dir):
-    note = os.path.join(scratch_dir, "note.txt")
-    with open(note, "w") as file:
-        file.write("kept")
-    rows = spark.createDataFrame([(1,)], "x int")
-    assert read_runs(spark, scratch_dir, rows.schema).count() == 0
-    for _ in range(2):
-        write_run(rows, scratch_dir, "part=1", "csv")
-    # A run that failed half way has files but is not listed.
-    rows.write.csv(os.path.join(scratch_dir, "part=1", "run=99999999999999999999-x"))
-    assert read_runs(spark, scratch_dir, rows.schema, "csv").collect() == rows.collect()
-    assert os.path.exists(note)
+def test_stream_stopped_inside_a_batch(spark, scratch_dir, monkeypatch):
+    base, work = data_dir("odd"), os.path.join(scratch_dir, "work")
+    written = []
+
+    def fails_once(rows, folder):
+        replace_folder(rows, folder)
+        written.append(folder)
+        if len(written) == 2:
+            raise OSError("stopped here by the test")
+
+    folder = os.path.join(scratch_dir, "parts")
+    _split_source(spark, base, "gateways", folder, 4)
+    monkeypatch.setattr(batches, "replace_folder", fails_once)
+    with pytest.raises(StreamingQueryException):
+        gateway_outages.run_gateway_outage_stream(spark, folder, work, max_files_per_trigger=1)
+    gateway_outages.run_gateway_outage_stream(spark, folder, work, max_files_per_trigger=1)
+    assert len(written) == 5 and written[1] == written[2]
+    assert rows_of(gateway_outages.read_outage_table(spark, work)) == rows_of(jobs.gateway_outage_report(spark, base))
+
+
+def test_folders_are_replaced_and_nothing_is_deleted(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "a\nb"), (2, "c")], "x int, y string")
+    table = os.path.join(scratch_dir, "table")
+    assert read_folder(spark, table, rows.schema).count() == 0
+    for part, fmt in (("p=1", "parquet"), ("p=2", "parquet"), ("p=1", "parquet")):
+        replace_folder(rows, os.path.join(table, part), fmt)
+    assert read_folder(spark, table, rows.schema).count() == spark.read.parquet(table).count() == 4
+    replace_folder(rows.where("false"), os.path.join(table, "p=1"))
+    assert read_folder(spark, table, rows.schema).count() == 2
+    assert len(os.listdir(os.path.join(table, "_replaced"))) == 2
+    replace_folder(rows, os.path.join(scratch_dir, "sheet"), "csv")
+    assert sorted(read_folder(spark, os.path.join(scratch_dir, "sheet"), rows.schema, "csv").collect()) == sorted(rows.collect())
 
 
 def test_health_changes(spark, scratch_dir):
@@ -463,7 +465,7 @@ def test_changes_include_positions_of_one_snapshot_only(spark, scratch_dir):
     days = dt.datetime(2024, 1, 30), dt.datetime(2024, 1, 31)
     for day, rows in zip(days, ([(1, "Sim"), (2, "Sim"), (3, None)], [(2, "Não"), (3, None), (4, "Sim")])):
         full = [(day, position, connected, "Normal", day, 7, day.day) for position, connected in rows]
-        write_run(spark.createDataFrame(full, sinks.HISTORY_SCHEMA), scratch_dir, sinks.snapshot_part(day))
+        replace_folder(spark.createDataFrame(full, sinks.HISTORY_SCHEMA), f"{scratch_dir}/snapshot={day:%Y%m%d}")
     found = {tuple(r) for r in sinks.compare_snapshots(spark, scratch_dir, *days).collect()}
     assert found == {
         (1, 7, 30, days[0], "Sim", None, "Normal", None),
