@@ -84,6 +84,14 @@ def typed_report_key(report: Column, report_type: str) -> Column:
     return F.when(qualifies, F.variant_get(ident, "$", "string"))
 
 
+def reported_value(report: Column, key: str) -> Column:
+    """A struct of the report's ``id`` and the text of one field, ``value``; the id is NULL unless it is a JSON string."""
+    parsed = _whole_object(report, [T.StructField("id", T.VariantType()), T.StructField(key, T.StringType())])
+    ident = parsed.getField("id")
+    text_id = F.when(F.schema_of_variant(ident) == F.lit("STRING"), F.variant_get(ident, "$", "string"))
+    return F.struct(text_id.alias("id"), parsed.getField(key).alias("value"))
+
+
 def measure_label(details: Column) -> Column:
     """Label of the first measure; NULL when any step is missing or the text is invalid.
 

@@ -21,6 +21,9 @@ _NO = config.CONNECTED_NO
 _YES = config.CONNECTED_YES
 _GW = config.PROBLEM_GATEWAY_OFFLINE
 
+#: Distinct counts keep 2^17 registers at most, which is off by about 0.3 %.
+DISTINCT_BITS = 17
+
 
 def _count_if(cond) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
@@ -214,7 +217,7 @@ def reporting_activators_approx(src: FleetSources) -> DataFrame:
     """Distinct activators per company that sent a daily report.
 
     One sketch per company, which starts small and grows with its activators up to
-    a few kilobytes; the relative error is about 0.6%.
+    a hundred kilobytes; the relative error is about 0.3%.
     """
     active = filters.active_positions(src.positions, src.boards, src.assets, src.facilities, src.companies)
     reporting = joins.daily_reports(src.summaries).select("activator_id").distinct()
@@ -222,7 +225,35 @@ def reporting_activators_approx(src: FleetSources) -> DataFrame:
         active.select("company_id", "activator_id")
         .join(reporting, "activator_id", "left_semi")
         .groupBy("company_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("activator_id", 14)).alias("daily_activators"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("activator_id", DISTINCT_BITS)).alias("daily_activators"))
+    )
+
+
+def fleet_totals(report: DataFrame) -> DataFrame:
+    """Positions, dropouts and distinct devices at every level of ownership, for drill-down.
+
+    A level groups by its own column and those above it. Devices are counted by one
+    sketch per asset, and the levels above merge those instead of the device ids.
+    """
+    owners = ["representative", "company_id", "facility_id", "asset_id"]
+    totals = {
+        "positions": F.count(F.lit(1)),
+        "disconnected": _count_if(F.col("connected") == _NO),
+        "gateway_offline": _count_if(F.col("problem_1") == _GW),
+    }
+    assets = report.groupBy(owners).agg(
+        *[total.alias(name) for name, total in totals.items()], F.hll_sketch_agg("activator_id", DISTINCT_BITS).alias("sketch")
+    )
+    # Each level leaves out one more owner, which sets one more bit of the grouping id.
+    level = F.element_at(F.array(*map(F.lit, ("asset", "facility", "company", "representative", "fleet"))), F.bit_count("left_out") + 1)
+    return (
+        assets.rollup(owners)
+        .agg(
+            F.grouping_id().alias("left_out"),
+            *[F.sum(name).alias(name) for name in totals],
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"),
+        )
+        .select(level.alias("level"), *owners, *totals, "devices")
     )
 
 

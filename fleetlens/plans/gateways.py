@@ -27,6 +27,8 @@ def gateway_items(gateways: DataFrame, params: ReportParams) -> DataFrame:
         numeric.whole_number(text.strip_unprintable(F.col("facility_id"))).alias("facility_id"),
         "health_check_ms",
         heartbeat.alias("heartbeat_at"),
+        "network",
+        "hardware",
     ).withColumn(
         "connected",
         classify.gateway_connected(

@@ -532,6 +532,12 @@ def fleet_connectivity_by_company(spark: SparkSession, base_dir: str, params: Re
     return analytics.fleet_connectivity_by_company(rep)
 
 
+def fleet_totals(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Positions, dropouts and devices of the fleet and of each representative, company, facility and asset."""
+    _, _, rep = _report(spark, base_dir, params)
+    return analytics.fleet_totals(rep)
+
+
 def portfolio_connectivity(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
     """Companies, positions, dropouts and explained dropouts per portfolio."""
     _, _, rep = _report(spark, base_dir, params)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.config import CONNECTED_NO, ReportParams
@@ -21,30 +21,39 @@ HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
 
-def _millis(at: dt.datetime) -> int:
+def millis(at: dt.datetime) -> int:
     return (at - EPOCH) // dt.timedelta(milliseconds=1)
 
 
-def _local_millis(at: dt.datetime, params: ReportParams) -> int:
-    return _millis(at) + int(params.offset_hours * HOUR_MS)
+def local_millis(at: dt.datetime, params: ReportParams) -> int:
+    return millis(at) + int(params.offset_hours * HOUR_MS)
 
 
-def _heartbeat_gaps(src: FleetSources, params: ReportParams, log_start: dt.datetime) -> DataFrame:
+def heartbeats_in_period(heartbeats: DataFrame, params: ReportParams, log_start: dt.datetime) -> DataFrame:
+    """``gateway_id`` (cleaned) and ``sent_ms`` (local) of every heartbeat from the log's start to the report clock."""
+    shift = int(params.offset_hours * HOUR_MS)
+    return heartbeats.where(F.col("sent_ms").between(millis(log_start), millis(params.as_of))).select(
+        text.strip_unprintable(F.col("gateway_id")).alias("gateway_id"), (F.col("sent_ms") + shift).alias("sent_ms")
+    )
+
+
+def local_time(ms: str | Column) -> Column:
+    """The time that so many local milliseconds stand for."""
+    return F.timestamp_add("MICROSECOND", (F.col(ms) if isinstance(ms, str) else ms) * 1000, timefns.epoch())
+
+
+def heartbeat_gaps(src: FleetSources, params: ReportParams, log_start: dt.datetime) -> DataFrame:
     """Each heartbeat in the log's period with the gateway's next one, in local milliseconds.
 
     ``next_ms`` is NULL for a gateway's last heartbeat, ``until_ms`` is then the report
     clock; ``first`` marks its first one and ``down`` a silence longer than the limit.
     A gateway sends a bounded number of heartbeats in the period, so ordering them stays cheap.
     """
-    now, shift = _millis(params.as_of), int(params.offset_hours * HOUR_MS)
-    beats = src.heartbeats.where(F.col("sent_ms").between(_millis(log_start), now))
-    beats = beats.select(
-        text.strip_unprintable(F.col("gateway_id")).alias("gateway_id"), (F.col("sent_ms") + shift).alias("sent_ms")
-    ).distinct()
+    beats = heartbeats_in_period(src.heartbeats, params, log_start).distinct()
     order = Window.partitionBy("gateway_id").orderBy("sent_ms")
     gaps = beats.withColumns(
         {"next_ms": F.lead("sent_ms").over(order), "first": F.lag("sent_ms").over(order).isNull()}
-    ).withColumn("until_ms", F.coalesce("next_ms", F.lit(now + shift)))
+    ).withColumn("until_ms", F.coalesce("next_ms", F.lit(local_millis(params.as_of, params))))
     return gaps.withColumn("down", F.col("until_ms") - F.col("sent_ms") > params.gateway_max_age_minutes * 60_000)
 
 
@@ -56,23 +65,23 @@ def gateway_outage_history(
     Heartbeats outside the log's period are ignored. The last silence of a gateway
     may still go on at the report clock; it has no end then.
     """
-    gaps = _heartbeat_gaps(fleet_sources(spark, base_dir), params or ReportParams(), log_start)
+    return outage_rows(heartbeat_gaps(fleet_sources(spark, base_dir), params or ReportParams(), log_start))
 
-    def time(ms: str):
-        return F.timestamp_add("MICROSECOND", F.col(ms) * 1000, timefns.epoch())
 
+def outage_rows(gaps: DataFrame) -> DataFrame:
+    """The silences among the gaps as ``gateway_id``, ``started_at``, ``ended_at`` and ``minutes``."""
     return gaps.where("down").select(
         "gateway_id",
-        time("sent_ms").alias("started_at"),
-        time("next_ms").alias("ended_at"),
+        local_time("sent_ms").alias("started_at"),
+        local_time("next_ms").alias("ended_at"),
         ((F.col("until_ms") - F.col("sent_ms")) / 60_000).alias("minutes"),
     )
 
 
-def _gateway_places(src: FleetSources, params: ReportParams) -> DataFrame:
+def gateway_places(src: FleetSources, params: ReportParams, *more: Column) -> DataFrame:
     """Each gateway with its facility; one listed under several facilities belongs to each."""
     items = gateway_items(src.gateways, params).where("facility_id is not null")
-    return items.select("gateway_id", "facility_id").distinct()
+    return items.select("gateway_id", "facility_id", *more).distinct()
 
 
 def _cut_spans(spans: DataFrame, slot_ms: int) -> DataFrame:
@@ -98,13 +107,13 @@ def facility_gateway_downtime(
     A gateway is monitored from its first heartbeat to the report clock.
     """
     src, params = fleet_sources(spark, base_dir), params or ReportParams()
-    end = F.lit(_local_millis(params.as_of, params))
+    end = F.lit(local_millis(params.as_of, params))
     monitored = F.struct(F.lit(False).alias("down"), F.col("sent_ms").alias("from_ms"), end.alias("to_ms"))
     silent = F.struct(F.lit(True).alias("down"), F.col("sent_ms").alias("from_ms"), F.col("until_ms").alias("to_ms"))
     spans = F.array_compact(F.array(F.when(F.col("first"), monitored), F.when(F.col("down"), silent)))
-    parts = _cut_spans(_heartbeat_gaps(src, params, log_start).select("gateway_id", F.inline(spans)), DAY_MS)
+    parts = _cut_spans(heartbeat_gaps(src, params, log_start).select("gateway_id", F.inline(spans)), DAY_MS)
     length = F.col("to_ms") - F.col("from_ms")
-    days = parts.join(_gateway_places(src, params), "gateway_id").groupBy("facility_id", "slot").agg(
+    days = parts.join(gateway_places(src, params), "gateway_id").groupBy("facility_id", "slot").agg(
         F.count(F.when(~F.col("down"), 1)).alias("gateways"),  # a gateway is monitored in one stretch
         F.sum(F.when(F.col("down"), 0).otherwise(length)).alias("monitored_ms"),
         F.sum(F.when(F.col("down"), length).otherwise(0)).alias("down_ms"),
@@ -140,7 +149,7 @@ def outage_time_attribution(
     shift = F.lit(int(params.offset_hours * 3_600_000_000))
     signal = F.timestamp_add("MICROSECOND", shift, F.col("last_acquisition_at"))
     at = F.timestamp_diff("MICROSECOND", timefns.epoch(), F.col("last_signal_at"))
-    in_log = F.coalesce(F.col("at") >= _local_millis(log_start, params) * 1000, F.lit(False))
+    in_log = F.coalesce(F.col("at") >= local_millis(log_start, params) * 1000, F.lit(False))
     signals = (
         active.where(connected == CONNECTED_NO)
         .select("position_id", "facility_id", signal.alias("last_signal_at"))
@@ -150,8 +159,8 @@ def outage_time_attribution(
         .withColumn("slot", F.when(in_log, timefns.floor_div(F.col("at"), HOUR_MS * 1000)).otherwise(-F.col("position_id")))
     )
 
-    gaps = staged(_heartbeat_gaps(src, params, log_start).where("first or down"))
-    places = _gateway_places(src, params)
+    gaps = staged(heartbeat_gaps(src, params, log_start).where("first or down"))
+    places = gateway_places(src, params)
     monitored = gaps.where("first").join(places, "gateway_id").groupBy("facility_id").agg(F.count(F.lit(1)).alias("gateways"))
     outages = gaps.where("down").select("gateway_id", F.col("sent_ms").alias("from_ms"), F.col("until_ms").alias("to_ms"))
     begins = F.struct(F.col("from_ms").alias("ms"), F.lit(1).alias("change"))
@@ -178,6 +187,49 @@ def outage_time_attribution(
     )
 
 
+def live_occurrences(src: FleetSources, params: ReportParams) -> DataFrame:
+    """Occurrences raised up to the report clock on live assets, as they stood then."""
+    as_of = timefns.ntz_literal(params.as_of)
+    assets = src.assets.where("deleted_at is null").select(F.col("id").alias("asset_id"), "facility_id")
+    live = src.occurrences.where(F.col("deleted_at").isNull() & (F.col("created_at") <= as_of))
+    return live.withColumn("closed_at", F.when(F.col("closed_at") <= as_of, F.col("closed_at"))).join(assets, "asset_id")
+
+
+def returning_faults(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Occurrences raised on an asset after an earlier one was closed, to see where repairs don't hold.
+
+    Closings and openings of an asset are put in order together, so they are never paired.
+    """
+    src, params = fleet_sources(spark, base_dir), params or ReportParams()
+    live = live_occurrences(src, params).select("asset_id", "id", "created_at", "closed_at")
+    repair = F.struct("closed_at", "id")
+    before = F.lag(repair).over(Window.partitionBy("asset_id").orderBy("closed_at", "id"))
+    closings = live.where("closed_at is not null").select(
+        "asset_id", F.col("closed_at").alias("at"), F.struct(repair.alias("last"), before.alias("before")).alias("repair")
+    )
+    openings = live.select("asset_id", F.col("created_at").alias("at"), F.struct("id", "closed_at").alias("opened"))
+    order = [F.asc("at"), F.asc(F.isnotnull("opened")), F.asc("repair.last.id")]
+    so_far = Window.partitionBy("asset_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Some are closed before they were raised; those are no repair of their own.
+    own = F.coalesce(F.col("opened.closed_at") <= F.col("at"), F.lit(False)).cast("int")
+    previous = F.when(F.col("repair.last.id") == F.col("opened.id"), F.col("repair.before")).otherwise(F.col("repair.last"))
+    return (
+        closings.unionByName(openings, allowMissingColumns=True)
+        .withColumns({"repairs": F.count("repair").over(so_far), "repair": F.last("repair", ignorenulls=True).over(so_far)})
+        .where("opened is not null")
+        .withColumns({"repairs": F.col("repairs") - own, "previous": previous})
+        .where("repairs > 0")
+        .select(
+            F.col("opened.id").alias("occurrence_id"),
+            "asset_id",
+            F.col("at").alias("created_at"),
+            F.col("previous.id").alias("previous_id"),
+            F.col("repairs").alias("earlier_repairs"),
+            (F.timestamp_diff("MICROSECOND", F.col("previous.closed_at"), F.col("at")) / 86_400_000_000).alias("days_since_repair"),
+        )
+    )
+
+
 def occurrence_backlog_by_month(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
     """Occurrences opened, closed and still open per company and local month, and the mean hours to close.
 
@@ -185,11 +237,8 @@ def occurrence_backlog_by_month(spark: SparkSession, base_dir: str, params: Repo
     """
     src, params = fleet_sources(spark, base_dir), params or ReportParams()
     as_of = timefns.ntz_literal(params.as_of)
-    assets = src.assets.where("deleted_at is null").select(F.col("id").alias("asset_id"), "facility_id")
     facilities = src.facilities.select(F.col("id").alias("facility_id"), "company_id")
-    live = src.occurrences.where(F.col("deleted_at").isNull() & (F.col("created_at") <= as_of))
-    live = live.withColumn("closed_at", F.when(F.col("closed_at") <= as_of, F.col("closed_at")))
-    live = live.join(assets, "asset_id").join(facilities, "facility_id", "left")
+    live = live_occurrences(src, params).join(facilities, "facility_id", "left")
 
     def month(at):
         # Text of a wall time never depends on the session's time zone.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.sources import schemas
+from fleetlens.sources.typed_json import TypedJsonSource, read_typed_json
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,8 @@ def read_source(spark: SparkSession, location, schema: T.StructType) -> DataFram
     if isinstance(location, TableSource):
         table = spark.read.table(location.name)
         return table.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if isinstance(location, TypedJsonSource):
+        return read_typed_json(spark, location.path, schema)
     if isinstance(location, JdbcSource):
         props = dict(location.properties)
         df = spark.read.jdbc(

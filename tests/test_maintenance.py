@@ -27,7 +27,7 @@ def _save(spark, folder, **tables):
 
 
 def test_gateway_outage_history(spark, scratch_dir):
-    at = lambda minutes: maintenance._millis(AS_OF) - minutes * 60_000
+    at = lambda minutes: maintenance.millis(AS_OF) - minutes * 60_000
     rows = [("a", at(200)), ("a\t", at(170)), ("a", at(139)), ("a", at(139)), ("a", at(30)), ("b", at(31)), ("b", None),
             ("b", at(40) // 1000), ("b", at(-5)), ("c", at(0))]
     _save(spark, scratch_dir, heartbeats=rows)
