@@ -33,7 +33,7 @@ _TYPES = {
     "key": pa.binary(), "parent": pa.binary(), "depth": pa.int64(), "conv_id": pa.int64(), "n_convs": pa.int64(),
     "n_children": pa.int64(), "n_leaves": pa.int64(), "saved_tokens": pa.int64(), "ends_sha256": pa.string(),
     "path": pa.binary(), "sizes": pa.list_(pa.int64()), "start": pa.int64(), "parts": pa.list_(_PART_TYPE),
-}
+}
 
 
 class Node:
@@ -105,7 +105,7 @@ class Peeling:
                 "key": node.key, "parent": parent and parent.key, "depth": len(self.open), "conv_id": node.conv_id,
                 "n_convs": node.n_convs, "n_children": node.n_children, "n_leaves": leaves, "saved_tokens": saved,
                 "ends_sha256": ends,
-            }
+            }
         )
 
     def take_rows(self) -> pa.RecordBatch:
