@@ -21,15 +21,16 @@ import sys
 
 from fleetlens.config import ReportParams, parse_as_of
 from fleetlens.outputs import replace_folder
-from fleetlens.plans import jobs, maintenance, sinks
+from fleetlens.plans import jobs, maintenance, outages, signals, sinks
 from fleetlens.session import build_session
 from fleetlens.sources.relational import FleetSources, TableSource
-from fleetlens.streaming import gateway_outages, summary_upsert
+from fleetlens.streaming import gateway_outages, live_outages, summary_upsert
 
 SPECIAL = {
     "asset_health_export": sinks.asset_health_export,
     "health_snapshot_upsert": sinks.health_snapshot_upsert,
     "health_changes": sinks.health_changes,
+    "live_gateway_outages": live_outages.live_gateway_outages,
     "gateway_outage_stream": gateway_outages.gateway_outage_stream,
     "daily_summary_upsert_stream": summary_upsert.daily_summary_upsert_stream,
 }
@@ -38,7 +39,7 @@ SPECIAL = {
 def available_jobs() -> dict:
     found = {
         name: fn
-        for name, fn in {**vars(jobs), **vars(maintenance)}.items()
+        for name, fn in {**vars(jobs), **vars(maintenance), **vars(outages), **vars(signals)}.items()
         if callable(fn) and not name.startswith("_") and inspect.isfunction(fn)
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
     }

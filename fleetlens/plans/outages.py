@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import ReportParams
 from fleetlens.functions import timefns
-from fleetlens.operators.ordering import running_total
+from fleetlens.operators.ordering import running_totals
 from fleetlens.plans.gateways import gateway_items
 from fleetlens.plans.maintenance import DAY_MS, LOG_START, gateway_places, heartbeat_gaps, local_millis, local_time
 from fleetlens.session import staged
@@ -139,14 +139,17 @@ def gateway_outage_peaks(
         .agg(F.sum("monitored").alias("monitored"), F.sum("down").alias("down"))
         .withColumn("day", timefns.floor_div(F.least("ms", F.lit(end - 1)), DAY_MS))  # the clock's own moment opens no day
     )
-    worst = F.max(F.struct(F.col("total").alias("down"), (-F.col("ms")).alias("negated"))).alias("worst")
-    totals = running_total(moments, [F.asc("ms")], F.col("down"), "total").groupBy("day").agg(worst, F.sum("monitored").alias("new"))
-    heard = Window.partitionBy(F.lit(0)).orderBy("day")  # a row per day
-    return totals.select(
-        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
-        F.col("worst.down").alias("peak_down"),
-        F.when(F.col("worst.down") > 0, local_time(-F.col("worst.negated"))).alias("peak_at"),
-        F.sum("new").over(heard).alias("gateways_heard"),
+    totals = running_totals(moments, [F.asc("ms")], {"gateways": F.col("monitored"), "total": F.col("down")})
+    worst = F.max(F.struct("total", (-F.col("ms")).alias("negated"))).alias("worst")
+    return (
+        totals.groupBy("day")
+        .agg(worst, F.max("gateways").alias("gateways_heard"))
+        .select(
+            F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+            F.col("worst.total").alias("peak_down"),
+            F.when(F.col("worst.total") > 0, local_time(-F.col("worst.negated"))).alias("peak_at"),
+            "gateways_heard",
+        )
     )
 
 

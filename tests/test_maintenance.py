@@ -16,21 +16,13 @@ from fleetlens.sources import schemas
 from fleetlens.sources.relational import FleetSources
 
 from .conftest import data_dir
-
-LOCAL = dt.timedelta(hours=-3)
-AS_OF = dt.datetime(2024, 1, 31)
-
-
-def _save(spark, folder, **tables):
-    for name, rows in tables.items():
-        spark.createDataFrame(rows, schemas.ALL_SOURCES[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
-
+from .heartbeats import AS_OF, LOCAL, gateways_by_python, save
 
 def test_gateway_outage_history(spark, scratch_dir):
     at = lambda minutes: maintenance.millis(AS_OF) - minutes * 60_000
     rows = [("a", at(200)), ("a\t", at(170)), ("a", at(139)), ("a", at(139)), ("a", at(30)), ("b", at(31)), ("b", None),
             ("b", at(40) // 1000), ("b", at(-5)), ("c", at(0))]
-    _save(spark, scratch_dir, heartbeats=rows)
+    save(spark, scratch_dir, heartbeats=rows)
     local = lambda minutes: AS_OF + LOCAL - dt.timedelta(minutes=minutes)
     found = {tuple(r) for r in maintenance.gateway_outage_history(spark, scratch_dir).collect()}
     assert found == {("a", local(170), local(139), 31.0), ("a", local(139), local(30), 109.0), ("b", local(31), None, 31.0)}
@@ -49,7 +41,7 @@ def test_occurrence_backlog(spark, scratch_dir):
         (7, None, day(10, 5), None, None),
     ]
     assets = [(10, "", 1, None, None, None, None), (11, "", 1, None, None, None, gone), (12, "", 9, None, None, None, None)]
-    _save(spark, scratch_dir, occurrences=occurrences, assets=assets, facilities=[(1, "", 5)])
+    save(spark, scratch_dir, occurrences=occurrences, assets=assets, facilities=[(1, "", 5)])
     found = sorted(map(tuple, maintenance.occurrence_backlog_by_month(spark, scratch_dir).collect()), key=str)
     month = lambda year, m: dt.date(year, m, 1)
     assert found == [
@@ -61,29 +53,10 @@ def test_occurrence_backlog(spark, scratch_dir):
     ]
 
 
-def _gateways_by_python(spark, base):
-    """Facilities of each gateway, and its heartbeats in local time, from the given tables."""
-    places, beats = defaultdict(set), defaultdict(set)
-    src = FleetSources(spark, base)
-    for r in gateway_items(src.gateways, ReportParams()).collect():
-        if r.facility_id is not None:
-            places[r.gateway_id].add(r.facility_id)
-    clean = strip_unprintable(F.col("gateway_id"))
-    for r in src.heartbeats.select(clean.alias("gateway_id"), "sent_ms").collect():
-        at = maintenance.EPOCH + dt.timedelta(milliseconds=r.sent_ms) if r.sent_ms and r.sent_ms < 10**13 else None
-        if at and maintenance.LOG_START <= at <= AS_OF:
-            beats[r.gateway_id].add(at + LOCAL)
-    outages = {}
-    for gateway, times in beats.items():
-        ends = [*sorted(times), AS_OF + LOCAL]
-        outages[gateway] = [(a, b) for a, b in zip(ends, ends[1:]) if b - a > dt.timedelta(minutes=30)]
-    return places, beats, outages
-
-
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_outage_time_attribution(spark, dataset):
     base = data_dir(dataset)
-    places, beats, outages = _gateways_by_python(spark, base)
+    places, beats, outages = gateways_by_python(spark, base)
     members = defaultdict(set)
     for gateway in beats:
         for facility in places[gateway]:
@@ -106,7 +79,7 @@ def test_outage_time_attribution(spark, dataset):
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_facility_gateway_downtime(spark, dataset):
     base = data_dir(dataset)
-    places, beats, outages = _gateways_by_python(spark, base)
+    places, beats, outages = gateways_by_python(spark, base)
     want = defaultdict(lambda: [0, 0.0, 0.0])
     for gateway, times in beats.items():
         for n in range(5):

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from fleetlens.plans import jobs
+from fleetlens.plans import jobs, maintenance, outages, signals
 
 from .conftest import data_dir
 
@@ -64,3 +64,15 @@ def test_report_scans_are_pruned_and_filtered(spark):
     assert "ReadSchema: struct<facility_id:string,health_check_ms:bigint>" in gateways
     summaries = scan_lines(plan, "summaries")
     assert "ReadSchema: struct<report_id:bigint,report:string>" in summaries
+
+
+@pytest.mark.parametrize(
+    "job",
+    [outages.facility_blackouts, outages.common_cause_outages, outages.gateway_outage_peaks, outages.heartbeat_interval_quantiles,
+     signals.summary_at_last_signal, signals.radio_signal_trend, maintenance.returning_faults],
+)
+def test_ordered_jobs_neither_pair_rows_nor_gather_them(spark, job):
+    plan = physical_plan(job(spark, data_dir("sf0.001")))
+    assert not [node for node in FORBIDDEN if node in plan]
+    # A window over all rows would need them in one partition.
+    assert "SinglePartition" not in plan
