@@ -66,6 +66,23 @@ def report_struct(report: Column) -> Column:
     return _whole_object(report, _REPORT_FIELDS)
 
 
+def exact_report_struct(report: Column) -> Column:
+    """As ``report_struct``, with all digits of long decimal numbers.
+
+    Numbers with a fraction are read as doubles there, which is enough to work with and
+    fast. What may come from a longer number is read again as a variant.
+    """
+    quick = report_struct(report)
+    exact = _whole_object(report, [T.StructField(key, T.VariantType()) for key, _ in REPORT_FIELDS])
+
+    def text(key: str) -> Column:
+        value = quick.getField(key)
+        rounded = value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") & (F.length(value) > 16)
+        return F.when(rounded, F.variant_get(exact.getField(key), "$", "string")).otherwise(value)
+
+    return F.when(quick.isNotNull(), F.struct(*[text(key).alias(key) for key, _ in REPORT_FIELDS]))
+
+
 def report_field_columns(parsed: Column) -> list[Column]:
     """The sixteen fields of a parsed report, named as the report's columns."""
     return [parsed.getField(key).alias(name) for key, name in REPORT_FIELDS]
@@ -95,8 +112,8 @@ def reported_value(report: Column, key: str) -> Column:
 def measure_label(details: Column) -> Column:
     """Label of the first measure; NULL when any step is missing or the text is invalid.
 
-    Measures are first read as texts, so that later ones may be anything.
+    Measures are read as a variant, so they may be anything, and a text that happens to
+    hold JSON stays a text.
     """
-    parsed = _whole_object(details, [T.StructField("measures", T.ArrayType(T.StringType()))])
-    first = F.get(parsed.getField("measures"), F.lit(0))
-    return _whole_object(first, [T.StructField("label", T.StringType())]).getField("label")
+    parsed = _whole_object(details, [T.StructField("measures", T.VariantType())])
+    return F.try_variant_get(parsed.getField("measures"), "$[0].label", "string")

@@ -282,8 +282,11 @@ def _summary_fields(summaries: DataFrame) -> DataFrame:
 
 
 def report_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sixteen fields of each summary report, as text."""
-    return _summary_fields(fleet_sources(spark, base_dir).summaries)
+    """The sixteen fields of each summary report, as text; numbers keep all digits."""
+    parsed = fleet_sources(spark, base_dir).summaries.select(
+        "report_id", jsonfields.exact_report_struct(F.col("report")).alias("r")
+    )
+    return parsed.select("report_id", *jsonfields.report_field_columns(F.col("r")))
 
 
 def firmware_normalize(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from fleetlens.sources import schemas
 from fleetlens.streaming import batches, gateway_outages, summary_upsert
 
 from .conftest import data_dir
+from .heartbeats import AS_OF
 
 SMALL = "sf0.001"
 
@@ -509,6 +511,10 @@ def test_measure_label_reads_the_first_measure_only(spark):
         '{"measures": [5, {"label": "x"}]}': None,
         '{"measures": []}': None,
         '{"measures": [{"other": 1}]}': None,
+        '{"measures": ["{\\"label\\": \\"x\\"}"]}': None,
+        '{"measures": {"label": "x"}}': None,
+        '{"measures": [{"label": null}]}': None,
+        '{"measures": [{"label": " Vaz\\u00e3o "}]}': " Vazão ",
     }
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(measure_label(df["t"])).collect()] == list(texts.values())
@@ -531,3 +537,13 @@ def test_facility_text_is_stripped_before_it_is_read(spark):
     rows = [(str(i), text, 0) for i, text in enumerate(["\t17", "17\n", "1e-30", "n/a"])]
     items = gateway_items(spark.createDataFrame(rows, "gateway_id string, facility_id string, health_check_ms bigint"), ReportParams())
     assert [r.facility_id for r in items.orderBy("raw_gateway_id").collect()] == [17, 17, None, None]
+
+
+def test_report_numbers_keep_their_digits(spark, scratch_dir):
+    # Made-up numbers, as long as no real report has them.
+    numbers = ["12345678901234567890.5", "0.12345678901234567891", "3.600", "-7", "12345678901234567890123456789012345678901234567"]
+    rows = [(i, AS_OF, f'{{"id": {n}, "batch": "{n}", "firmware": [1, {{"a": null}}]}}') for i, n in enumerate(numbers)]
+    spark.createDataFrame(rows, schemas.SUMMARIES).write.parquet(os.path.join(scratch_dir, "summaries.parquet"))
+    for r in jobs.report_fields(spark, scratch_dir).collect():
+        assert Decimal(r.summary_activator_id) == Decimal(numbers[r.report_id]) and r.batch == numbers[r.report_id]
+        assert json.loads(r.firmware) == [1, {"a": None}]
