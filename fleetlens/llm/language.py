@@ -4,8 +4,13 @@ A text is the average of the embeddings of its character runs of three and four
 bytes, hashed into a fixed number of buckets; a linear layer and a softmax turn
 that into one probability per language. The model is trained by stochastic
 gradient descent on a bounded sample of labelled documents. Probabilities are
-then calibrated on documents kept out of training, which also sets the level
-below which a prediction is rejected.
+then calibrated on documents kept out of training.
+
+A softmax is sure of some language even for texts in none that it knows. So the model
+also keeps how frequent each run is in each language. A text whose runs are too rare in
+the language predicted for it is rejected. The level lies between how familiar texts kept
+out of training look in their own language and how familiar they look in the others,
+as texts of an unknown language would.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ BUCKET_BITS = 16
 GRAMS = (3, 4)
 DIMENSIONS = 16
 BYTES_AT_ONCE = 1 << 18
+RAREST = 1e-6  # share of a run that a language has never shown
+PRIOR_RUNS = 30  # so many usual runs are added to a text, as a few words are too short to tell
 
 #: ASCII letters and bytes of other scripts stay, everything else becomes a space.
 _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
@@ -34,13 +41,20 @@ _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(25
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, one row of scores per bucket, a score per language, the calibrated scale and the rejection level."""
+    """Languages, their scores per bucket and in general, the calibrated scale, and what decides on rejection.
+
+    ``familiar`` has the logarithm of each bucket's share per language, ``usual`` its
+    average over known texts.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     bias: np.ndarray
     scale: float
     reject_below: float
+    familiar: np.ndarray
+    usual: float
+    strange_below: float
 
 
 def subword_buckets(values: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,16 +87,31 @@ def _blocks(values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
             yield text[ends[new]], buckets[new]
 
 
-def text_scores(model: LanguageModel, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Calibrated probabilities, one row per text."""
-    count = len(offsets) - 1
-    totals, runs = np.zeros((count, len(model.languages))), np.zeros(count)
+def text_scores(model: LanguageModel, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Calibrated probabilities and familiarity, one row per text and one column per language."""
+    count, kinds = len(offsets) - 1, len(model.languages)
+    tables = np.hstack([model.weights, model.familiar])
+    totals, runs = np.zeros((count, 2 * kinds)), np.zeros(count)
     for text, buckets in _blocks(values, offsets):
         if len(text):
             first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
-            totals[text[first]] += np.add.reduceat(model.weights[buckets], first, axis=0)
+            totals[text[first]] += np.add.reduceat(tables[buckets], first, axis=0)
             runs[text[first]] += np.diff(np.append(first, len(text)))
-    return _softmax((totals / np.maximum(runs, 1)[:, None] + model.bias) * model.scale)
+    sure = _softmax((totals[:, :kinds] / np.maximum(runs, 1)[:, None] + model.bias) * model.scale)
+    return sure, familiarity(totals[:, kinds:], runs[:, None], model.usual)
+
+
+def familiarity(total: np.ndarray, runs: np.ndarray | int, usual: float) -> np.ndarray:
+    return (total + PRIOR_RUNS * usual) / (runs + PRIOR_RUNS)
+
+
+def _strangeness_level(own: np.ndarray, others: np.ndarray, rejected_share: float) -> float:
+    """Half way between the least familiar known texts and the most familiar unknown ones, if there is room."""
+    known = float(np.quantile(own, rejected_share, method="lower"))
+    room = 2 * (float(np.median(own)) - known)  # with one language there is nothing to compare with
+    if others.size:
+        room = max(0.0, known - float(np.quantile(others, 0.95)))
+    return known - room / 2
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -127,8 +156,9 @@ def fit_language_model(
     """Train on about ``per_language`` different texts of each language, chosen by a hash.
 
     Every fifth of them is kept out of training and calibrates the probabilities.
-    The rejection level is the lower of one half and the level that
-    ``rejected_share`` of the right answers would miss. Rows with a NULL label or
+    The least probability is the lower of one half and the level that
+    ``rejected_share`` of the right answers would miss; a language that the labels
+    don't know is told by its runs. Rows with a NULL label or
     text are left out; without any others there is no model.
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
@@ -160,7 +190,22 @@ def fit_language_model(
     sure = _softmax(scores * scale)
     right = sure.max(axis=1)[sure.argmax(axis=1) == truth]
     level = float(np.quantile(right, rejected_share, method="lower")) if len(right) else 0.0
-    return LanguageModel(languages, weights.astype(np.float32), bias, scale, min(0.5, level))
+
+    shares = np.zeros((1 << BUCKET_BITS, len(languages)))
+    for i in learnt:
+        buckets, own = texts[i]
+        shares[buckets, labels[i]] += own
+    familiar = np.log(shares / np.maximum(np.bincount(labels[learnt], minlength=len(languages)), 1) + RAREST).astype(np.float32)
+    # The average over a text's runs; texts without any tell nothing.
+    averages = np.array([s @ familiar[b] for b, s in (texts[i] for i in kept_out)])
+    told = np.array([len(texts[i][0]) > PRIOR_RUNS for i in kept_out], bool)
+    own = averages[np.arange(len(truth)), truth][told]
+    others = np.where(np.arange(len(languages)) == truth[:, None], -np.inf, averages).max(axis=1)[told]
+    usual, strange = 0.0, -np.inf
+    if len(own):
+        usual = float(np.median(own))
+        strange = _strangeness_level(own, others[np.isfinite(others)], rejected_share)
+    return LanguageModel(languages, weights.astype(np.float32), bias, scale, min(0.5, level), familiar, usual, strange)
 
 
 def _descend(texts: list, labels: np.ndarray, learnt: np.ndarray, kinds: int, epochs: int, seed: int):
@@ -239,13 +284,15 @@ def _predictor(docs: DataFrame, model: LanguageModel | None):
         has_letter = has_letter.to_numpy(zero_copy_only=False)
         if model is None:
             best, score, known = np.zeros(len(has_letter), int), np.zeros(len(has_letter)), has_letter & False
+            strange = known
             names = np.array([UNKNOWN], object)
         else:
-            sure = text_scores(model, *text_bytes(content))
+            sure, familiar = text_scores(model, *text_bytes(content))
             best, score, known = sure.argmax(axis=1), sure.max(axis=1), has_letter
+            strange = familiar[np.arange(len(best)), best] < model.strange_below
             names = np.array(model.languages, object)
         score = np.where(known, score, 0.0)
-        rejected = ~known | (score < (model.reject_below if model else 0))
+        rejected = ~known | strange | (score < (model.reject_below if model else 0))
         return [pa.array(np.where(known, names[best], UNKNOWN), pa.string()), pa.array(score), pa.array(rejected)]
 
     return predict

@@ -120,6 +120,18 @@ def test_mixing_meets_the_target_of_a_rare_domain(spark):
         assert labelled_share == pytest.approx(targets[domain], rel=0.1)
 
 
+def test_texts_in_unknown_languages_are_rejected(spark):
+    rng = random.Random(2)
+    sounds = {"aa": ["ba", "ke", "lo", "mi"], "bb": ["sch", "ung", "er", "ein"], "cc": ["cion", "los", "ar", "que"]}
+    rows = [(i, _made_up_language(rng, sounds[lang]), lang) for i, lang in enumerate(list(sounds) * 100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    for unknown in sounds:
+        model = fit_language_model(docs.where((F.col("lang") != unknown) & (F.col("doc_id") < 200)))
+        found = identify_language(docs.where("doc_id >= 200"), model).join(docs, "doc_id")
+        shares = {r["unknown"]: r["rejected"] for r in found.groupBy((F.col("lang") == unknown).alias("unknown")).agg(F.avg(F.col("rejected").cast("int")).alias("rejected")).collect()}
+        assert shares[True] >= 0.9 and shares[False] <= 0.01
+
+
 def test_copies_do_not_swell_the_language_sample(spark):
     rng = random.Random(9)
     sounds = {"aa": ["ka", "to", "ri"], "bb": ["sch", "en", "ge"]}
