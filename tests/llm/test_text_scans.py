@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlens.llm.fingerprints import changed_paragraphs, document_fingerprints, hash_tree, likeness, paragraph_keys
+from fleetlens.llm.fingerprints import changed_paragraphs, document_fingerprints, likeness, paragraph_keys
 from fleetlens.llm.licenses import NOTICES, NoticeIndex, phrase_places, text_words
 from fleetlens.llm.personal_data import find_personal_data, running_totals
 from fleetlens.llm.secrets import find_in_text, is_key
@@ -150,12 +151,44 @@ def test_likeness_counts_repeated_paragraphs(spark):
         assert found == pytest.approx(2 * (a & b).total() / both if both else 1.0)
 
 
+def _compared(spark, pairs):
+    """Likeness and changed places of every pair of texts."""
+    rows = [(2 * i + side, text) for i, pair in enumerate(pairs) for side, text in enumerate(pair)]
+    prints = document_fingerprints(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    found = {r["doc_id"]: r["fingerprint"] for r in prints}
+    both = spark.createDataFrame([(i, found[2 * i], found[2 * i + 1]) for i in range(len(pairs))], "i int, a string, b string")
+    near = likeness(paragraph_keys(F.col("a")), paragraph_keys(F.col("b"))).alias("near")
+    compared = changed_paragraphs(both, "a", "b").select("i", near, "changed", F.expr("a = b").alias("same")).collect()
+    return [(r["near"], [tuple(c) for c in r["changed"]], r["same"]) for r in sorted(compared)]
+
+
 def test_fingerprints_locate_edits(spark):
-    lines = [f"line {i} of the text" for i in range(40)]
-    edited = [*lines[:20], "line 20 was edited", *lines[21:]]
-    rows = [(0, "\n".join(lines)), (1, "\n".join(edited)), (2, "\n".join(lines))]
-    found = {r["doc_id"]: r["fingerprint"] for r in document_fingerprints(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
-    assert found[0] == found[2] != found[1]
-    pair = spark.createDataFrame([(rows[0][1], rows[1][1])], "a string, b string")
-    changed = pair.select(changed_paragraphs(hash_tree(pair["a"]), hash_tree(pair["b"]))).first()[0]
-    assert [tuple(c) for c in changed] == [(1, 4)]
+    lines = [f"line {i} of the text" for i in range(70)]
+    text, word = "\n".join(lines), "\n".join([*lines[:20], "line 20 was edited", *lines[21:]])
+    found = _compared(spark, [(word, text), (f"new\n{text}", text), (text, f"new\n{text}"), (text, text), ("", text), ("", "")])
+    places = [[tuple(p) for p in changed] for _, changed, _ in found]
+    assert [len({section for section, _ in p}) for p in places[:2]] == [1, 1] and places[2:] == [[]] * 4
+    assert places[0][0][0] == 1 and places[1] == [(0, 0)]
+    assert [same for *_, same in found] == [False, False, False, True, False, True]
+    assert found[0][0] > 0.9 and found[1][0] > 0.9
+
+
+def test_an_insertion_moves_no_other_cut_of_a_long_line(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(1, 9))) for _ in range(900)]
+    line = " ".join(rng.choices(words, k=3000))
+    kanji = "".join(rng.choices("一二三四五六七八九十、。", k=3000))
+    pairs = [(f"x{line}", line), (f"{line[:5000]}x{line[5000:]}", line), (f"一{kanji}", kanji)]
+    for near, changed, _ in _compared(spark, pairs):
+        assert near > 0.98 and 1 <= len(changed) <= 2
+
+
+def test_changed_paragraphs_equal_a_count_of_lines(spark):
+    rng = random.Random(13)
+    parts = ["a\n", "b\n", "c\n", "d d\n", "\n"]
+    text = lambda: "".join(rng.choices(parts, k=rng.randrange(60)))
+    pairs = [(text(), text()) for _ in range(80)]
+    for (a, b), (_, changed, _) in zip(pairs, _compared(spark, pairs)):
+        pieces, others = (re.findall(r"\n+|[^\n]+\n", t) for t in (a, b))
+        more = Counter(pieces) - Counter(others)  # sections that both have are left out on both sides alike
+        assert len(changed) == more.total() and len(set(changed)) == len(changed), (a, b)
