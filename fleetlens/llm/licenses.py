@@ -5,7 +5,8 @@ notice's distinct words. Words are ordered by how many documents of the corpus
 have them, rarest first. A block can only match if it has one of the notice's
 first words in that order (prefix filter), has enough of the notice's words at all
 (length filter), and enough of both remain after the first common word (positional
-filter); only then are all words compared. The filters lose no match.
+filter); only then are all words compared. The filters lose no match. A block that
+holds the words is reported only if most of them stand in the notice's order.
 """
 
 from __future__ import annotations
@@ -24,19 +25,32 @@ from fleetlens.llm.corpus import portions, whole_text
 #: Phrases whose words must stand next to each other, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+GPL = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "{}General Public License as published by the Free Software Foundation"
+)
+
 #: How common licences announce themselves, by label.
 NOTICES = {
+    "agpl": GPL.format("Affero "),
     "apache": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met",
     "cc": "This work is licensed under a Creative Commons License",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    "gpl": GPL.format(""),
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+    "is hereby granted",
+    "lgpl": GPL.format("Lesser "),
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files, to deal in the Software without restriction",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
+    "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+#: The words of the tag that names a file's licence; the next word is the licence's family.
+LICENCE_TAG = "SPDX-License-Identifier:"
+
 #: Lower case for A-Z, a space for every other ASCII character that is not a digit or letter.
 _WORD_BYTES = bytes(
     b if b >= 128 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)
@@ -61,11 +75,35 @@ def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> list[tuple[
     return sorted(found)
 
 
+def tagged_licences(words: list[bytes]) -> set[str]:
+    """Families of the licences that tags name, such as ``mit`` or ``apache``."""
+    tag = text_words(LICENCE_TAG.encode())
+    if tag[0] not in words:
+        return set()
+    after = [place + len(tag) for place, _ in phrase_places(words, {LICENCE_TAG: ""})]
+    return {words[i].decode() for i in after if i < len(words)}
+
+
+def words_in_order(notice: list[bytes], block: list[bytes]) -> int:
+    """Length of the longest common subsequence: how many of the notice's words the block has in the notice's order."""
+    best = [0] * (len(notice) + 1)
+    for word in block:
+        before = 0
+        for i, wanted in enumerate(notice, 1):
+            before, best[i] = best[i], before + 1 if word == wanted else max(best[i], best[i - 1])
+    return best[-1]
+
+
 class NoticeIndex:
     """Notices indexed by the words that a matching block cannot do without."""
 
     def __init__(self, notices: Mapping[str, str], documents_with: Mapping[bytes, int], containment: float):
-        sets = {label: set(text_words(text.encode())) for label, text in notices.items()}
+        self.notices = {label: text_words(text.encode()) for label, text in notices.items()}
+        self.containment = containment
+        sets = {label: set(words) for label, words in self.notices.items()}
+        #: For each notice, those that only add words to it, and those that it only adds words to.
+        self.wider = {a: [b for b in sets if sets[a] < sets[b]] for a in sets}
+        self.narrower = {b: [a for a in sets if sets[a] < sets[b]] for b in sets}
         vocabulary = sorted(set().union(*sets.values()), key=lambda w: (documents_with.get(w, 0), w))
         self.rank = {word: i for i, word in enumerate(vocabulary)}
         self.words = {label: sorted(self.rank[w] for w in own) for label, own in sets.items()}
@@ -75,7 +113,7 @@ class NoticeIndex:
             for place, rank in enumerate(own[: len(own) - self.needed[label] + 1]):
                 self.first_words[rank].append((label, place))
         self.telling = {vocabulary[rank] for rank in self.first_words}
-        self.block = 2 * max(map(len, (text_words(t.encode()) for t in notices.values())), default=1)
+        self.block = 2 * max(map(len, self.notices.values()), default=1)
 
     def matches(self, block: list[bytes]) -> dict[str, float]:
         """Containment of each notice that the block matches."""
@@ -94,6 +132,25 @@ class NoticeIndex:
                     found[label] = common / len(words)
         return found
 
+    def announced(self, block: list[bytes]) -> dict[str, float]:
+        """The matches whose words stand mostly in the notice's order.
+
+        Of notices that differ by added words only, the one with most words in order
+        counts, so that a lesser or an Affero licence is told from the plain one.
+        """
+        found = self.matches(block)
+        if not found:
+            return found
+        near = {k for label in found for k in (label, *self.wider[label], *self.narrower[label])}
+        ordered = {k: words_in_order(self.notices[k], block) for k in near}
+        return {
+            label: share
+            for label, share in found.items()
+            if ordered[label] >= self.containment * len(self.notices[label])
+            and all(ordered[label] >= ordered[k] for k in self.wider[label])
+            and all(ordered[label] > ordered[k] for k in self.narrower[label])
+        }
+
     def matches_in_text(self, words: list[bytes]) -> dict[str, float]:
         """Best containment per notice over all blocks.
 
@@ -104,7 +161,7 @@ class NoticeIndex:
         if self.telling.isdisjoint(words):
             return best
         for start in range(0, max(1, len(words) - self.block // 2), self.block // 2):
-            for label, share in self.matches(words[start : start + self.block]).items():
+            for label, share in self.announced(words[start : start + self.block]).items():
                 best[label] = max(share, best.get(label, 0.0))
         return best
 
@@ -138,8 +195,9 @@ def scan_licenses(
 
     Returns one row per document: ``doc_id``, ``n_words``, ``places`` (``word`` and
     ``label`` of each phrase found, words counted from 0) and ``notices`` (``label``
-    and ``containment`` of each notice that some block matches). NULL and empty
-    texts have no words and no findings.
+    and ``containment`` of each notice that some block matches; 1 for a licence that
+    a tag names). NULL and empty texts have no words and no findings. Repeated rows
+    get a row each, an empty table gives none, and other columns are not read.
     """
     vocabulary = {w for text in notices.values() for w in text_words(text.encode())}
     index = NoticeIndex(notices, documents_with_words(docs, vocabulary, text_col), containment)
@@ -163,7 +221,7 @@ def scan_licenses(
                 words = text_words(text.as_py())
                 sizes.append(len(words))
                 places.append([{"word": w, "label": label} for w, label in phrase_places(words, phrases)])
-                matched = index.matches_in_text(words)
+                matched = index.matches_in_text(words) | dict.fromkeys(tagged_licences(words), 1.0)
                 found.append([{"label": k, "containment": matched[k]} for k in sorted(matched)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(places, place_type), pa.array(found, notice_type)],

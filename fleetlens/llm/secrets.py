@@ -6,7 +6,8 @@ header must decode to JSON that names an algorithm; base64 and hexadecimal runs
 must decode to a key whose nested lengths add up: in distinguished encoding (a
 sequence whose elements fill it exactly), in the length-prefixed form of
 remote-shell keys, or in OpenSSH's form of private keys. The lengths also tell at
-which line a key ends, whatever text follows.
+which line a key ends, whatever text follows. Lines may be indented, as in
+configuration files, or end in escaped line breaks, as in JSON.
 """
 
 from __future__ import annotations
@@ -45,9 +46,15 @@ SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]
 #: How a base64 sequence, length prefix or OpenSSH private key starts.
 BASE64_START = r"(?:M[A-P]|AAAA|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}"
 BASE64_KEY = re.compile(BASE64_START)
+#: A line break, also an escaped one (a backslash and a letter), and the next line's indentation.
+BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*+"
 #: Such a line and all that follow it directly, as a wrapped key's do.
-BASE64_LINES = re.compile(rf"(?<![A-Za-z0-9+/]){BASE64_START}(?:\r?\n[A-Za-z0-9+/]+)*={{0,2}}")
-BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+BASE64_LINES = re.compile(
+    rf"(?:(?<![A-Za-z0-9+/])|(?<=\\n)){BASE64_START}(?:{BREAK}[A-Za-z0-9+/]+)*={{0,2}}"
+)
+BASE64_LINE = re.compile(rf"(?:{BREAK})?([A-Za-z0-9+/]+)")
+#: Hexadecimal digits of either case, where keys are looked for.
+ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
 
 OPENSSH = b"openssh-key-v1\0"
 KEY_TYPE = re.compile(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+")
@@ -131,15 +138,15 @@ def _base64_keys(text: str) -> Iterator[Finding]:
     """Keys in base64 that begin and end with a line's run of base64 characters."""
     for run in BASE64_LINES.finditer(text):
         lines = list(BASE64_LINE.finditer(text, run.start(), run.end()))
-        plain = "".join(line[0] for line in lines)
+        plain = "".join(line[1] for line in lines)
         ends, at = {}, 0
         for line in lines:
-            at += len(line[0])
+            at += len(line[1])
             ends[at] = line.end()
         ends[at] = run.end()  # with the padding
         at = done = 0
         for line in lines:
-            if at >= done and BASE64_KEY.match(line[0]):
+            if at >= done and BASE64_KEY.match(line[1]):
 
                 def read(start: int, size: int, at: int = at) -> bytes:
                     part = plain[at + start // 3 * 4 : at + -(-(start + size) // 3) * 4]
@@ -149,10 +156,20 @@ def _base64_keys(text: str) -> Iterator[Finding]:
                 for size in _key_ends(read):
                     end = at + -(-size * 4 // 3)
                     if end in ends and is_key(read(0, size)):
-                        yield Finding(line.start(), "key", ends[end])
+                        yield Finding(line.start(1), "key", ends[end])
                         done = end
                         break
-            at += len(line[0])
+            at += len(line[1])
+
+
+def _hex_keys(text: str) -> Iterator[Finding]:
+    """Keys in hexadecimal: whole runs of digits, or else the lower-case runs within them."""
+    for run in ANY_HEX.finditer(text):
+        for m in (run, *HEX.finditer(text, run.start(), run.end())):
+            if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
+                yield Finding(m.start(), "key", m.end())
+                if m is run:
+                    break
 
 
 def _decoded(text: str) -> bytes:
@@ -177,10 +194,8 @@ def find_in_text(text: str) -> list[Finding]:
     """All findings of one text, by start and then by kind."""
     found = [Finding(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [Finding(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append(Finding(m.start(), "hex", m.end()))
-        if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
-            found.append(Finding(m.start(), "key", m.end()))
+    found += [Finding(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
+    found += _hex_keys(text)
     if "eyJ" in text:
         found += [Finding(m.start(), "signed_token", m.end()) for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])]
     found += _base64_keys(text)
@@ -192,7 +207,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A finding has ``kind``, ``start`` and ``end`` in characters (end exclusive).
     Findings of one kind do not overlap, those of different kinds may. NULL and
-    empty texts have none.
+    empty texts have none. Repeated rows get a row each, an empty table gives none,
+    and other columns are not read, whatever their names.
     """
     finding = T.StructType(
         [T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]

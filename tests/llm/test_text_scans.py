@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.fingerprints import changed_paragraphs, document_fingerprints, likeness, paragraph_keys
-from fleetlens.llm.licenses import NOTICES, NoticeIndex, phrase_places, text_words
+from fleetlens.llm.licenses import NOTICES, NoticeIndex, phrase_places, scan_licenses, text_words, words_in_order
 from fleetlens.llm.personal_data import find_personal_data, running_totals
 from fleetlens.llm.secrets import find_in_text, is_key
 
@@ -115,6 +115,36 @@ def test_keys_end_where_their_lengths_say():
     assert spans("\n".join(["A" * 76] * 2000)) == []
 
 
+def test_keys_in_configuration_files():
+    # The keys are made up for the test: right in form, with filler for the secret numbers.
+    rng = random.Random(14)
+    spans = lambda text: [text[f.start : f.end] for f in find_in_text(text) if f.kind == "key"]
+    for size in range(60, 400, 7):
+        key = _field(0x30, _field(0x02, b"\0") + _field(0x30, _field(0x06, b"*\x86H")) + _field(0x04, rng.randbytes(size)))
+        lines = re.findall(".{1,64}", base64.b64encode(key).decode())
+        for between in (r"\n", r"\r\n", r"\\n", "\n    ", "\r\n\t"):
+            body = between.join(lines)
+            assert spans(f"x: -----BEGIN PRIVATE KEY-----{between}{body}{between}-----END PRIVATE KEY-----{between}") == [body]
+            assert spans(f"{between}{body.rstrip('=')}{between}more text") == [body.rstrip("=")]
+        assert spans(f"{key.hex().upper()} {key.hex()} F{key.hex()}") == [key.hex().upper(), key.hex(), key.hex()]
+
+
+def test_base_secrets_equal_plain_patterns():
+    rng = random.Random(15)
+    # Made up for the test, like all secrets here.
+    parts = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", "=", ":", " ", "'", '"', "abc", "xyz123", "AKIA", "A1B2C3D4E5F6G7H8",
+             "0123456789abcdef", "DEADBEEF", "\\n", "\n", "é", "ſ", "K", "𝒳", "-", "."]
+    assign = r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    base = {"assign": (assign, lambda m: len(m[2]) >= 6), "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 24)}
+    counts = Counter()
+    for _ in range(4000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 40)))
+        expected = [(m.start(), i, m.end()) for i, (p, ok) in enumerate(base.values()) for m in re.finditer(p, text) if ok(m)]
+        assert [(f.start, list(base).index(f.kind), f.end) for f in find_in_text(text) if f.kind in base] == sorted(expected), text
+        counts.update(i for _, i, _ in expected)
+    assert min(counts[i] for i in range(3)) > 50
+
+
 def test_phrases():
     words = text_words("CC BY cc-by; All rights. Reserved É x".encode())
     assert b" ".join(words).decode() == "cc by cc by all rights reserved É x"
@@ -136,6 +166,36 @@ def test_notice_filters_lose_no_match():
     assert matched > 1000
 
 
+def test_words_in_order():
+    rng = random.Random(16)
+
+    def longest(a, b):
+        if not a or not b:
+            return 0
+        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+
+    for _ in range(200):
+        a, b = (rng.choices([b"a", b"b", b"c"], k=rng.randrange(8)) for _ in range(2))
+        assert words_in_order(a, b) == longest(a, b)
+
+
+def test_licences_are_told_apart(spark):
+    filler = "some other words that say nothing of the kind " * 20
+    texts = [f"{filler}{notice}. {filler}" for notice in NOTICES.values()]
+    texts += [
+        "Version 0 of the plugin, unlike 2 others, is not from Apache; a license it is licensed under comes later",
+        "# SPDX-License-Identifier: Apache-2.0\nimport os",
+        "// spdx-license-identifier: MIT",
+        "SPDX-License-Identifier:",
+        NOTICES["gpl"] + " A lesser program is not meant",
+        "",
+        None,
+    ]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    labels = [[n["label"] for n in r["notices"]] for r in sorted(found)]
+    assert labels == [[label] for label in NOTICES] + [[], ["apache"], ["mit"], [], ["gpl"], [], []]
+
+
 def test_likeness_counts_repeated_paragraphs(spark):
     rng = random.Random(4)
     pairs = [("".join(rng.choices(["a\n", "b\n", "c\n", "d d\n"], k=rng.randrange(9))), "a\n" * rng.randrange(1, 9) + "d d\n") for _ in range(60)]
