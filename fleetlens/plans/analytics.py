@@ -14,6 +14,7 @@ from fleetlens.config import ReportParams
 from fleetlens.functions import jsonfields, numeric, text, timefns
 from fleetlens.operators import filters, joins
 from fleetlens.plans import gateways as gw
+from fleetlens.plans import occurrences
 from fleetlens.plans import report as report_plan
 from fleetlens.sources.relational import FleetSources
 
@@ -78,6 +79,50 @@ def unexplained_dropouts(report: DataFrame, params: ReportParams) -> DataFrame:
     )
 
 
+def field_visit_worklist(report: DataFrame, src: FleetSources, params: ReportParams) -> DataFrame:
+    """What a technician can fix at each facility in one visit.
+
+    Counts unexplained dropouts, devices whose battery has run out by forecast, offline
+    gateways and aged street-light faults. Each source is counted per facility before
+    the counts meet, so only one small row per facility and source is shuffled together.
+    Facilities with nothing to fix are left out, as is work without a facility.
+    """
+    now = timefns.local_now(params.as_of, params.offset_hours)
+    no_forecast = timefns.epoch_ms_to_local_minute(F.lit(0).cast("bigint"), params.offset_hours)
+    run_out = (F.col("battery_forecast_at") < now) & (F.col("battery_forecast_at") != no_forecast)
+    silent = (F.col("connected") == _NO) & (F.col("problem_1") == F.lit(config.PROBLEM_NORMAL))
+    of_positions = report.groupBy("facility_id").agg(
+        _count_if(silent).alias("silent_positions"),
+        F.count_distinct(F.when(run_out, F.col("activator_id"))).alias("empty_batteries"),
+    )
+    of_gateways = (
+        filters.offline_gateway_filter(gw.gateway_items(src.gateways, params))
+        .groupBy(F.col("facility_id").cast("bigint").alias("facility_id"))
+        .agg(F.count_distinct("gateway_id").alias("offline_gateways"))
+    )
+    of_assets = (
+        occurrences.aged_open_occurrences(src, params)
+        .groupBy("asset_id")
+        .agg(F.count(F.lit(1)).alias("faults"))
+        .join(src.assets.select(F.col("id").alias("asset_id"), "facility_id"), "asset_id")
+        .groupBy("facility_id")
+        .agg(F.sum("faults").alias("aged_faults"))
+    )
+    work = of_positions.unionByName(of_gateways, allowMissingColumns=True).unionByName(of_assets, allowMissingColumns=True)
+    counts = [c for c in work.columns if c != "facility_id"]
+    facilities = src.facilities.select(F.col("id").alias("facility_id"), F.col("name").alias("facility"), "company_id")
+    companies = src.companies.select(F.col("id").alias("company_id"), F.col("name").alias("company"))
+    return (
+        work.where(F.col("facility_id").isNotNull())
+        .groupBy("facility_id")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in counts])
+        .where(F.greatest(*counts) > 0)
+        .join(facilities, "facility_id", "left")
+        .join(companies, "company_id", "left")
+        .select("facility_id", "facility", "company", *counts)
+    )
+
+
 def silence_duration_quantiles(report: DataFrame, params: ReportParams, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of silence per company.
 

@@ -571,6 +571,12 @@ def unexplained_dropouts(spark: SparkSession, base_dir: str, params: ReportParam
     return analytics.unexplained_dropouts(rep, params)
 
 
+def field_visit_worklist(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
+    """Everything that needs fixing at each facility in one list, to plan a single visit."""
+    src, params, rep = _report(spark, base_dir, params)
+    return analytics.field_visit_worklist(rep, src, params)
+
+
 def silence_duration_quantiles(spark: SparkSession, base_dir: str, params: ReportParams | None = None) -> DataFrame:
     """Approximate median and 90th percentile of silence per company."""
     _, params, rep = _report(spark, base_dir, params)
