@@ -18,9 +18,12 @@ from fleetlens.llm.corpus import whole_text
 
 #: Possessive, so that no text makes the matcher go back or recurse.
 SECTION = r"(?:[^\n]++\n?+){1,16}+\n*+|\n++"
-#: Where a long line is cut: after a word with one of these last letters, and after marks such as the ideographic full stop.
-CUT = r"[nrнр]\x20|[\p{P}&&[^\p{ASCII}]]"
-PARAGRAPH = r"\n++|(?!\z)(?:[^\n](?<!%s)){0,120}+[^\n]?+\n?+" % CUT
+#: Long lines are cut after words that end in one of these letters, and after these marks.
+LAST_LETTERS, MARKS = "nrнр", "。、，"
+PARAGRAPH = (
+    rf"\n++|(?!\z)(?:[^\n{LAST_LETTERS}{MARKS}]|[{LAST_LETTERS}](?!\x20)){{0,120}}+"
+    rf"(?:[{LAST_LETTERS}]\x20|[{MARKS}])?+\n?+"
+)
 SHORT = 6  # hex digits of a paragraph's digest that the written fingerprint holds
 
 
