@@ -48,3 +48,11 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str, fmt:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return empty
+
+
+def latest_number(spark: SparkSession, folder: str) -> int:
+    """The highest number that names a folder in ``folder``; 0 if none does."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+    return max((int(name) for name in names if name.isdigit()), default=0)

@@ -1,11 +1,12 @@
 """Gateway outages kept current while heartbeats stream in.
 
 Heartbeats of a gateway that follow each other closely enough form a session, and an
-outage is what lies between two sessions or after the last. Spark keeps the sessions as
-the state of the stream: a late heartbeat extends one, opens one or joins two, however
-late it comes. So the state grows with the outages, not with the heartbeats. Each batch
-puts all sessions in place of those written before; a stream that starts later in the
-log leaves old ones behind.
+outage is what lies between two sessions or after the last. Each batch of heartbeats is
+merged with the sessions known so far, and the result is written to a folder of its own,
+under the next number: a late heartbeat extends a session, opens one or joins two,
+however late it comes. So the table grows with the outages, not with the heartbeats.
+A batch that runs again after a failure changes nothing, as its heartbeats lie in
+sessions already.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.config import ReportParams
-from fleetlens.outputs import read_folder, replace_folder
+from fleetlens.outputs import latest_number, read_folder, replace_folder
 from fleetlens.plans.maintenance import LOG_START, heartbeats_in_period, local_millis, outage_rows
 from fleetlens.plans.sinks import dataset_key
 from fleetlens.session import shared_dir
@@ -25,6 +26,36 @@ from fleetlens.sources import schemas
 from fleetlens.sources.relational import stream_glob
 
 SESSIONS_SCHEMA = "gateway_id string, first_ms bigint, last_ms bigint"
+#: What a batch takes in at most, unless a single file is larger.
+BATCH_BYTES = 2**30
+ROWS_PER_TASK = 500_000
+#: Up to so many partitions Spark writes a shuffle straight to files; for more, tasks hold their rows in memory first.
+MOST_TASKS = 200
+
+
+def merge_sessions(spans: DataFrame, limit_ms: float) -> DataFrame:
+    """Join up the spans of each gateway that overlap or lie no further apart than the limit."""
+    order = Window.partitionBy("gateway_id").orderBy("first_ms")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opening = spans.withColumns(
+        {"before_ms": F.max("last_ms").over(before), "end_ms": F.max("last_ms").over(whole)}
+    ).where(F.col("before_ms").isNull() | (F.col("first_ms") - F.col("before_ms") > limit_ms))
+    # A session ends with the last heartbeat before the next one opens.
+    return opening.select("gateway_id", "first_ms", F.coalesce(F.lead("before_ms").over(order), "end_ms").alias("last_ms"))
+
+
+def _take_in(log: DataFrame, table_dir: str, params: ReportParams, log_start: dt.datetime) -> None:
+    """Merge a batch of the log with the sessions known so far.
+
+    The rows are dealt out by their number, so a task sorts about as many in a long log as in a short one.
+    """
+    latest = latest_number(log.sparkSession, table_dir)
+    known = read_folder(log.sparkSession, f"{table_dir}/{latest}", SESSIONS_SCHEMA)
+    tasks = min((known.count() + log.count()) // ROWS_PER_TASK + 1, MOST_TASKS)
+    beats = heartbeats_in_period(log, params, log_start).select("gateway_id", "sent_ms", "sent_ms")
+    spans = known.union(beats).repartition(tasks, "gateway_id")
+    replace_folder(merge_sessions(spans, params.gateway_max_age_minutes * 60_000), f"{table_dir}/{latest + 1}")
 
 
 def run_live_outages(
@@ -40,17 +71,12 @@ def run_live_outages(
     reader = spark.readStream.schema(schemas.HEARTBEATS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    beats = heartbeats_in_period(reader.parquet(source_path), params, log_start)
-    # Times are whole milliseconds, so half of one more keeps a silence of just the limit in the session.
-    limit = f"{int(params.gateway_max_age_minutes * 60_000_000) + 500} microseconds"
-    sessions = beats.groupBy("gateway_id", F.session_window(F.timestamp_millis("sent_ms"), limit)).agg(
-        F.min("sent_ms").alias("first_ms"), F.max("sent_ms").alias("last_ms")
-    )
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     query = (
-        sessions.select("gateway_id", "first_ms", "last_ms")
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(lambda rows, _: replace_folder(rows, f"{work_dir}/sessions"))
+        reader.parquet(source_path)
+        .writeStream.option("checkpointLocation", f"{work_dir}/progress")
+        .foreachBatch(lambda log, _: _take_in(log, f"{work_dir}/sessions", params, log_start))
         .trigger(availableNow=True)
         .start()
     )
@@ -62,8 +88,9 @@ def read_live_outages(spark: SparkSession, work_dir: str, params: ReportParams |
     params = params or ReportParams()
     now = F.lit(local_millis(params.as_of, params))
     order = Window.partitionBy("gateway_id").orderBy("first_ms")
+    table = f"{work_dir}/sessions"
     gaps = (
-        read_folder(spark, f"{work_dir}/sessions", SESSIONS_SCHEMA)
+        read_folder(spark, f"{table}/{latest_number(spark, table)}", SESSIONS_SCHEMA)
         .select("gateway_id", F.col("last_ms").alias("sent_ms"), F.lead("first_ms").over(order).alias("next_ms"))
         .withColumn("until_ms", F.coalesce("next_ms", now))
     )

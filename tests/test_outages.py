@@ -5,9 +5,11 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import strip_unprintable
+from fleetlens.outputs import latest_number, replace_folder
 from fleetlens.plans import maintenance, outages
 from fleetlens.sources import schemas
 from fleetlens.streaming import live_outages
@@ -181,3 +183,34 @@ def test_late_heartbeats_correct_the_list(spark, scratch_dir):
         live_outages.run_live_outages(spark, f"{scratch_dir}/log/*", work)
         found = {(r.started_at, r.ended_at) for r in live_outages.read_live_outages(spark, work).collect()}
         assert found == {(local(a), local(b)) for a, b in spans}
+
+
+def test_a_longer_log_is_shared_out_over_more_batches_and_tasks(spark, scratch_dir, monkeypatch):
+    # Made-up heartbeats: 60 gateways, each with an outage between the two files and one after.
+    monkeypatch.setattr(live_outages, "BATCH_BYTES", 1)
+    monkeypatch.setattr(live_outages, "ROWS_PER_TASK", 10)
+    names, work = [f"g{n}" for n in range(60)], os.path.join(scratch_dir, "work")
+    for n, stretch in enumerate([(700, 600), (500, 400)]):
+        rows = [row for g in names for row in beats_of(g, stretch)]
+        spark.createDataFrame(rows, schemas.HEARTBEATS).coalesce(1).write.parquet(f"{scratch_dir}/log/part={n}")
+    live_outages.run_live_outages(spark, f"{scratch_dir}/log/*", work)
+    assert latest_number(spark, f"{work}/sessions") == 2
+    files = spark.read.parquet(f"{work}/sessions/2").select(F.input_file_name()).distinct().count()
+    assert files > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = sorted((r.gateway_id, r.started_at, r.ended_at) for r in live_outages.read_live_outages(spark, work).collect())
+    assert found == [(g, local(a), b) for g in sorted(names) for a, b in ((600, local(500)), (400, None))]
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, scratch_dir, monkeypatch):
+    def write_and_stop(*args):
+        replace_folder(*args)
+        raise OSError("stopped before the batch was noted as done")
+
+    spark.createDataFrame(beats_of("a", (500, 400), (300, 0)), schemas.HEARTBEATS).write.parquet(f"{scratch_dir}/log/part=0")
+    work = os.path.join(scratch_dir, "work")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(live_outages, "replace_folder", write_and_stop)
+        live_outages.run_live_outages(spark, f"{scratch_dir}/log/*", work)
+    live_outages.run_live_outages(spark, f"{scratch_dir}/log/*", work)
+    assert latest_number(spark, f"{work}/sessions") == 2
+    assert [tuple(r) for r in live_outages.read_live_outages(spark, work).collect()] == [("a", local(400), local(300), 100.0)]
