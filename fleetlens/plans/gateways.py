@@ -17,7 +17,8 @@ def gateway_items(gateways: DataFrame, params: ReportParams) -> DataFrame:
     keeps the original). ``facility_id`` is the facility text read as a whole
     number (NULL for 'n/a', empty, fractional or missing text; the raw text is
     ``facility_text``). ``heartbeat_at`` is the local minute of the last
-    heartbeat, and ``connected`` says whether it is recent enough.
+    heartbeat, and ``connected`` says whether it is recent enough. ``network`` and
+    ``hardware`` are kept where the items have them.
     """
     heartbeat = timefns.epoch_ms_to_local_minute(F.col("health_check_ms"), params.offset_hours)
     return gateways.select(
@@ -27,8 +28,7 @@ def gateway_items(gateways: DataFrame, params: ReportParams) -> DataFrame:
         numeric.whole_number(text.strip_unprintable(F.col("facility_id"))).alias("facility_id"),
         "health_check_ms",
         heartbeat.alias("heartbeat_at"),
-        "network",
-        "hardware",
+        *[name for name in ("network", "hardware") if name in gateways.columns],
     ).withColumn(
         "connected",
         classify.gateway_connected(
